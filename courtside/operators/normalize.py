@@ -59,7 +59,7 @@ def to_int(c: Column) -> Column:
     Fractions are truncated toward zero.
     """
     d = F.col(c) if isinstance(c, str) else c
-    return F.try_cast(F.try_cast(d.cast("string"), "decimal(38,6)"), "bigint")
+    return d.cast("string").try_cast("decimal(38,6)").try_cast("bigint")
 
 
 def coerce_numeric(records: DataFrame, measure: str) -> DataFrame:

@@ -139,6 +139,19 @@ METRICS_REPLICATION = _struct(
     ("rows_applied", L), ("rows_parked", L), ("rows_rejected", L), ("status", S), ("message", S),
 )
 
+# Stored reports.
+REPORTS = {
+    "report_match_history": _struct(
+        ("sk_partido", L), ("nk_partido_id", L), ("fecha_hora", TS), ("equipo_local", S), ("equipo_visita", S),
+        ("localidad", S), ("torneo", S), ("temporada", S), ("puntos_local", L), ("puntos_visita", L),
+    ),
+    "report_match_roster": _struct(
+        ("nk_partido_id", L), ("sk_jugador", L), ("nk_jugador_id", L), ("nombre", S), ("apellido", S), ("equipo", S),
+    ),
+    "report_top_scorers": _struct(("temporada", S), ("nk_jugador_id", L), ("nombre", S), ("apellido", S), ("total_puntos", L)),
+    "report_team_fouls_30d": _struct(("equipo", S), ("faltas_30d", L)),
+}
+
 WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     "dim_equipo": DIM_EQUIPO,
     "dim_jugador": DIM_JUGADOR,
@@ -151,10 +164,12 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     "rejected_facts": REJECTED_FACTS,
     "periodos": PERIODOS,
     "change_log": CHANGE_LOG,
+    "deferred_changes": CHANGE_SCHEMA,
     "quarantine": QUARANTINE,
     "control_etl": CONTROL_ETL,
     "control_replication": CONTROL_REPLICATION,
     "metrics_replication": METRICS_REPLICATION,
+    **REPORTS,
 }
 
 # Fact tables are partitioned by event month.

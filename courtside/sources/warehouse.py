@@ -36,6 +36,9 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+PART_DIR = "part_key"  # folder-level copy of a table's partition column
+
+
 def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -117,10 +120,13 @@ class Warehouse:
         paths = self.paths(table, parts)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema)
-        if table in PARTITION_COLUMN:
-            reader = reader.option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*paths).select(*schema.fieldNames())
+        # partition values are also stored inside the files, so every partition
+        # folder reads on its own, whichever warehouse version wrote it
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
+    def read_since(self, table: str, first_part: str) -> DataFrame:
+        """A partitioned table limited to partitions >= first_part (folder pruning)."""
+        return self.read(table, [k for k in self.parts(table) if k >= first_part])
 
     # -- writes -------------------------------------------------------------
     def _new_dir(self, table: str) -> tuple[int, str]:
@@ -144,11 +150,11 @@ class Warehouse:
             new = {"": path}
             full = True
         else:
-            df.write.mode("errorifexists").partitionBy(pcol).parquet(path)
-            written = self.spark.read.schema(schema).option("basePath", path).parquet(path).inputFiles()
+            df.withColumn(PART_DIR, F.col(pcol)).write.mode("errorifexists").partitionBy(PART_DIR).parquet(path)
+            written = self.spark.read.schema(schema).parquet(path).inputFiles()
             new = {}
             for f in written:
-                seg = [s for s in f.split("/") if s.startswith(pcol + "=")]
+                seg = [s for s in f.split("/") if s.startswith(PART_DIR + "=")]
                 if seg:
                     new[seg[-1].split("=", 1)[1]] = f"{path}/{seg[-1]}"
             full = parts is None
@@ -171,5 +177,16 @@ class Warehouse:
         self._append_manifest([(table, key, version, False, path)])
         self._parts.setdefault(table, {})[key] = path
 
-    def read_log(self, table: str) -> DataFrame:
-        return self.read(table)
+    def fork(self, root: str) -> "Warehouse":
+        """A new warehouse that starts from this one's current state.
+
+        Only the manifest is copied: data directories are never overwritten,
+        so both warehouses can share them and diverge with their own writes.
+        """
+        child = Warehouse(self.spark, root)
+        rows = [(t, k, self._version, True, p) for t, parts in sorted(self._parts.items()) for k, p in sorted(parts.items())]
+        if rows:
+            child._write_manifest(rows)
+        child._parts = {t: dict(parts) for t, parts in self._parts.items()}
+        child._version = self._version
+        return child
