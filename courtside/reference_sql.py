@@ -1,3 +1,338 @@
-"""Reference SQL (DuckDB dialect) over the source tables, used to test the Spark jobs."""
+"""Reference SQL (DuckDB dialect) over the source tables, one statement per query.
 
-ORACLES: dict[str, str] = {}
+Each statement restates, in plain SQL over the tables `localidades`,
+`equipos`, `jugadores`, `partidos`, `cuartos`, `anotaciones`, `faltas` and
+`cambios_cdc`, what a job returns.  Tests run it with DuckDB and compare it
+with the Spark job.  Queries whose output carries surrogate key values (which
+are free to differ) or depends on run history have no statement here.
+"""
+
+# Period rows per (match, period id): distinct teams (NULL counted), the team,
+# the period number of the most recently updated row.
+_PERIODS = """
+periods AS (
+  SELECT id_partido, id_cuarto,
+         count(DISTINCT id_equipo) + max(CASE WHEN id_equipo IS NULL THEN 1 ELSE 0 END) AS n_teams,
+         arg_max(id_equipo, k) AS team, arg_max(nro_cuarto, k) AS nro
+  FROM (SELECT *, strftime(FechaActualiza, '%Y%m%d%H%M%S%f') || lpad(CAST(nro_cuarto AS VARCHAR), 4, '0') AS k FROM cuartos)
+  GROUP BY id_partido, id_cuarto
+)"""
+
+# The dimensions a full load writes (rows breaking a column rule set aside).
+_DIMS = """
+dim_equipo AS (
+  SELECT e.id_Equipo AS nk, coalesce(nullif(e.Nombre, ''), '') AS nombre, l.Nombre AS ciudad
+  FROM equipos e LEFT JOIN localidades l ON e.id_Localidad = l.id_Localidad
+  WHERE length(coalesce(nullif(e.Nombre, ''), '')) <= 120 AND coalesce(length(l.Nombre), 0) <= 120
+),
+dim_jugador AS (
+  SELECT j.id_Jugador AS nk, coalesce(nullif(j.Nombre, ''), '') AS nombre, j.Apellido AS apellido, e.Nombre AS equipo_actual
+  FROM jugadores j JOIN equipos e ON j.id_Equipo = e.id_Equipo
+  WHERE length(coalesce(nullif(j.Nombre, ''), '')) <= 120 AND coalesce(length(j.Apellido), 0) <= 120
+    AND coalesce(length(e.Nombre), 0) <= 120 AND coalesce(length(j.nacionalidad), 0) <= 80
+),
+dim_partido AS (
+  SELECT m.id_Partido AS nk, m.id_Local, m.FechaHora, h.Nombre AS equipo_local, a.Nombre AS equipo_visita,
+         v.Nombre AS localidad, m.torneo, m.temporada
+  FROM partidos m
+  LEFT JOIN equipos h ON m.id_Local = h.id_Equipo
+  LEFT JOIN equipos a ON m.id_Visitante = a.id_Equipo
+  LEFT JOIN localidades v ON m.id_Localidad = v.id_Localidad
+  WHERE m.FechaHora IS NOT NULL AND coalesce(length(h.Nombre), 0) <= 120 AND coalesce(length(a.Nombre), 0) <= 120
+    AND coalesce(length(v.Nombre), 0) <= 120 AND coalesce(length(m.torneo), 0) <= 120 AND coalesce(length(m.temporada), 0) <= 20
+)"""
+
+# Every scoring and foul record with its full-load outcome.
+_RESOLVED = """
+recs AS (
+  SELECT 'anotacion' AS fact, id, id_partido, id_jugador, id_cuarto, total_anotaciones AS measure FROM anotaciones
+  UNION ALL
+  SELECT 'falta', id, id_partido, id_jugador, id_cuarto, total_falta FROM faltas
+),
+res AS (
+  SELECT r.*, d.nk IS NOT NULL AS match_found, coalesce(p.n_teams, 0) > 1 AS ambiguous,
+         coalesce(p.team, d.id_Local) AS team, p.nro AS cuarto, d.FechaHora AS ts_evento
+  FROM recs r
+  LEFT JOIN dim_partido d ON r.id_partido = d.nk
+  LEFT JOIN periods p ON p.id_partido = r.id_partido AND p.id_cuarto = r.id_cuarto
+),
+disp AS (
+  SELECT res.*,
+    CASE WHEN NOT match_found THEN 'parked' WHEN ambiguous THEN 'rejected'
+         WHEN team IS NULL OR team NOT IN (SELECT nk FROM dim_equipo) THEN 'parked'
+         WHEN measure IS NULL THEN 'rejected' ELSE 'loaded' END AS outcome,
+    CASE WHEN NOT match_found THEN 'match_unknown' WHEN ambiguous THEN 'ambiguous_period'
+         WHEN team IS NULL OR team NOT IN (SELECT nk FROM dim_equipo) THEN 'team_unknown'
+         WHEN measure IS NULL THEN 'measure_null' END AS reason
+  FROM res
+),
+facts AS (
+  SELECT d.fact, d.id, d.id_partido AS nk_partido_id, d.team AS nk_equipo_id,
+         CASE WHEN j.nk IS NOT NULL THEN d.id_jugador END AS nk_jugador_id,
+         CAST(strftime(date_trunc('second', d.ts_evento), '%Y%m%d%H%M%S') AS BIGINT) AS sk_tiempo,
+         d.cuarto, d.measure, d.ts_evento
+  FROM disp d LEFT JOIN dim_jugador j ON d.id_jugador = j.nk
+  WHERE d.outcome = 'loaded'
+)"""
+
+_WAREHOUSE = "WITH " + ",".join([_PERIODS, _DIMS, _RESOLVED])
+
+EXTRACT_TEAMS_SQL = """
+SELECT e.id_Equipo AS id_equipo, e.Nombre AS nombre, l.Nombre AS ciudad, CAST(NULL AS VARCHAR) AS codigo
+FROM equipos e LEFT JOIN localidades l ON e.id_Localidad = l.id_Localidad
+"""
+
+EXTRACT_PLAYERS_SQL = """
+SELECT j.id_Jugador AS id_jugador, j.Nombre AS nombre, j.Apellido AS apellido, j.Numero_jugador AS numero,
+       CAST(NULL AS VARCHAR) AS posicion, j.edad, j.altura AS estatura_cm, j.nacionalidad,
+       e.Nombre AS equipo_nombre, j.id_Equipo AS id_equipo
+FROM jugadores j JOIN equipos e ON j.id_Equipo = e.id_Equipo
+"""
+
+EXTRACT_MATCHES_SQL = """
+SELECT m.id_Partido AS id_partido, m.FechaHora AS fecha_hora, h.Nombre AS local_nombre, a.Nombre AS visita_nombre,
+       v.Nombre AS localidad, m.torneo, m.temporada
+FROM partidos m
+LEFT JOIN equipos h ON m.id_Local = h.id_Equipo
+LEFT JOIN equipos a ON m.id_Visitante = a.id_Equipo
+LEFT JOIN localidades v ON m.id_Localidad = v.id_Localidad
+"""
+
+
+def _extract_records(table: str, measure: str, alias: str, kind: str) -> str:
+    return f"""WITH {_PERIODS}
+SELECT r.id, r.id_partido AS nk_partido_id, coalesce(p.team, m.id_Local) AS nk_equipo_id, r.id_jugador AS nk_jugador_id,
+       p.nro AS cuarto, r.{measure} AS {alias}, m.FechaHora AS ts_evento, CAST(NULL AS VARCHAR) AS {kind}
+FROM {table} r JOIN partidos m ON r.id_partido = m.id_Partido
+LEFT JOIN periods p ON p.id_partido = r.id_partido AND p.id_cuarto = r.id_cuarto
+WHERE coalesce(p.n_teams, 0) <= 1
+"""
+
+
+EXTRACT_SCORES_SQL = _extract_records("anotaciones", "total_anotaciones", "puntos", "tipo_tiro")
+EXTRACT_FOULS_SQL = _extract_records("faltas", "total_falta", "cantidad", "tipo_falta")
+
+AUDIT_WINDOW_ROWS_SQL = """
+SELECT 'equipos' AS table_name, id_Equipo AS id FROM equipos
+  WHERE FechaActualiza BETWEEN TIMESTAMP '2024-12-01' AND TIMESTAMP '2024-12-31' OR FechaCrea BETWEEN TIMESTAMP '2024-12-01' AND TIMESTAMP '2024-12-31'
+UNION ALL SELECT 'jugadores', id_Jugador FROM jugadores
+  WHERE FechaActualiza BETWEEN TIMESTAMP '2024-12-01' AND TIMESTAMP '2024-12-31' OR FechaCrea BETWEEN TIMESTAMP '2024-12-01' AND TIMESTAMP '2024-12-31'
+UNION ALL SELECT 'anotaciones', id FROM anotaciones
+  WHERE FechaActualiza BETWEEN TIMESTAMP '2024-12-01' AND TIMESTAMP '2024-12-31' OR FechaCrea BETWEEN TIMESTAMP '2024-12-01' AND TIMESTAMP '2024-12-31'
+UNION ALL SELECT 'faltas', id FROM faltas
+  WHERE FechaActualiza BETWEEN TIMESTAMP '2024-12-01' AND TIMESTAMP '2024-12-31' OR FechaCrea BETWEEN TIMESTAMP '2024-12-01' AND TIMESTAMP '2024-12-31'
+"""
+
+EVENT_WINDOW_MATCHES_SQL = """
+SELECT id_Partido AS id_partido, FechaHora AS fecha_hora FROM partidos
+WHERE FechaHora BETWEEN TIMESTAMP '2024-12-01' AND TIMESTAMP '2024-12-31'
+"""
+
+UTC_MATCH_STARTS_SQL = """
+SELECT id_Partido AS id_partido, FechaHora + INTERVAL 6 HOUR AS fecha_hora_utc FROM partidos
+"""
+
+FACT_DISPOSITION_SQL = _WAREHOUSE + """
+SELECT fact, id, outcome, reason FROM disp
+"""
+
+SCORING_FACTS_SQL = _WAREHOUSE + """
+SELECT id AS sk_anotacion, nk_partido_id, nk_equipo_id, nk_jugador_id, sk_tiempo, cuarto, measure AS puntos,
+       CAST(NULL AS VARCHAR) AS tipo_tiro, ts_evento
+FROM facts WHERE fact = 'anotacion'
+"""
+
+FOUL_FACTS_SQL = _WAREHOUSE + """
+SELECT id AS sk_falta, nk_partido_id, nk_equipo_id, nk_jugador_id, sk_tiempo, cuarto, measure AS cantidad,
+       CAST(NULL AS VARCHAR) AS tipo_falta, ts_evento
+FROM facts WHERE fact = 'falta'
+"""
+
+TIME_DIMENSION_SQL = """
+SELECT CAST(strftime(s, '%Y%m%d%H%M%S') AS BIGINT) AS sk_tiempo, CAST(s AS DATE) AS fecha,
+       CAST(year(s) AS INTEGER) AS anio, CAST(month(s) AS INTEGER) AS mes, CAST(day(s) AS INTEGER) AS dia,
+       CAST(quarter(s) AS INTEGER) AS trimestre, CAST(hour(s) AS INTEGER) AS hora, CAST(minute(s) AS INTEGER) AS minuto,
+       CAST(second(s) AS INTEGER) AS segundo, strftime(s, '%b') AS nombre_mes, strftime(s, '%a') AS nombre_dia
+FROM (SELECT DISTINCT date_trunc('second', FechaHora) AS s FROM partidos WHERE FechaHora IS NOT NULL)
+"""
+
+TIME_ROW_COUNT_SQL = """
+SELECT CAST(count(DISTINCT date_trunc('second', FechaHora)) AS BIGINT) AS rows_tiempo FROM partidos
+"""
+
+MATCH_TOTALS_SQL = _WAREHOUSE + """
+SELECT f.nk_partido_id,
+       CAST(sum(CASE WHEN e.nombre = d.equipo_local THEN f.measure ELSE 0 END) AS BIGINT) AS puntos_local,
+       CAST(sum(CASE WHEN e.nombre = d.equipo_visita THEN f.measure ELSE 0 END) AS BIGINT) AS puntos_visita
+FROM facts f JOIN dim_equipo e ON f.nk_equipo_id = e.nk JOIN dim_partido d ON f.nk_partido_id = d.nk
+WHERE f.fact = 'anotacion'
+GROUP BY f.nk_partido_id
+"""
+
+PLAYERS_PER_TEAM_NAME_SQL = "WITH " + _DIMS + """
+SELECT e.nombre AS equipo, CAST(count(*) AS BIGINT) AS jugadores
+FROM dim_jugador j JOIN dim_equipo e ON e.nombre = j.equipo_actual
+GROUP BY e.nombre
+"""
+
+SEASON_POINTS_SQL = _WAREHOUSE + """
+SELECT d.temporada, j.nk AS nk_jugador_id, j.nombre, j.apellido, CAST(sum(f.measure) AS BIGINT) AS total_puntos
+FROM facts f JOIN dim_jugador j ON f.nk_jugador_id = j.nk JOIN dim_partido d ON f.nk_partido_id = d.nk
+WHERE f.fact = 'anotacion'
+GROUP BY d.temporada, j.nk, j.nombre, j.apellido
+"""
+
+TEAM_FOULS_LAST_30_DAYS_SQL = _WAREHOUSE + """
+SELECT e.nombre AS equipo, CAST(count(*) AS BIGINT) AS faltas_30d
+FROM facts f JOIN dim_equipo e ON f.nk_equipo_id = e.nk
+WHERE f.fact = 'falta' AND CAST(f.ts_evento AS DATE) >= DATE '2024-12-02'
+GROUP BY e.nombre
+"""
+
+ROW_COUNT_RECONCILIATION_SQL = _WAREHOUSE + """,
+s AS (
+  SELECT 'Equipos' AS label, (SELECT count(*) FROM equipos) AS source_rows, (SELECT count(*) FROM dim_equipo) AS target_rows
+  UNION ALL SELECT 'Jugadores', (SELECT count(*) FROM jugadores), (SELECT count(*) FROM dim_jugador)
+  UNION ALL SELECT 'Partidos', (SELECT count(*) FROM partidos), (SELECT count(*) FROM dim_partido)
+  UNION ALL SELECT 'Anotacion', (SELECT count(*) FROM anotaciones), (SELECT count(*) FROM facts WHERE fact = 'anotacion')
+  UNION ALL SELECT 'Falta', (SELECT count(*) FROM faltas), (SELECT count(*) FROM facts WHERE fact = 'falta')
+)
+SELECT label, CAST(source_rows AS BIGINT) AS source_rows, CAST(target_rows AS BIGINT) AS target_rows,
+       source_rows = target_rows AS matched FROM s
+"""
+
+MISMATCHED_TABLES_SQL = "WITH rc AS (" + ROW_COUNT_RECONCILIATION_SQL + ") SELECT CAST(count(*) FILTER (WHERE NOT matched) AS INTEGER) AS mismatches FROM rc"
+
+DUPLICATE_SOURCE_KEYS_SQL = """
+SELECT 'localidades' AS table_name, CAST(id_Localidad AS VARCHAR) AS key_value, CAST(count(*) AS BIGINT) AS rows FROM localidades GROUP BY id_Localidad HAVING count(*) > 1
+UNION ALL SELECT 'equipos', CAST(id_Equipo AS VARCHAR), count(*) FROM equipos GROUP BY id_Equipo HAVING count(*) > 1
+UNION ALL SELECT 'jugadores', CAST(id_Jugador AS VARCHAR), count(*) FROM jugadores GROUP BY id_Jugador HAVING count(*) > 1
+UNION ALL SELECT 'partidos', CAST(id_Partido AS VARCHAR), count(*) FROM partidos GROUP BY id_Partido HAVING count(*) > 1
+UNION ALL SELECT 'anotaciones', CAST(id AS VARCHAR), count(*) FROM anotaciones GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'faltas', CAST(id AS VARCHAR), count(*) FROM faltas GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'cuartos', CAST(id_partido AS VARCHAR) || ':' || CAST(id_cuarto AS VARCHAR), count(*) FROM cuartos GROUP BY id_partido, id_cuarto HAVING count(*) > 1
+"""
+
+
+def _orphans(child: str, fk: str, parent: str, pk: str) -> str:
+    return (
+        f"SELECT '{child}.{fk}' AS relation, c.{fk} AS missing_id, CAST(count(*) AS BIGINT) AS rows FROM {child} c "
+        f"WHERE c.{fk} IS NOT NULL AND c.{fk} NOT IN (SELECT {pk} FROM {parent} WHERE {pk} IS NOT NULL) GROUP BY c.{fk}"
+    )
+
+
+DANGLING_REFERENCES_SQL = "\nUNION ALL ".join(
+    _orphans(*r)
+    for r in [
+        ("equipos", "id_Localidad", "localidades", "id_Localidad"),
+        ("partidos", "id_Localidad", "localidades", "id_Localidad"),
+        ("jugadores", "id_Equipo", "equipos", "id_Equipo"),
+        ("partidos", "id_Local", "equipos", "id_Equipo"),
+        ("partidos", "id_Visitante", "equipos", "id_Equipo"),
+        ("cuartos", "id_equipo", "equipos", "id_Equipo"),
+        ("cuartos", "id_partido", "partidos", "id_Partido"),
+        ("anotaciones", "id_partido", "partidos", "id_Partido"),
+        ("faltas", "id_partido", "partidos", "id_Partido"),
+        ("anotaciones", "id_jugador", "jugadores", "id_Jugador"),
+        ("faltas", "id_jugador", "jugadores", "id_Jugador"),
+    ]
+)
+
+# -- change feed ------------------------------------------------------------------------
+
+_DISTINCT_FEED = "(SELECT DISTINCT ON (lsn, seq, operation) * FROM cambios_cdc)"
+
+UPSERT_CHANGE_COUNTS_SQL = """
+SELECT table_name, operation, CAST(count(*) AS BIGINT) AS changes FROM cambios_cdc
+WHERE operation IN (2, 4) GROUP BY table_name, operation
+"""
+
+REDELIVERED_CHANGES_SQL = """
+SELECT table_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT (lsn, seq, operation)) AS BIGINT) AS changes,
+       CAST(count(*) - count(DISTINCT (lsn, seq, operation)) AS BIGINT) AS redelivered
+FROM cambios_cdc GROUP BY table_name
+"""
+
+FEED_POSITION_BOUNDS_SQL = """
+SELECT table_name, min(lsn) AS min_lsn, max(lsn) AS max_lsn, arg_min(commit_ts, lsn) AS min_commit_ts, arg_max(commit_ts, lsn) AS max_commit_ts
+FROM cambios_cdc GROUP BY table_name
+"""
+
+LAST_UPSERT_PER_KEY_SQL = f"""
+WITH d AS {_DISTINCT_FEED},
+k AS (
+  SELECT table_name, lsn, seq,
+         CASE table_name WHEN 'Equipos' THEN equipo.id_Equipo WHEN 'Jugadores' THEN jugador.id_Jugador
+              WHEN 'Partidos' THEN partido.id_Partido WHEN 'Anotacion' THEN anotacion.id WHEN 'Falta' THEN falta.id END AS nk
+  FROM d WHERE operation IN (2, 4) AND table_name IN ('Equipos', 'Jugadores', 'Partidos', 'Anotacion', 'Falta')
+)
+SELECT table_name, nk, arg_max(lsn, (lsn, seq)) AS lsn, arg_max(seq, (lsn, seq)) AS seq FROM k GROUP BY table_name, nk
+"""
+
+SCORE_CHANGE_PAYLOAD_SQL = f"""
+SELECT lsn, seq, anotacion.id AS id, anotacion.id_partido AS nk_partido_id, anotacion.id_jugador AS nk_jugador_id,
+       anotacion.id_cuarto AS id_cuarto, anotacion.total_anotaciones AS puntos
+FROM {_DISTINCT_FEED} WHERE table_name = 'Anotacion' AND operation IN (2, 4)
+"""
+
+PLAYER_CHANGES_IN_RANGE_SQL = """
+WITH j AS (SELECT * FROM cambios_cdc WHERE table_name = 'Jugadores'),
+b AS (SELECT (SELECT max(lsn) FROM j WHERE commit_ts < TIMESTAMP '2025-01-10') AS lo,
+             (SELECT max(lsn) FROM j WHERE commit_ts < TIMESTAMP '2025-01-20') AS hi)
+SELECT j.lsn, j.seq, j.operation, j.commit_ts, j.jugador.id_Jugador AS id_jugador
+FROM j, b WHERE j.lsn > b.lo AND j.lsn <= b.hi
+"""
+
+LAG_PER_TABLE_SQL = """
+SELECT table_name, arg_max(commit_ts, lsn) AS newest_commit_ts,
+       greatest(epoch_us(TIMESTAMP '2025-02-01') - epoch_us(arg_max(commit_ts, lsn)), 0) / 1000000.0 AS lag_seconds
+FROM cambios_cdc GROUP BY table_name
+"""
+
+STALE_CACHE_KEYS_SQL = """
+SELECT 'api:v1:roster_partido:' || sha256('{"nk_partido_id": ' || CAST(m AS VARCHAR) || '}') AS cache_key, m AS nk_partido_id
+FROM (SELECT DISTINCT coalesce(anotacion.id_partido, falta.id_partido) AS m FROM cambios_cdc
+      WHERE table_name IN ('Anotacion', 'Falta') AND coalesce(anotacion.id_partido, falta.id_partido) IS NOT NULL)
+UNION ALL
+SELECT 'api:v1:historial_partidos:' || sha256('{"desde": null, "hasta": null}'), CAST(NULL AS BIGINT)
+"""
+
+STAMPED_TEAM_AUDIT_SQL = """
+SELECT e.id_Equipo AS id_equipo, e.FechaCrea AS fecha_crea,
+       CASE WHEN e.id_Equipo IN (SELECT equipo.id_Equipo FROM cambios_cdc WHERE table_name = 'Equipos' AND operation = 4)
+            THEN TIMESTAMP '2025-02-01' ELSE e.FechaActualiza END AS fecha_actualiza
+FROM equipos e
+"""
+
+ORACLES: dict[str, str] = {
+    "extract_teams": EXTRACT_TEAMS_SQL,
+    "extract_players": EXTRACT_PLAYERS_SQL,
+    "extract_matches": EXTRACT_MATCHES_SQL,
+    "extract_scores": EXTRACT_SCORES_SQL,
+    "extract_fouls": EXTRACT_FOULS_SQL,
+    "filter_audit_window": AUDIT_WINDOW_ROWS_SQL,
+    "filter_event_window": EVENT_WINDOW_MATCHES_SQL,
+    "normalize_utc": UTC_MATCH_STARTS_SQL,
+    "fact_disposition": FACT_DISPOSITION_SQL,
+    "build_fact_anotacion": SCORING_FACTS_SQL,
+    "build_fact_falta": FOUL_FACTS_SQL,
+    "build_dim_tiempo": TIME_DIMENSION_SQL,
+    "check_time_rows": TIME_ROW_COUNT_SQL,
+    "check_match_totals": MATCH_TOTALS_SQL,
+    "check_players_per_team": PLAYERS_PER_TEAM_NAME_SQL,
+    "top_scorers": SEASON_POINTS_SQL,
+    "team_fouls_30d": TEAM_FOULS_LAST_30_DAYS_SQL,
+    "reconcile_counts": ROW_COUNT_RECONCILIATION_SQL,
+    "reconcile_mismatch_total": MISMATCHED_TABLES_SQL,
+    "check_unique_keys": DUPLICATE_SOURCE_KEYS_SQL,
+    "check_foreign_keys": DANGLING_REFERENCES_SQL,
+    "cdc_filter_ops": UPSERT_CHANGE_COUNTS_SQL,
+    "cdc_dedupe_replays": REDELIVERED_CHANGES_SQL,
+    "cdc_lsn_bounds": FEED_POSITION_BOUNDS_SQL,
+    "cdc_net_changes": LAST_UPSERT_PER_KEY_SQL,
+    "cdc_map_columns": SCORE_CHANGE_PAYLOAD_SQL,
+    "cdc_read_range": PLAYER_CHANGES_IN_RANGE_SQL,
+    "replication_lag": LAG_PER_TABLE_SQL,
+    "stale_report_keys": STALE_CACHE_KEYS_SQL,
+    "stamp_audit_columns": STAMPED_TEAM_AUDIT_SQL,
+}
