@@ -28,7 +28,7 @@ from courtside.workspace import new_location
 from courtside.operators import cdc as C
 from courtside.operators import metrics as MX
 from courtside.plans import refresh as RF
-from courtside.plans.replicate import Base, apply_changes, fact_deletes, zeroed_facts
+from courtside.plans.replicate import Base, apply_changes, fact_deletes, team_upserts, zeroed_facts
 from courtside.schemas import FEED_TABLES
 from courtside.sources.changes import lsn_bounds, read_changes, read_range
 from courtside.sources.snapshot import table_path
@@ -440,7 +440,10 @@ def cdc_current_periods(spark, sf_dir):
 
 
 def cdc_upsert_teams(spark, sf_dir):
-    return replayed_warehouse(spark, sf_dir).read("dim_equipo").select("nk_equipo_id", "nombre", "ciudad", "codigo", "activo")
+    """Team dimension after the feed's inserts and updates (deletes are the next step, soft_delete_dimension)."""
+    nb = int(spark.conf.get("spark.sql.shuffle.partitions", "64"))
+    merged = team_upserts(full_load_warehouse(spark, sf_dir).read("dim_equipo"), C.dedupe(feed(spark, sf_dir)), nb)
+    return merged.select("nk_equipo_id", "nombre", "ciudad", "codigo", "activo")
 
 
 def soft_delete_dimension(spark, sf_dir):
@@ -701,3 +704,8 @@ def batch_range_load(spark, sf_dir, desde: str = "2024-12-01", hasta: str = "202
     res = batch_load(spark, src, wh, SNAPSHOT_AS_OF, desde=desde, hasta=hasta)
     rows = [(k, int(res.extracted[k])) for k in ("teams", "players", "matches", "scores", "fouls")]
     return spark.createDataFrame(rows, "source string, extracted bigint")
+
+
+def quarantined_rows(spark, sf_dir):
+    """Dimension rows the full load set aside, one row per broken column rule."""
+    return full_load_warehouse(spark, sf_dir).read("quarantine").select("target", "nk", "col", "rule", "value")

@@ -110,3 +110,19 @@ def upsert_fact_partitions(old: DataFrame, new: DataFrame, fid: str) -> tuple[Da
         return None
     keep = old.where(F.col("mes_evento").isin(months)).join(new.select(F.col(fid)), fid, "left_anti")
     return keep.unionByName(new), months
+
+
+def replace_held(old: DataFrame, resolved: DataFrame, outcome: str, at: dt.datetime | Column) -> DataFrame:
+    """New content of the pending or rejected table after `resolved` records were processed.
+
+    Every resolved record leaves its previous entry; those with this outcome
+    come back with their reason.  A record that was already held keeps the
+    time it was first set aside, so a retry or a replay changes nothing.
+    """
+    col = "parked_at" if outcome == "parked" else "rejected_at"
+    ids = resolved.select("fact", "id").distinct()
+    kept = old.join(ids, ["fact", "id"], "left_anti")
+    new = held_rows(resolved, outcome, at)
+    first = old.select("fact", "id", F.col(col).alias("_first"))
+    new = new.join(first, ["fact", "id"], "left").withColumn(col, F.coalesce(F.col("_first"), F.col(col))).drop("_first")
+    return kept.unionByName(new)

@@ -197,10 +197,8 @@ def apply_resolved(wh: Warehouse, resolved: DataFrame, at: dt.datetime) -> None:
         if upsert is not None:
             content, months = upsert
             wh.write(table, content, parts=months)
-    ids = resolved.select("fact", "id").distinct()
     for outcome, held_table in (("parked", "pending_facts"), ("rejected", "rejected_facts")):
-        kept = wh.read(held_table).join(ids, ["fact", "id"], "left_anti")
-        wh.write(held_table, kept.unionByName(FX.held_rows(resolved, outcome, at)))
+        wh.write(held_table, FX.replace_held(wh.read(held_table), resolved, outcome, at))
 
 
 def load_counts(wh: Warehouse, targets: list[str] = BATCH_TARGETS) -> DataFrame:

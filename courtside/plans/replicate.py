@@ -93,16 +93,23 @@ def apply_venues(wh: Warehouse, base: Base, chg: DataFrame, nb: int) -> None:
     wh.write("dim_localidad", insert_new_venues(target, cand, nb))
 
 
-def apply_teams(wh: Warehouse, base: Base, chg: DataFrame, nb: int) -> None:
+def team_upserts(dim_equipo: DataFrame, chg: DataFrame, nb: int) -> DataFrame:
+    """M4: the last insert or after-image per team overwrites name and city and marks it active;
+    code and validity start are kept, new teams get a fresh key."""
     net = C.net_changes(chg, "Equipos")
     upd = net.select(
         F.col("id_Equipo").alias("nk_equipo_id"), name_or_empty(F.col("Nombre")).alias("nombre"), F.col("Ciudad").alias("ciudad"),
         F.lit(True).alias("activo"), F.col("lsn").alias("_lsn"), F.col("seq").alias("_seq"), F.col("commit_ts").alias("_as_of"),
     )
-    merged = scd1_merge(
-        wh.read("dim_equipo"), upd, "nk_equipo_id", "sk_equipo", ["nombre", "ciudad", "activo"], [], F.col("_as_of"),
+    return scd1_merge(
+        dim_equipo, upd, "nk_equipo_id", "sk_equipo", ["nombre", "ciudad", "activo"], [], F.col("_as_of"),
         {"codigo": F.lit(None), "activo": F.lit(True)}, positional=True, buckets=nb,
     )
+
+
+def apply_teams(wh: Warehouse, base: Base, chg: DataFrame, nb: int) -> None:
+    """Team upserts, then rule D-1: a team whose last change is a delete becomes inactive."""
+    merged = team_upserts(wh.read("dim_equipo"), chg, nb)
     merged = soft_delete(merged, "nk_equipo_id", C.last_change_any(chg, "Equipos").withColumnRenamed("id_Equipo", "nk_equipo_id"))
     wh.write("dim_equipo", merged)
 
@@ -309,10 +316,8 @@ def _write_outcomes(wh: Warehouse, resolved: DataFrame, at: dt.datetime) -> None
         if upsert is not None:
             content, months = upsert
             wh.write(table, content, parts=months)
-    ids = resolved.select("fact", "id").distinct()
     for outcome, held_table in (("parked", "pending_facts"), ("rejected", "rejected_facts")):
-        kept = wh.read(held_table).join(ids, ["fact", "id"], "left_anti")
-        wh.write(held_table, kept.unionByName(FX.held_rows(resolved, outcome, F.lit(at).cast("timestamp_ntz"))))
+        wh.write(held_table, FX.replace_held(wh.read(held_table), resolved, outcome, F.lit(at).cast("timestamp_ntz")))
     secs = resolved.where(F.col("outcome") == "loaded").select(F.col("ts_evento").alias("ts"))
     wh.append("dim_tiempo", new_time_rows(secs, wh.read("dim_tiempo")))
 

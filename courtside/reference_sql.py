@@ -336,3 +336,148 @@ ORACLES: dict[str, str] = {
     "stale_report_keys": STALE_CACHE_KEYS_SQL,
     "stamp_audit_columns": STAMPED_TEAM_AUDIT_SQL,
 }
+
+TEAM_STAGING_SQL = """
+WITH c AS (
+  SELECT id_Equipo AS k, Nombre, Ciudad, FechaActualiza, 0 AS src, CAST('' AS BLOB) AS lsn, CAST(-1 AS BIGINT) AS seq FROM equipos
+  UNION ALL
+  SELECT DISTINCT equipo.id_Equipo, equipo.Nombre, equipo.Ciudad, equipo.FechaActualiza, 1, lsn, seq
+  FROM cambios_cdc WHERE table_name = 'Equipos' AND operation IN (2, 4)
+),
+w AS (SELECT k, arg_max({'n': Nombre, 'c': Ciudad, 'u': FechaActualiza}, (FechaActualiza, src, lsn, seq)) AS b FROM c GROUP BY k)
+SELECT k AS nk_equipo_id, b.n AS nombre, b.c AS ciudad, b.u AS updated_at FROM w
+"""
+
+CURRENT_PERIOD_ROWS_SQL = """
+WITH c AS (
+  SELECT id_partido, id_cuarto, id_equipo, nro_cuarto, FechaActualiza, CAST('' AS BLOB) AS lsn, CAST(-1 AS BIGINT) AS seq FROM cuartos
+  UNION ALL
+  SELECT DISTINCT cuarto.id_partido, cuarto.id_cuarto, cuarto.id_equipo, cuarto.nro_cuarto, cuarto.FechaActualiza, lsn, seq
+  FROM cambios_cdc WHERE table_name = 'Cuartos' AND operation IN (2, 4)
+)
+SELECT id_partido, id_cuarto, id_equipo, arg_max({'n': nro_cuarto}, (lsn, seq, FechaActualiza, nro_cuarto)).n AS nro_cuarto
+FROM c GROUP BY id_partido, id_cuarto, id_equipo
+"""
+
+_TEAM_IMAGES = f"""
+d AS {_DISTINCT_FEED},
+t AS (SELECT lsn, seq, equipo.id_Equipo AS id, equipo.Nombre AS nombre FROM d WHERE table_name = 'Equipos' AND operation IN (2, 4)),
+v AS (SELECT lsn, seq, localidad.id_Localidad AS id, localidad.Nombre AS nombre FROM d WHERE table_name = 'Localidades' AND operation IN (2, 4))"""
+
+PLAYER_CHANGE_TEAM_NAMES_SQL = "WITH " + _DIMS + "," + _TEAM_IMAGES + """,
+p AS (SELECT lsn, seq, jugador.id_Jugador AS id_jugador, jugador.id_Equipo AS id_equipo FROM d WHERE table_name = 'Jugadores' AND operation IN (2, 4)),
+best AS (SELECT p.lsn, p.seq, arg_max({'n': t.nombre}, (t.lsn, t.seq)) AS b FROM p JOIN t ON t.id = p.id_equipo AND t.lsn <= p.lsn GROUP BY p.lsn, p.seq)
+SELECT p.lsn, p.seq, p.id_jugador, p.id_equipo, CASE WHEN best.b IS NOT NULL THEN best.b.n ELSE e.nombre END AS equipo_nombre
+FROM p LEFT JOIN best ON best.lsn = p.lsn AND best.seq = p.seq LEFT JOIN dim_equipo e ON e.nk = p.id_equipo
+"""
+
+MATCH_CHANGE_NAMES_SQL = "WITH " + _TEAM_IMAGES + """,
+m AS (SELECT lsn, seq, partido.id_Partido AS id_partido, partido.id_Local AS h, partido.id_Visitante AS a, partido.id_Localidad AS l
+      FROM d WHERE table_name = 'Partidos' AND operation IN (2, 4)),
+bh AS (SELECT m.lsn, m.seq, arg_max({'n': t.nombre}, (t.lsn, t.seq)) AS b FROM m JOIN t ON t.id = m.h AND t.lsn <= m.lsn GROUP BY 1, 2),
+ba AS (SELECT m.lsn, m.seq, arg_max({'n': t.nombre}, (t.lsn, t.seq)) AS b FROM m JOIN t ON t.id = m.a AND t.lsn <= m.lsn GROUP BY 1, 2),
+bl AS (SELECT m.lsn, m.seq, arg_max({'n': v.nombre}, (v.lsn, v.seq)) AS b FROM m JOIN v ON v.id = m.l AND v.lsn <= m.lsn GROUP BY 1, 2)
+SELECT m.lsn, m.seq, m.id_partido,
+       CASE WHEN bh.b IS NOT NULL THEN bh.b.n ELSE eh.Nombre END AS local_nombre,
+       CASE WHEN ba.b IS NOT NULL THEN ba.b.n ELSE ea.Nombre END AS visita_nombre,
+       CASE WHEN bl.b IS NOT NULL THEN bl.b.n ELSE lo.Nombre END AS localidad
+FROM m
+LEFT JOIN bh ON bh.lsn = m.lsn AND bh.seq = m.seq
+LEFT JOIN ba ON ba.lsn = m.lsn AND ba.seq = m.seq
+LEFT JOIN bl ON bl.lsn = m.lsn AND bl.seq = m.seq
+LEFT JOIN equipos eh ON eh.id_Equipo = m.h
+LEFT JOIN equipos ea ON ea.id_Equipo = m.a
+LEFT JOIN localidades lo ON lo.id_Localidad = m.l
+"""
+
+HOURLY_LAG_ALERTS_SQL = """
+WITH h AS (SELECT unnest(generate_series(TIMESTAMP '2025-01-01 01:00:00', TIMESTAMP '2025-02-01 00:00:00', INTERVAL 1 HOUR)) AS h),
+r AS (SELECT c.table_name, h.h, max(c.commit_ts) AS newest FROM h JOIN cambios_cdc c ON c.commit_ts <= h.h GROUP BY c.table_name, h.h),
+l AS (SELECT table_name, (epoch_us(h) - epoch_us(newest)) / 1000000.0 AS lag FROM r)
+SELECT table_name, CAST(count(*) AS BIGINT) AS readings, avg(lag) AS avg_lag_seconds, max(lag) AS max_lag_seconds,
+       avg(lag) < 60 AS meets_target, max(lag) > 300 AS alert
+FROM l GROUP BY table_name
+"""
+
+
+def _profile(table: str, null_key: str, key_cols: str) -> str:
+    return f"""SELECT '{table}' AS table_name, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(*) FILTER (WHERE {null_key}) AS BIGINT) AS null_keys,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {key_cols} FROM {table})) AS BIGINT) AS duplicate_keys,
+       CAST(count(*) FILTER (WHERE FechaCrea IS NULL OR FechaActualiza IS NULL) AS BIGINT) AS null_audit,
+       CAST(count(*) FILTER (WHERE FechaActualiza < FechaCrea) AS BIGINT) AS audit_backwards
+FROM {table}"""
+
+
+SOURCE_PROFILE_SQL = "\nUNION ALL ".join(
+    [
+        _profile("localidades", "id_Localidad IS NULL", "id_Localidad"),
+        _profile("equipos", "id_Equipo IS NULL", "id_Equipo"),
+        _profile("jugadores", "id_Jugador IS NULL", "id_Jugador"),
+        _profile("partidos", "id_Partido IS NULL", "id_Partido"),
+        _profile("cuartos", "id_partido IS NULL OR id_cuarto IS NULL", "id_partido, id_cuarto, id_equipo"),
+        _profile("anotaciones", "id IS NULL", "id"),
+        _profile("faltas", "id IS NULL", "id"),
+    ]
+)
+
+COLUMN_RULE_VIOLATIONS_SQL = "WITH " + _PERIODS + """,
+te AS (SELECT coalesce(nullif(e.Nombre, ''), '') AS nombre, l.Nombre AS ciudad FROM equipos e LEFT JOIN localidades l ON e.id_Localidad = l.id_Localidad),
+tj AS (SELECT coalesce(nullif(j.Nombre, ''), '') AS nombre, j.Apellido AS apellido, e.Nombre AS equipo_actual, j.nacionalidad
+       FROM jugadores j JOIN equipos e ON j.id_Equipo = e.id_Equipo),
+tp AS (SELECT m.FechaHora AS fecha_hora, h.Nombre AS equipo_local, a.Nombre AS equipo_visita, v.Nombre AS localidad, m.torneo, m.temporada
+       FROM partidos m LEFT JOIN equipos h ON m.id_Local = h.id_Equipo LEFT JOIN equipos a ON m.id_Visitante = a.id_Equipo
+       LEFT JOIN localidades v ON m.id_Localidad = v.id_Localidad),
+sa AS (SELECT r.total_anotaciones AS puntos FROM anotaciones r JOIN partidos m ON r.id_partido = m.id_Partido
+       LEFT JOIN periods p ON p.id_partido = r.id_partido AND p.id_cuarto = r.id_cuarto WHERE coalesce(p.n_teams, 0) <= 1),
+sf AS (SELECT r.total_falta AS cantidad FROM faltas r JOIN partidos m ON r.id_partido = m.id_Partido
+       LEFT JOIN periods p ON p.id_partido = r.id_partido AND p.id_cuarto = r.id_cuarto WHERE coalesce(p.n_teams, 0) <= 1)
+SELECT 'dim_equipo' AS target, 'nombre' AS col, 'not_null' AS rule, CAST(count(*) FILTER (WHERE nombre IS NULL) AS BIGINT) AS violations FROM te
+UNION ALL SELECT 'dim_equipo', 'nombre', 'max_length_120', count(*) FILTER (WHERE length(nombre) > 120) FROM te
+UNION ALL SELECT 'dim_equipo', 'ciudad', 'max_length_120', count(*) FILTER (WHERE length(ciudad) > 120) FROM te
+UNION ALL SELECT 'dim_jugador', 'nombre', 'not_null', count(*) FILTER (WHERE nombre IS NULL) FROM tj
+UNION ALL SELECT 'dim_jugador', 'nombre', 'max_length_120', count(*) FILTER (WHERE length(nombre) > 120) FROM tj
+UNION ALL SELECT 'dim_jugador', 'apellido', 'max_length_120', count(*) FILTER (WHERE length(apellido) > 120) FROM tj
+UNION ALL SELECT 'dim_jugador', 'equipo_actual', 'max_length_120', count(*) FILTER (WHERE length(equipo_actual) > 120) FROM tj
+UNION ALL SELECT 'dim_jugador', 'nacionalidad', 'max_length_80', count(*) FILTER (WHERE length(nacionalidad) > 80) FROM tj
+UNION ALL SELECT 'dim_partido', 'fecha_hora', 'not_null', count(*) FILTER (WHERE fecha_hora IS NULL) FROM tp
+UNION ALL SELECT 'dim_partido', 'equipo_local', 'max_length_120', count(*) FILTER (WHERE length(equipo_local) > 120) FROM tp
+UNION ALL SELECT 'dim_partido', 'equipo_visita', 'max_length_120', count(*) FILTER (WHERE length(equipo_visita) > 120) FROM tp
+UNION ALL SELECT 'dim_partido', 'localidad', 'max_length_120', count(*) FILTER (WHERE length(localidad) > 120) FROM tp
+UNION ALL SELECT 'dim_partido', 'torneo', 'max_length_120', count(*) FILTER (WHERE length(torneo) > 120) FROM tp
+UNION ALL SELECT 'dim_partido', 'temporada', 'max_length_20', count(*) FILTER (WHERE length(temporada) > 20) FROM tp
+UNION ALL SELECT 'fact_anotacion', 'puntos', 'not_null', count(*) FILTER (WHERE puntos IS NULL) FROM sa
+UNION ALL SELECT 'fact_falta', 'cantidad', 'not_null', count(*) FILTER (WHERE cantidad IS NULL) FROM sf
+"""
+
+FULL_LOAD_COUNTS_SQL = _WAREHOUSE + """
+SELECT 'dim_equipo' AS target, CAST((SELECT count(*) FROM dim_equipo) AS BIGINT) AS rows
+UNION ALL SELECT 'dim_jugador', (SELECT count(*) FROM dim_jugador)
+UNION ALL SELECT 'dim_partido', (SELECT count(*) FROM dim_partido)
+UNION ALL SELECT 'dim_tiempo', (SELECT count(DISTINCT date_trunc('second', FechaHora)) FROM partidos)
+UNION ALL SELECT 'fact_anotacion', (SELECT count(*) FROM facts WHERE fact = 'anotacion')
+UNION ALL SELECT 'fact_falta', (SELECT count(*) FROM facts WHERE fact = 'falta')
+UNION ALL SELECT 'pending_facts', (SELECT count(*) FROM disp WHERE outcome = 'parked')
+UNION ALL SELECT 'rejected_facts', (SELECT count(*) FROM disp WHERE outcome = 'rejected')
+"""
+
+TEAM_DELETE_STATE_SQL = "WITH " + _DIMS + f""",
+d AS {_DISTINCT_FEED},
+e AS (SELECT equipo.id_Equipo AS k, operation, lsn, seq FROM d WHERE table_name = 'Equipos' AND operation IN (1, 2, 4)),
+last AS (SELECT k, arg_max(operation, (lsn, seq)) AS op FROM e GROUP BY k),
+present AS (SELECT nk FROM dim_equipo UNION SELECT k FROM e WHERE operation IN (2, 4))
+SELECT last.k AS nk_equipo_id, last.op <> 1 AS activo FROM last
+WHERE last.k IN (SELECT k FROM e WHERE operation = 1) AND last.k IN (SELECT nk FROM present)
+"""
+
+ORACLES.update({
+    "stage_latest": TEAM_STAGING_SQL,
+    "cdc_current_periods": CURRENT_PERIOD_ROWS_SQL,
+    "cdc_enrich_players": PLAYER_CHANGE_TEAM_NAMES_SQL,
+    "cdc_enrich_matches": MATCH_CHANGE_NAMES_SQL,
+    "lag_alerts": HOURLY_LAG_ALERTS_SQL,
+    "load_source_snapshot": SOURCE_PROFILE_SQL,
+    "check_column_rules": COLUMN_RULE_VIOLATIONS_SQL,
+    "batch_full_load": FULL_LOAD_COUNTS_SQL,
+    "soft_delete_dimension": TEAM_DELETE_STATE_SQL,
+})
