@@ -14,24 +14,26 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def _marks(wh: Warehouse, proceso: str) -> list:
+    """The process's mark rows (one per run: a small control table)."""
+    if not wh.has("control_etl"):
+        return []
+    return wh.read("control_etl").where(F.col("proceso") == proceso).select("last_run_ts", "created_at").collect()
+
+
 def ensure_mark(wh: Warehouse, proceso: str) -> None:
     """Seed an empty mark for the process if it has none."""
-    if wh.has("control_etl") and wh.read("control_etl").where(F.col("proceso") == proceso).limit(1).count() > 0:
-        return
-    wh.append("control_etl", wh.spark.createDataFrame([(proceso, None, "seed", _now())], CONTROL_ETL))
+    if not _marks(wh, proceso):
+        wh.append("control_etl", wh.spark.createDataFrame([(proceso, None, "seed", _now())], CONTROL_ETL))
 
 
 def last_mark(wh: Warehouse, proceso: str) -> dt.datetime | None:
     """The newest saved mark of the process (None when only the seed exists)."""
-    if not wh.has("control_etl"):
+    rows = _marks(wh, proceso)
+    if not rows:
         return None
-    row = (
-        wh.read("control_etl")
-        .where(F.col("proceso") == proceso)
-        .agg(F.max_by("last_run_ts", F.struct("created_at", F.coalesce("last_run_ts", F.lit(dt.datetime(1, 1, 1))))).alias("m"))
-        .first()
-    )
-    return row["m"] if row else None
+    newest = max(rows, key=lambda r: (r["created_at"], r["last_run_ts"] or dt.datetime.min))
+    return newest["last_run_ts"]
 
 
 def advance_mark(

@@ -393,7 +393,7 @@ def apply_changes(
     wh.append("change_log", ok_chg.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     for t in APPLY_ORDER[:5]:
-        if t in failed or t not in tables_present:
+        if t in failed or (t not in tables_present and not (t == "Localidades" and not wh.has("dim_localidad"))):
             continue
         try:
             STEPS[t](wh, base, ok_chg.where(F.col("table_name") == t), nb)

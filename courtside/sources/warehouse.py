@@ -72,11 +72,10 @@ class Warehouse:
             .groupBy("table_name", "part")
             .agg(F.max_by("path", "version").alias("path"), F.max("version").alias("version"))
         )
+        # every write leaves at least one live row, so the newest version is among them
         for r in live.collect():
             self._parts.setdefault(r["table_name"], {})[r["part"]] = r["path"]
             self._version = max(self._version, r["version"])
-        mx = m.agg(F.max("version")).first()[0]
-        self._version = max(self._version, mx or 0)
 
     def begin(self) -> None:
         """Start a unit of work: its writes become visible together at commit()."""
