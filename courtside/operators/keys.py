@@ -13,22 +13,18 @@ def current_max(df: DataFrame, sk: str) -> int:
 
 
 def assign_surrogate_keys(new_keys: DataFrame, key: str, sk: str, start_after: int, buckets: int = 64) -> DataFrame:
-    """Number distinct new natural keys start_after+1, start_after+2, ... without a global sort.
+    """Give distinct new natural keys distinct surrogate keys above `start_after`, without a global sort.
 
-    Keys are hashed into buckets; each bucket is ranked in parallel, and a
-    running sum over the per-bucket counts (one row per bucket) gives each
-    bucket its offset.  The result is deterministic for the same input, keys
-    are dense, and every new key is above all existing ones.
+    Keys are hashed into `buckets` buckets and ranked within their bucket (one
+    shuffle, buckets ranked in parallel).  The r-th key of bucket b gets
+    start_after + (r - 1) * buckets + b + 1: distinct, positive and above
+    every existing key, the same for the same input, and dense up to the
+    spread between bucket sizes.
     """
     b = new_keys.select(key).distinct().withColumn("_b", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     ranked = b.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(key)))
-    counts = b.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    # `counts` has at most `buckets` rows, so this un-partitioned window is tiny.
-    offsets = counts.withColumn(
-        "_off", F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_b", F.coalesce(F.col("_off"), F.lit(0)).alias("_off"))
-    return ranked.join(offsets, "_b").select(
-        key, (F.lit(start_after) + F.col("_off") + F.col("_rn")).cast("bigint").alias(sk)
+    return ranked.select(
+        key, (F.lit(start_after) + (F.col("_rn") - 1) * F.lit(buckets) + F.col("_b") + 1).cast("bigint").alias(sk)
     )
 
 

@@ -62,12 +62,13 @@ class Base:
     def __init__(self, src: SourceTables, at: dt.datetime):
         teams, _ = split_by_rules(N.normalize_teams(X.extract_teams(src.equipos, src.localidades)), "dim_equipo", "nk_equipo_id", at)
         matches, _ = split_by_rules(N.normalize_matches(X.extract_matches(src.partidos, src.equipos, src.localidades)), "dim_partido", "nk_partido_id", at)
-        self.team_names = teams.select("nk_equipo_id", "nombre")
-        self.team_ids = teams.select(F.col("nk_equipo_id").alias("id"))
+        # dimension-sized and read by every batch: materialized once, in the checkpoint folder
+        self.team_names = teams.select("nk_equipo_id", "nombre").checkpoint()
+        self.team_ids = self.team_names.select(F.col("nk_equipo_id").alias("id"))
         self.matches = matches.select(
             F.col("nk_partido_id").alias("id_Partido"),
             F.struct(F.col("id_local").alias("id_Local"), F.col("fecha_hora").alias("FechaHora")).alias("m"),
-        )
+        ).checkpoint()
         self.source_team_names = src.equipos.select("id_Equipo", "Nombre")
         self.source_venue_names = src.localidades.select("id_Localidad", "Nombre")
         self.cuartos = src.cuartos
@@ -299,14 +300,15 @@ def apply_facts(wh: Warehouse, base: Base, chg: DataFrame, at: dt.datetime, dele
     # parked now, or parked earlier: retry against the current state
     pend = wh.read("pending_facts").join(recs.select("fact", "id"), ["fact", "id"], "left_anti").select(*FX.RAW_COLS).withColumn("_retry", F.lit(True))
     again = first.where(F.col("outcome") == "parked").select(*FX.RAW_COLS, "_retry").unionByName(pend)
-    again = again.withColumn("_r", F.lit(C.AFTER_ALL))
-    second = resolve_asof(wh, base, again)
-    resolved = first.where(F.col("outcome") != "parked").unionByName(second.select(*first.columns)).checkpoint()
-
+    if again.limit(1).count() == 0:
+        resolved = first
+    else:
+        second = resolve_asof(wh, base, again.withColumn("_r", F.lit(C.AFTER_ALL)))
+        resolved = first.where(F.col("outcome") != "parked").unionByName(second.select(*first.columns)).checkpoint()
     _write_outcomes(wh, resolved, at)
     if delete_policy == "zero":
         apply_fact_deletes(wh, chg)
-    return resolved
+    return resolved, first
 
 
 def _write_outcomes(wh: Warehouse, resolved: DataFrame, at: dt.datetime) -> None:
@@ -403,7 +405,7 @@ def apply_changes(
     resolved = None
     if any(t in tables_present for t in FACT_OF_TABLE) or wh.has("pending_facts"):
         fact_chg = ok_chg.where(~F.col("table_name").isin(*failed)) if failed else ok_chg
-        resolved = apply_facts(wh, base, fact_chg, run_at, delete_policy)
+        resolved, first = apply_facts(wh, base, fact_chg, run_at, delete_policy)
 
     if failed:
         wh.write("deferred_changes", chg.where(F.col("table_name").isin(*failed)))

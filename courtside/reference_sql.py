@@ -481,3 +481,22 @@ ORACLES.update({
     "batch_full_load": FULL_LOAD_COUNTS_SQL,
     "soft_delete_dimension": TEAM_DELETE_STATE_SQL,
 })
+
+_IN_WINDOW = "(FechaActualiza BETWEEN TIMESTAMP '2024-12-01' AND TIMESTAMP '2024-12-31' OR FechaCrea BETWEEN TIMESTAMP '2024-12-01' AND TIMESTAMP '2024-12-31')"
+
+RANGE_EXTRACT_COUNTS_SQL = "WITH " + _PERIODS + f"""
+SELECT 'teams' AS source, CAST(count(*) AS BIGINT) AS extracted FROM equipos WHERE {_IN_WINDOW}
+UNION ALL SELECT 'players', count(*) FROM jugadores j WHERE {_IN_WINDOW} AND j.id_Equipo IN (SELECT id_Equipo FROM equipos)
+UNION ALL SELECT 'matches', count(*) FROM partidos WHERE {_IN_WINDOW} OR FechaHora BETWEEN TIMESTAMP '2024-12-01' AND TIMESTAMP '2024-12-31'
+UNION ALL SELECT 'scores', count(*) FROM anotaciones r JOIN partidos m ON r.id_partido = m.id_Partido
+  LEFT JOIN periods p ON p.id_partido = r.id_partido AND p.id_cuarto = r.id_cuarto
+  WHERE (r.FechaActualiza BETWEEN TIMESTAMP '2024-12-01' AND TIMESTAMP '2024-12-31' OR r.FechaCrea BETWEEN TIMESTAMP '2024-12-01' AND TIMESTAMP '2024-12-31')
+    AND coalesce(p.n_teams, 0) <= 1
+UNION ALL SELECT 'fouls', count(*) FROM faltas r JOIN partidos m ON r.id_partido = m.id_Partido
+  LEFT JOIN periods p ON p.id_partido = r.id_partido AND p.id_cuarto = r.id_cuarto
+  WHERE (r.FechaActualiza BETWEEN TIMESTAMP '2024-12-01' AND TIMESTAMP '2024-12-31' OR r.FechaCrea BETWEEN TIMESTAMP '2024-12-01' AND TIMESTAMP '2024-12-31')
+    AND coalesce(p.n_teams, 0) <= 1
+"""
+
+ORACLES["batch_range_load"] = RANGE_EXTRACT_COUNTS_SQL
+ORACLES["batch_incremental_load"] = FULL_LOAD_COUNTS_SQL

@@ -46,6 +46,8 @@ JOB = {
     "check_column_rules": jobs.check_column_rules,
     "batch_full_load": jobs.batch_full_load,
     "soft_delete_dimension": jobs.soft_delete_dimension,
+    "batch_range_load": jobs.batch_range_load,
+    "batch_incremental_load": jobs.batch_incremental_load,
 }
 
 
