@@ -25,6 +25,7 @@ from courtside.plans.batch import BATCH_TARGETS, batch_load, load_counts
 from courtside.sources.snapshot import SourceTables, read_sources, snapshot_profile
 from courtside.sources.warehouse import Warehouse
 from courtside.workspace import new_location
+from courtside.session import configure
 from courtside.operators import cdc as C
 from courtside.operators import metrics as MX
 from courtside.plans import refresh as RF
@@ -43,6 +44,7 @@ _BUILT: dict[tuple, str] = {}
 
 
 def sources(spark: SparkSession, sf_dir: str) -> SourceTables:
+    configure(spark)  # UTC session clock, adaptive execution
     return read_sources(spark, sf_dir)
 
 
@@ -300,6 +302,7 @@ def check_column_rules(spark, sf_dir):
 
 
 def feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    configure(spark)
     return read_changes(spark, table_path(sf_dir, "cambios_cdc"))
 
 

@@ -71,19 +71,26 @@ def extract_matches(partidos: DataFrame, equipos: DataFrame, localidades: DataFr
     )
 
 
+def _latest_order(updated: str = "FechaActualiza", nro: str = "nro_cuarto"):
+    """One long that orders rows by update time, then period number (both primitive, so the
+    aggregation stays a hash aggregation)."""
+    return F.unix_micros(F.col(updated).cast("timestamp")) * F.lit(100) + F.coalesce(F.col(nro), F.lit(0)).cast("long")
+
+
 def period_summary(cuartos: DataFrame) -> DataFrame:
     """Per (match, period id): how many distinct teams name it (NULL is a value), the team and period number.
 
-    Identical repeated rows collapse naturally: only distinct team values are
-    counted.  When one team holds several rows, the most recently updated
-    row's period number wins.
+    First one row per (match, period id, team): identical repeats collapse and
+    the most recently updated row's number wins.  Then the teams are counted
+    per (match, period id); the team and number are meaningful when one team
+    remains.
     """
-    return cuartos.groupBy("id_partido", "id_cuarto").agg(
-        (F.count_distinct("id_equipo") + F.max(F.when(F.col("id_equipo").isNull(), 1).otherwise(0))).alias("n_teams"),
-        F.max_by(
-            F.struct(F.col("id_equipo").alias("team"), F.col("nro_cuarto").alias("nro")),
-            F.struct("FechaActualiza", "nro_cuarto", "id_equipo"),
-        ).alias("p"),
+    per_team = cuartos.groupBy("id_partido", "id_cuarto", "id_equipo").agg(
+        F.max_by("nro_cuarto", _latest_order()).alias("nro")
+    )
+    return per_team.groupBy("id_partido", "id_cuarto").agg(
+        F.count(F.lit(1)).alias("n_teams"),
+        F.struct(F.max("id_equipo").alias("team"), F.max("nro").alias("nro")).alias("p"),
     )
 
 

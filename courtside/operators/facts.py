@@ -93,23 +93,25 @@ def disposition(resolved: DataFrame) -> DataFrame:
     return resolved.select("fact", "id", "outcome", "reason")
 
 
-def upsert_fact_partitions(old: DataFrame, new: DataFrame, fid: str) -> tuple[DataFrame, list[str]] | None:
-    """Rule U-4 on a month-partitioned fact table.
-
-    Returns the new content of the affected months and their list, or None
-    when nothing changes.  Affected months are those of the new rows and those
-    the replaced rows leave.  Only (id, month) of the stored facts is scanned
-    to find them, a two-column read of the fact table.
+def upsert_fact_partitions(old: DataFrame, new: DataFrame, fid: str, key=None) -> tuple[DataFrame, list[str]] | None:
+    """Rule U-4 on a partitioned fact table.
+
+    Returns the new content of the affected partitions and their keys, or
+    None when nothing changes.  Affected partitions are those of the new rows
+    and those the replaced rows leave.  Only (id, partition key) of the stored
+    facts is scanned to find them, a narrow read of the fact table.  `key` is
+    the partition-key column (by default the event month).
     """
-    new_ids = new.select(F.col(fid).alias("_id"), F.col("mes_evento").alias("_m"))
-    leaving = old.select(F.col(fid).alias("_id"), "mes_evento").join(new_ids.select("_id"), "_id", "left_semi")
-    months_df = new_ids.select(F.col("_m").alias("mes_evento")).union(leaving.select("mes_evento")).distinct()
-    # Month values are few (one per calendar month of event time), so the list is small.
-    months = sorted(r[0] for r in months_df.collect() if r[0] is not None)
-    if not months:
+    key = key if key is not None else F.col("mes_evento")
+    new_parts = new.select(F.col(fid).alias("_id"), key.alias("_p"))
+    leaving = old.select(F.col(fid).alias("_id"), key.alias("_p")).join(new_parts.select("_id"), "_id", "left_semi")
+    parts_df = new_parts.select("_p").union(leaving.select("_p")).distinct()
+    # partition keys are few (months, or months x buckets), so the list is small
+    parts = sorted(r[0] for r in parts_df.collect() if r[0] is not None)
+    if not parts:
         return None
-    keep = old.where(F.col("mes_evento").isin(months)).join(new.select(F.col(fid)), fid, "left_anti")
-    return keep.unionByName(new), months
+    keep = old.where(key.isin(parts)).join(new.select(F.col(fid)), fid, "left_anti")
+    return keep.unionByName(new), parts
 
 
 def replace_held(old: DataFrame, resolved: DataFrame, outcome: str, at: dt.datetime | Column) -> DataFrame:

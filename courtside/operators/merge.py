@@ -30,6 +30,7 @@ def scd1_merge(
     insert_defaults: dict[str, Column] | None = None,
     positional: bool = False,
     buckets: int = 64,
+    start_after: int | None = None,
 ) -> DataFrame:
     """Next state of `target`; columns are `target`'s, in order.
 
@@ -66,7 +67,8 @@ def scd1_merge(
     existing = j.select(*out_cols)
 
     fresh = u.join(target.select(F.col(key).alias("_uk")), "_uk", "left_anti")
-    keys = assign_surrogate_keys(fresh.select(F.col("_uk").alias(key)), key, sk, current_max(target, sk), buckets)
+    start = current_max(target, sk) if start_after is None else start_after
+    keys = assign_surrogate_keys(fresh.select(F.col("_uk").alias(key)), key, sk, start, buckets)
     fresh = fresh.join(keys.withColumnRenamed(key, "_uk"), "_uk")
     new_cols = []
     for c in cols:

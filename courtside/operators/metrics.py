@@ -16,8 +16,8 @@ LAG_ALERT_SECONDS = 300.0
 
 
 def seconds_between(a, b):
-    """b - a in seconds with fractions."""
-    return (F.unix_micros(b.cast("timestamp")) - F.unix_micros(a.cast("timestamp"))) / F.lit(1_000_000.0)
+    """b - a in seconds with fractions, on zone-less timestamps (no session-zone shifts)."""
+    return F.timestamp_diff("MICROSECOND", a, b) / F.lit(1_000_000.0)
 
 
 def last_positions(control: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def current(wh: Warehouse, table: str) -> DataFrame:
 def period_rows_from_source(cuartos: DataFrame) -> DataFrame:
     """Current period rows of a snapshot: one per (match, period id, team), latest update's number."""
     return cuartos.groupBy("id_partido", "id_cuarto", "id_equipo").agg(
-        F.max_by("nro_cuarto", F.struct("FechaActualiza", "nro_cuarto")).alias("nro_cuarto"),
+        F.max_by("nro_cuarto", X._latest_order()).alias("nro_cuarto"),
         F.max("FechaActualiza").alias("FechaActualiza"),
     ).select("*", F.lit(None).cast("binary").alias("_lsn"), F.lit(None).cast("bigint").alias("_seq"))
 
@@ -77,8 +77,8 @@ def batch_load(
 ) -> LoadResult:
     """Run one batch load into `wh` and advance its mark."""
     nb = buckets_of(spark)
-    control.ensure_mark(wh, proceso)
     wh.begin()
+    control.ensure_mark(wh, proceso)
     old = control.last_mark(wh, proceso)
     if old is None:
         lo = hi = None  # first run: full load, any explicit range is ignored
@@ -90,8 +90,13 @@ def batch_load(
     teams_x = X.extract_teams(filter_audit_window(src.equipos, lo, hi), src.localidades)
     players_x = X.extract_players(filter_audit_window(src.jugadores, lo, hi), src.equipos)
     matches_x = X.extract_matches(filter_matches(src.partidos, lo, hi), src.equipos, src.localidades)
-    # dimension extracts are small; their counts are logged with the run
-    extracted = {"teams": teams_x.count(), "players": players_x.count(), "matches": matches_x.count()}
+    # dimension extracts are small; their counts are logged with the run (one job for the three)
+    counted = (
+        teams_x.agg(F.count(F.lit(1)).alias("n")).select(F.lit("teams").alias("k"), "n")
+        .unionByName(players_x.agg(F.count(F.lit(1)).alias("n")).select(F.lit("players").alias("k"), "n"))
+        .unionByName(matches_x.agg(F.count(F.lit(1)).alias("n")).select(F.lit("matches").alias("k"), "n"))
+    )
+    extracted = {r["k"]: int(r["n"]) for r in counted.collect()}
 
     # -- dimensions ----------------------------------------------------------
     quarantine = []
@@ -105,18 +110,20 @@ def batch_load(
     dim_e = scd1_merge(
         current(wh, "dim_equipo"), team_u, "nk_equipo_id", "sk_equipo",
         ["nombre", "ciudad", "codigo", "activo"], ["nombre", "ciudad", "codigo"], as_of, buckets=nb,
+        start_after=None if wh.has("dim_equipo") else 0,
     )
     wh.write("dim_equipo", dim_e)
     dim_j = scd1_merge(
         current(wh, "dim_jugador"), player_u, "nk_jugador_id", "sk_jugador",
         ["nombre", "apellido", "numero", "posicion", "edad", "estatura_cm", "nacionalidad", "equipo_actual"],
         ["nombre", "apellido", "numero", "posicion", "equipo_actual"], as_of, buckets=nb,
+        start_after=None if wh.has("dim_jugador") else 0,
     )
     wh.write("dim_jugador", dim_j)
     dim_p = scd1_merge(
         current(wh, "dim_partido"), match_u, "nk_partido_id", "sk_partido",
         ["fecha_hora", "equipo_local", "equipo_visita", "localidad", "torneo", "temporada", "id_local", "id_visitante"],
-        [], as_of, buckets=nb,
+        [], as_of, buckets=nb, start_after=None if wh.has("dim_partido") else 0,
     )
     wh.write("dim_partido", dim_p)
     wh.write("periodos", period_rows_from_source(src.cuartos))
@@ -193,7 +200,7 @@ def apply_resolved(wh: Warehouse, resolved: DataFrame, at: dt.datetime) -> None:
     """
     for fact in ("anotacion", "falta"):
         table, fid = FX.FACT_TABLE[fact], FX.FACT_ID[fact]
-        upsert = FX.upsert_fact_partitions(wh.read(table), FX.fact_rows(resolved, fact), fid)
+        upsert = FX.upsert_fact_partitions(wh.read(table), FX.fact_rows(resolved, fact), fid, wh.part_key(table))
         if upsert is not None:
             content, months = upsert
             wh.write(table, content, parts=months)

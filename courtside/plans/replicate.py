@@ -314,7 +314,7 @@ def apply_facts(wh: Warehouse, base: Base, chg: DataFrame, at: dt.datetime, dele
 def _write_outcomes(wh: Warehouse, resolved: DataFrame, at: dt.datetime) -> None:
     for fact in ("anotacion", "falta"):
         table, fid = FX.FACT_TABLE[fact], FX.FACT_ID[fact]
-        upsert = FX.upsert_fact_partitions(wh.read(table), FX.fact_rows(resolved, fact), fid)
+        upsert = FX.upsert_fact_partitions(wh.read(table), FX.fact_rows(resolved, fact), fid, wh.part_key(table))
         if upsert is not None:
             content, months = upsert
             wh.write(table, content, parts=months)
@@ -346,7 +346,7 @@ def apply_fact_deletes(wh: Warehouse, chg: DataFrame) -> None:
     for fact in ("anotacion", "falta"):
         table, fid = FX.FACT_TABLE[fact], FX.FACT_ID[fact]
         hit = wh.read(table).join(dels.where(F.col("fact") == fact).select(F.col("id").alias(fid)), fid, "left_semi")
-        upsert = FX.upsert_fact_partitions(wh.read(table), zeroed_facts(hit, fact, dels), fid)
+        upsert = FX.upsert_fact_partitions(wh.read(table), zeroed_facts(hit, fact, dels), fid, wh.part_key(table))
         if upsert is not None:
             content, months = upsert
             wh.write(table, content, parts=months)

@@ -276,11 +276,11 @@ FROM {_DISTINCT_FEED} WHERE table_name = 'Anotacion' AND operation IN (2, 4)
 """
 
 PLAYER_CHANGES_IN_RANGE_SQL = """
-WITH j AS (SELECT * FROM cambios_cdc WHERE table_name = 'Jugadores'),
-b AS (SELECT (SELECT max(lsn) FROM j WHERE commit_ts < TIMESTAMP '2025-01-10') AS lo,
-             (SELECT max(lsn) FROM j WHERE commit_ts < TIMESTAMP '2025-01-20') AS hi)
+WITH j AS (SELECT * FROM cambios_cdc WHERE table_name = 'Jugadores')
 SELECT j.lsn, j.seq, j.operation, j.commit_ts, j.jugador.id_Jugador AS id_jugador
-FROM j, b WHERE j.lsn > b.lo AND j.lsn <= b.hi
+FROM j
+WHERE j.lsn > (SELECT max(lsn) FROM j WHERE commit_ts < TIMESTAMP '2025-01-10')
+  AND j.lsn <= (SELECT max(lsn) FROM j WHERE commit_ts < TIMESTAMP '2025-01-20')
 """
 
 LAG_PER_TABLE_SQL = """

@@ -36,7 +36,28 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
-PART_DIR = "part_key"  # folder-level copy of a table's partition column
+PART_DIR = "part_key"  # folder-level partition key of a partitioned table
+BUCKETS_CONF = "spark.courtside.factBuckets"
+CONF_TABLE, BUCKETS_KEY = "_conf", "factBuckets"  # manifest rows that record warehouse settings
+
+
+def fact_buckets(spark: SparkSession) -> int:
+    """Sub-partitions per event month of the fact tables (1: one folder per month).
+
+    On large warehouses a month holds terabytes; hashing the match id into N
+    buckets per month means a correction rewrites one bucket of its month, not
+    the whole month.
+    """
+    return max(1, int(spark.conf.get(BUCKETS_CONF, "1")))
+
+
+def part_key_column(table: str, n: int):
+    """Column holding the partition folder key of a row of `table` with n buckets per month."""
+    pcol = PARTITION_COLUMN[table]
+    if n == 1:
+        return F.col(pcol)
+    bucket = F.lpad(F.pmod(F.xxhash64(F.col("nk_partido_id")), F.lit(n)).cast("string"), 4, "0")
+    return F.concat(F.col(pcol), F.lit("_b"), bucket)
 
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
@@ -57,6 +78,12 @@ class Warehouse:
         self._version = 0
         self._uncommitted: list[tuple] | None = None
         self._load_manifest()
+        conf = self._parts.get(CONF_TABLE, {})
+        self.buckets = int(conf[BUCKETS_KEY]) if BUCKETS_KEY in conf else fact_buckets(spark)
+
+    def part_key(self, table: str):
+        """Partition-key column of a partitioned table (fixed for the warehouse's lifetime)."""
+        return part_key_column(table, self.buckets)
 
     # -- manifest -----------------------------------------------------------
     def _load_manifest(self) -> None:
@@ -103,7 +130,7 @@ class Warehouse:
         return table in self._parts
 
     def tables(self) -> list[str]:
-        return sorted(self._parts)
+        return sorted(t for t in self._parts if t != CONF_TABLE)
 
     def paths(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
         live = self._parts.get(table, {})
@@ -124,7 +151,8 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
     def read_since(self, table: str, first_part: str) -> DataFrame:
-        """A partitioned table limited to partitions >= first_part (folder pruning)."""
+        """A partitioned table limited to partitions whose key is >= first_part (folder pruning);
+        keys start with the event month, so a month prefix selects that month onwards."""
         return self.read(table, [k for k in self.parts(table) if k >= first_part])
 
     # -- writes -------------------------------------------------------------
@@ -149,7 +177,10 @@ class Warehouse:
             new = {"": path}
             full = True
         else:
-            df.withColumn(PART_DIR, F.col(pcol)).write.mode("errorifexists").partitionBy(PART_DIR).parquet(path)
+            if BUCKETS_KEY not in self._parts.get(CONF_TABLE, {}):
+                self._append_manifest([(CONF_TABLE, BUCKETS_KEY, version, False, str(self.buckets))])
+                self._parts.setdefault(CONF_TABLE, {})[BUCKETS_KEY] = str(self.buckets)
+            df.withColumn(PART_DIR, self.part_key(table)).write.mode("errorifexists").partitionBy(PART_DIR).parquet(path)
             written = self.spark.read.schema(schema).parquet(path).inputFiles()
             new = {}
             for f in written:
@@ -188,4 +219,5 @@ class Warehouse:
             child._write_manifest(rows)
         child._parts = {t: dict(parts) for t, parts in self._parts.items()}
         child._version = self._version
+        child.buckets = self.buckets
         return child
