@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import parse_bound, ts_lit
+from courtside.functions.concurrency import run_all_or_raise
 from courtside.operators import extract as X
 from courtside.operators import facts as FX
 from courtside.operators import normalize as N
@@ -112,25 +113,28 @@ def batch_load(
         ["nombre", "ciudad", "codigo", "activo"], ["nombre", "ciudad", "codigo"], as_of, buckets=nb,
         start_after=None if wh.has("dim_equipo") else 0,
     )
-    wh.write("dim_equipo", dim_e)
     dim_j = scd1_merge(
         current(wh, "dim_jugador"), player_u, "nk_jugador_id", "sk_jugador",
         ["nombre", "apellido", "numero", "posicion", "edad", "estatura_cm", "nacionalidad", "equipo_actual"],
         ["nombre", "apellido", "numero", "posicion", "equipo_actual"], as_of, buckets=nb,
         start_after=None if wh.has("dim_jugador") else 0,
     )
-    wh.write("dim_jugador", dim_j)
     dim_p = scd1_merge(
         current(wh, "dim_partido"), match_u, "nk_partido_id", "sk_partido",
         ["fecha_hora", "equipo_local", "equipo_visita", "localidad", "torneo", "temporada", "id_local", "id_visitante"],
         [], as_of, buckets=nb, start_after=None if wh.has("dim_partido") else 0,
     )
-    wh.write("dim_partido", dim_p)
-    wh.write("periodos", period_rows_from_source(src.cuartos))
-
-    # -- time dimension: every match start seen, only new seconds ------------
+    # time dimension: every match start seen, only new seconds
     starts = filter_matches(src.partidos, lo, hi).select(F.col("FechaHora").alias("ts"))
-    wh.append("dim_tiempo", new_time_rows(starts, current(wh, "dim_tiempo")))
+    new_seconds = new_time_rows(starts, current(wh, "dim_tiempo"))
+    # the dimensions do not read each other: written side by side, all before any fact
+    run_all_or_raise({
+        "dim_equipo": lambda: wh.write("dim_equipo", dim_e),
+        "dim_jugador": lambda: wh.write("dim_jugador", dim_j),
+        "dim_partido": lambda: wh.write("dim_partido", dim_p),
+        "periodos": lambda: wh.write("periodos", period_rows_from_source(src.cuartos)),
+        "dim_tiempo": lambda: wh.append("dim_tiempo", new_seconds),
+    })
 
     # -- facts: scoring and foul records resolved in one pass ----------------
     none_pos = [F.lit(None).cast("binary").alias("_lsn"), F.lit(None).cast("bigint").alias("_seq"), F.lit(False).alias("_retry")]
@@ -198,14 +202,17 @@ def apply_resolved(wh: Warehouse, resolved: DataFrame, at: dt.datetime) -> None:
     a record that is already loaded leaves the stored fact as it is.  Every
     record resolved here leaves its previous pending or rejected entry.
     """
-    for fact in ("anotacion", "falta"):
+    def upsert(fact: str) -> None:
         table, fid = FX.FACT_TABLE[fact], FX.FACT_ID[fact]
-        upsert = FX.upsert_fact_partitions(wh.read(table), FX.fact_rows(resolved, fact), fid, wh.part_key(table))
-        if upsert is not None:
-            content, months = upsert
-            wh.write(table, content, parts=months)
+        res = FX.upsert_fact_partitions(wh.read(table), FX.fact_rows(resolved, fact), fid, wh.part_key(table))
+        if res is not None:
+            content, parts = res
+            wh.write(table, content, parts=parts)
+
+    tasks = {"fact_anotacion": lambda: upsert("anotacion"), "fact_falta": lambda: upsert("falta")}
     for outcome, held_table in (("parked", "pending_facts"), ("rejected", "rejected_facts")):
-        wh.write(held_table, FX.replace_held(wh.read(held_table), resolved, outcome, at))
+        tasks[held_table] = (lambda o=outcome, t=held_table: wh.write(t, FX.replace_held(wh.read(t), resolved, o, at)))
+    run_all_or_raise(tasks)
 
 
 def load_counts(wh: Warehouse, targets: list[str] = BATCH_TARGETS) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import name_or_empty, newer_than
+from courtside.functions.concurrency import run_all, run_all_or_raise
 from courtside.operators import cdc as C
 from courtside.operators import extract as X
 from courtside.operators import facts as FX
@@ -205,7 +206,7 @@ def resolve_asof(wh: Warehouse, base: Base, recs: DataFrame) -> DataFrame:
     below r; a team exists when loaded or inserted at or below r.  Adds the
     resolved columns and outcome/reason as the batch load does.
     """
-    rk = ["fact", "id"]
+    rk = ["fact", "id", "_pass"]
     hist_matches = _history(wh, "Partidos")
     r = C.asof_value(
         recs, rk, "id_partido", "_r", hist_matches, "id_Partido",
@@ -295,16 +296,20 @@ def apply_facts(wh: Warehouse, base: Base, chg: DataFrame, at: dt.datetime, dele
     recs = recs.withColumn(
         "_r", F.when(F.col("_inb") | F.col("_mfirst").isNull(), F.col("_lsn")).otherwise(F.greatest(F.col("_lsn"), F.col("_mfirst")))
     ).drop("_fm", "_mfirst", "_bm", "_inb").withColumn("_retry", F.lit(False))
-    first = resolve_asof(wh, base, recs).checkpoint()
-
-    # parked now, or parked earlier: retry against the current state
-    pend = wh.read("pending_facts").join(recs.select("fact", "id"), ["fact", "id"], "left_anti").select(*FX.RAW_COLS).withColumn("_retry", F.lit(True))
-    again = first.where(F.col("outcome") == "parked").select(*FX.RAW_COLS, "_retry").unionByName(pend)
-    if again.limit(1).count() == 0:
-        resolved = first
-    else:
-        second = resolve_asof(wh, base, again.withColumn("_r", F.lit(C.AFTER_ALL)))
-        resolved = first.where(F.col("outcome") != "parked").unionByName(second.select(*first.columns)).checkpoint()
+    # One plan resolves each new record at its position (pass 0) and against the current
+    # state (pass 1), and every previously parked record against the current state; a
+    # record takes its pass-0 outcome unless that is "parked".
+    pend = wh.read("pending_facts").join(recs.select("fact", "id"), ["fact", "id"], "left_anti").select(*FX.RAW_COLS)
+    at_pos = recs.withColumn("_pass", F.lit(0)).withColumn("_retry", F.lit(False))
+    now_new = recs.withColumn("_r", F.lit(C.AFTER_ALL)).withColumn("_pass", F.lit(1)).withColumn("_retry", F.lit(False))
+    now_old = pend.withColumn("_r", F.lit(C.AFTER_ALL)).withColumn("_pass", F.lit(1)).withColumn("_retry", F.lit(True))
+    both = resolve_asof(wh, base, at_pos.unionByName(now_new).unionByName(now_old))
+    rank = F.when((F.col("_pass") == 0) & (F.col("outcome") != "parked"), 2).when(F.col("_pass") == 1, 1).otherwise(0)
+    cols = [c for c in both.columns if c not in ("fact", "id")]
+    resolved = (
+        both.groupBy("fact", "id").agg(F.max_by(F.struct(*cols), rank).alias("_x")).select("fact", "id", "_x.*").checkpoint()
+    )
+    first = resolved
     _write_outcomes(wh, resolved, at)
     if delete_policy == "zero":
         apply_fact_deletes(wh, chg)
@@ -312,16 +317,23 @@ def apply_facts(wh: Warehouse, base: Base, chg: DataFrame, at: dt.datetime, dele
 
 
 def _write_outcomes(wh: Warehouse, resolved: DataFrame, at: dt.datetime) -> None:
+    """Upsert loaded facts, rewrite the pending and rejected tables and add new seconds, side by side."""
+    tasks = {}
     for fact in ("anotacion", "falta"):
-        table, fid = FX.FACT_TABLE[fact], FX.FACT_ID[fact]
-        upsert = FX.upsert_fact_partitions(wh.read(table), FX.fact_rows(resolved, fact), fid, wh.part_key(table))
-        if upsert is not None:
-            content, months = upsert
-            wh.write(table, content, parts=months)
+        tasks[FX.FACT_TABLE[fact]] = (lambda fact=fact: _upsert_facts(wh, resolved, fact))
     for outcome, held_table in (("parked", "pending_facts"), ("rejected", "rejected_facts")):
-        wh.write(held_table, FX.replace_held(wh.read(held_table), resolved, outcome, F.lit(at).cast("timestamp_ntz")))
+        tasks[held_table] = (lambda o=outcome, t=held_table: wh.write(t, FX.replace_held(wh.read(t), resolved, o, F.lit(at).cast("timestamp_ntz"))))
     secs = resolved.where(F.col("outcome") == "loaded").select(F.col("ts_evento").alias("ts"))
-    wh.append("dim_tiempo", new_time_rows(secs, wh.read("dim_tiempo")))
+    tasks["dim_tiempo"] = lambda: wh.append("dim_tiempo", new_time_rows(secs, wh.read("dim_tiempo")))
+    run_all_or_raise(tasks)
+
+
+def _upsert_facts(wh: Warehouse, resolved: DataFrame, fact: str) -> None:
+    table, fid = FX.FACT_TABLE[fact], FX.FACT_ID[fact]
+    upsert = FX.upsert_fact_partitions(wh.read(table), FX.fact_rows(resolved, fact), fid, wh.part_key(table))
+    if upsert is not None:
+        content, parts = upsert
+        wh.write(table, content, parts=parts)
 
 
 def fact_deletes(chg: DataFrame) -> DataFrame:
@@ -394,14 +406,16 @@ def apply_changes(
     ok_chg = chg.where(~F.col("table_name").isin(*failed)) if failed else chg
     wh.append("change_log", ok_chg.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
+    # the dimension steps read the change log and the snapshot, not each other's output,
+    # so they run side by side; facts wait for all of them
+    steps = {}
     for t in APPLY_ORDER[:5]:
         if t in failed or (t not in tables_present and not (t == "Localidades" and not wh.has("dim_localidad"))):
             continue
-        try:
-            STEPS[t](wh, base, ok_chg.where(F.col("table_name") == t), nb)
-        except Exception as e:  # one table failing must not stop the others
-            failed[t] = f"{type(e).__name__}: {e}\n{traceback.format_exc()}"
-            log.error("replication of %s failed in batch %s: %s", t, batch_id, e)
+        steps[t] = (lambda t=t: STEPS[t](wh, base, ok_chg.where(F.col("table_name") == t), nb))
+    for t, e in run_all(steps).items():  # one table failing must not stop the others
+        failed[t] = "".join(traceback.format_exception(e))
+        log.error("replication of %s failed in batch %s: %s", t, batch_id, e)
     resolved = None
     if any(t in tables_present for t in FACT_OF_TABLE) or wh.has("pending_facts"):
         fact_chg = ok_chg.where(~F.col("table_name").isin(*failed)) if failed else ok_chg

@@ -15,6 +15,7 @@ left empty gets a tombstone row.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from collections.abc import Iterable
 
@@ -77,6 +78,8 @@ class Warehouse:
         self._parts: dict[str, dict[str, str | None]] = {}
         self._version = 0
         self._uncommitted: list[tuple] | None = None
+        # independent tables of one load are written from several threads at once
+        self._lock = threading.RLock()
         self._load_manifest()
         conf = self._parts.get(CONF_TABLE, {})
         self.buckets = int(conf[BUCKETS_KEY]) if BUCKETS_KEY in conf else fact_buckets(spark)
@@ -115,10 +118,11 @@ class Warehouse:
             self._write_manifest(rows)
 
     def _append_manifest(self, rows: list[tuple]) -> None:
-        if self._uncommitted is not None:
-            self._uncommitted.extend(rows)
-        else:
-            self._write_manifest(rows)
+        with self._lock:
+            if self._uncommitted is not None:
+                self._uncommitted.extend(rows)
+                return
+        self._write_manifest(rows)
 
     def _write_manifest(self, rows: list[tuple]) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -133,7 +137,8 @@ class Warehouse:
         return sorted(t for t in self._parts if t != CONF_TABLE)
 
     def paths(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
-        live = self._parts.get(table, {})
+        with self._lock:
+            live = dict(self._parts.get(table, {}))
         keep = None if parts is None else set(parts)
         return [p for k, p in sorted(live.items()) if p is not None and (keep is None or k in keep)]
 
@@ -157,9 +162,11 @@ class Warehouse:
 
     # -- writes -------------------------------------------------------------
     def _new_dir(self, table: str) -> tuple[int, str]:
-        self._version += 1
+        with self._lock:
+            self._version += 1
+            version = self._version
         token = uuid.uuid4().hex[:8]
-        return self._version, f"{self.root}/{table}/v={self._version:08d}-{token}"
+        return version, f"{self.root}/{table}/v={version:08d}-{token}"
 
     def write(self, table: str, df: DataFrame, parts: Iterable[str] | None = None) -> None:
         """Write the table's new state.
@@ -177,9 +184,10 @@ class Warehouse:
             new = {"": path}
             full = True
         else:
-            if BUCKETS_KEY not in self._parts.get(CONF_TABLE, {}):
-                self._append_manifest([(CONF_TABLE, BUCKETS_KEY, version, False, str(self.buckets))])
-                self._parts.setdefault(CONF_TABLE, {})[BUCKETS_KEY] = str(self.buckets)
+            with self._lock:
+                if BUCKETS_KEY not in self._parts.get(CONF_TABLE, {}):
+                    self._append_manifest([(CONF_TABLE, BUCKETS_KEY, version, False, str(self.buckets))])
+                    self._parts.setdefault(CONF_TABLE, {})[BUCKETS_KEY] = str(self.buckets)
             df.withColumn(PART_DIR, self.part_key(table)).write.mode("errorifexists").partitionBy(PART_DIR).parquet(path)
             written = self.spark.read.schema(schema).parquet(path).inputFiles()
             new = {}
@@ -191,11 +199,12 @@ class Warehouse:
             targets = set(self._parts.get(table, {})) if full else set(parts)
             for k in targets - set(new):
                 new[k] = None  # tombstone: the partition is now empty
-        self._append_manifest([(table, k, version, full, p) for k, p in sorted(new.items())])
-        if full:
-            self._parts[table] = {k: p for k, p in new.items() if p is not None}
-        else:
-            self._parts.setdefault(table, {}).update(new)
+        with self._lock:
+            self._append_manifest([(table, k, version, full, p) for k, p in sorted(new.items())])
+            if full:
+                self._parts[table] = {k: p for k, p in new.items() if p is not None}
+            else:
+                self._parts.setdefault(table, {}).update(new)
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to an unpartitioned log table (control and metrics tables)."""
@@ -204,8 +213,9 @@ class Warehouse:
         version, path = self._new_dir(table)
         df.write.mode("errorifexists").parquet(path)
         key = f"{version:08d}"
-        self._append_manifest([(table, key, version, False, path)])
-        self._parts.setdefault(table, {})[key] = path
+        with self._lock:
+            self._append_manifest([(table, key, version, False, path)])
+            self._parts.setdefault(table, {})[key] = path
 
     def fork(self, root: str) -> "Warehouse":
         """A new warehouse that starts from this one's current state.
