@@ -309,11 +309,10 @@ def apply_facts(wh: Warehouse, base: Base, chg: DataFrame, at: dt.datetime, dele
     resolved = (
         both.groupBy("fact", "id").agg(F.max_by(F.struct(*cols), rank).alias("_x")).select("fact", "id", "_x.*").checkpoint()
     )
-    first = resolved
     _write_outcomes(wh, resolved, at)
     if delete_policy == "zero":
         apply_fact_deletes(wh, chg)
-    return resolved, first
+    return resolved
 
 
 def _write_outcomes(wh: Warehouse, resolved: DataFrame, at: dt.datetime) -> None:
@@ -419,7 +418,7 @@ def apply_changes(
     resolved = None
     if any(t in tables_present for t in FACT_OF_TABLE) or wh.has("pending_facts"):
         fact_chg = ok_chg.where(~F.col("table_name").isin(*failed)) if failed else ok_chg
-        resolved, first = apply_facts(wh, base, fact_chg, run_at, delete_policy)
+        resolved = apply_facts(wh, base, fact_chg, run_at, delete_policy)
 
     if failed:
         wh.write("deferred_changes", chg.where(F.col("table_name").isin(*failed)))
