@@ -269,23 +269,27 @@ def fact_changes(chg: DataFrame) -> DataFrame:
     return last.select("fact", "id", "_x.*")
 
 
-def stored_positions(wh: Warehouse, ids: DataFrame) -> DataFrame:
-    """Newest position stored for each (fact, id) among facts, pending and rejected records."""
-    parts = [
-        wh.read("fact_anotacion").select(F.lit("anotacion").alias("fact"), F.col("sk_anotacion").alias("id"), "_lsn", "_seq"),
-        wh.read("fact_falta").select(F.lit("falta").alias("fact"), F.col("sk_falta").alias("id"), "_lsn", "_seq"),
-        wh.read("pending_facts").select("fact", "id", "_lsn", "_seq"),
-        wh.read("rejected_facts").select("fact", "id", "_lsn", "_seq"),
-    ]
-    u = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3]).join(ids, ["fact", "id"], "left_semi")
-    return u.where(F.col("_lsn").isNotNull()).groupBy("fact", "id").agg(F.max(F.struct("_lsn", "_seq")).alias("_stored"))
-
-
-def apply_facts(wh: Warehouse, base: Base, chg: DataFrame, at: dt.datetime, delete_policy: str = "ignore") -> DataFrame:
+def stored_positions(wh: Warehouse, ids: DataFrame, batch_id: int) -> DataFrame:
+    """Newest position already applied to each (fact, id): the last of its changes in earlier batches.
+
+    Records loaded by a batch load carry no position (any change is newer).
+    The change log holds every applied change, so this reads the log's fact
+    changes, which grow with the feed, instead of the fact tables.
+    """
+    log_ = wh.read("change_log").where(F.col("table_name").isin(*FACT_OF_TABLE) & F.col("operation").isin(*C.UPSERT_OPS))
+    prev = log_.where(F.col("batch_id") != F.lit(batch_id)).select(
+        F.when(F.col("table_name") == "Anotacion", "anotacion").otherwise("falta").alias("fact"),
+        F.coalesce(F.col("anotacion.id"), F.col("falta.id")).alias("id"),
+        F.col("lsn").alias("_lsn"), F.col("seq").alias("_seq"),
+    )
+    return prev.join(ids, ["fact", "id"], "left_semi").groupBy("fact", "id").agg(F.max(F.struct("_lsn", "_seq")).alias("_stored"))
+
+
+def apply_facts(wh: Warehouse, base: Base, chg: DataFrame, at: dt.datetime, delete_policy: str = "ignore", batch_id: int = 0) -> DataFrame:
     """Load this batch's fact changes and retry parked records; returns the resolved records."""
 
     recs = fact_changes(chg)
-    stored = stored_positions(wh, recs.select("fact", "id"))
+    stored = stored_positions(wh, recs.select("fact", "id"), batch_id)
     recs = recs.join(stored, ["fact", "id"], "left").where(
         newer_than(F.col("_lsn"), F.col("_seq"), F.col("_stored._lsn"), F.col("_stored._seq"))
     ).drop("_stored")
@@ -403,7 +407,8 @@ def apply_changes(
         if t in fail_tables:
             failed[t] = f"{t}: failed on request"
     ok_chg = chg.where(~F.col("table_name").isin(*failed)) if failed else chg
-    wh.append("change_log", ok_chg.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    # clustered by table so that Parquet statistics let readers of one table skip the rest
+    wh.append("change_log", ok_chg.withColumn("batch_id", F.lit(batch_id).cast("bigint")).sortWithinPartitions("table_name", "lsn"))
 
     # the dimension steps read the change log and the snapshot, not each other's output,
     # so they run side by side; facts wait for all of them
@@ -418,7 +423,7 @@ def apply_changes(
     resolved = None
     if any(t in tables_present for t in FACT_OF_TABLE) or wh.has("pending_facts"):
         fact_chg = ok_chg.where(~F.col("table_name").isin(*failed)) if failed else ok_chg
-        resolved = apply_facts(wh, base, fact_chg, run_at, delete_policy)
+        resolved = apply_facts(wh, base, fact_chg, run_at, delete_policy, batch_id)
 
     if failed:
         wh.write("deferred_changes", chg.where(F.col("table_name").isin(*failed)))

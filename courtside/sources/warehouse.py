@@ -39,7 +39,8 @@ MANIFEST_SCHEMA = T.StructType(
 
 PART_DIR = "part_key"  # folder-level partition key of a partitioned table
 BUCKETS_CONF = "spark.courtside.factBuckets"
-CONF_TABLE, BUCKETS_KEY = "_conf", "factBuckets"  # manifest rows that record warehouse settings
+CONF_TABLE, BUCKETS_KEY = "_conf", "factBuckets"
+SORT_KEY = {"fact_anotacion": "sk_anotacion", "fact_falta": "sk_falta"}  # manifest rows that record warehouse settings
 
 
 def fact_buckets(spark: SparkSession) -> int:
@@ -188,7 +189,12 @@ class Warehouse:
                 if BUCKETS_KEY not in self._parts.get(CONF_TABLE, {}):
                     self._append_manifest([(CONF_TABLE, BUCKETS_KEY, version, False, str(self.buckets))])
                     self._parts.setdefault(CONF_TABLE, {})[BUCKETS_KEY] = str(self.buckets)
-            df.withColumn(PART_DIR, self.part_key(table)).write.mode("errorifexists").partitionBy(PART_DIR).parquet(path)
+            # rows sorted by key inside each partition, so row-group statistics on the id are tight
+            sort_key = SORT_KEY.get(table)
+            out = df.withColumn(PART_DIR, self.part_key(table))
+            if sort_key:
+                out = out.sortWithinPartitions(PART_DIR, sort_key)
+            out.write.mode("errorifexists").partitionBy(PART_DIR).parquet(path)
             written = self.spark.read.schema(schema).parquet(path).inputFiles()
             new = {}
             for f in written:
