@@ -421,7 +421,10 @@ def apply_changes(
         failed[t] = "".join(traceback.format_exception(e))
         log.error("replication of %s failed in batch %s: %s", t, batch_id, e)
     resolved = None
-    if any(t in tables_present for t in FACT_OF_TABLE) or wh.has("pending_facts"):
+    # parked records wait for a match, a team or a period row; without such changes (or new
+    # fact changes) no record can change its outcome, so the fact pass is skipped
+    can_release = {"Partidos", "Equipos", "Cuartos", *FACT_OF_TABLE}
+    if any(t in tables_present and t not in failed for t in can_release):
         fact_chg = ok_chg.where(~F.col("table_name").isin(*failed)) if failed else ok_chg
         resolved = apply_facts(wh, base, fact_chg, run_at, delete_policy, batch_id)
 
