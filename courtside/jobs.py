@@ -433,8 +433,25 @@ def cdc_enrich_matches(spark, sf_dir):
 
 
 def stage_latest(spark, sf_dir):
+    """Team staging table: the latest row per team from snapshot and feed.  The player staging
+    table is written beside it, with each player's team name taken from the staged teams."""
     s = sources(spark, sf_dir)
-    return C.stage_latest(s.equipos, feed(spark, sf_dir), "Equipos", {"Nombre": "nombre", "Ciudad": "ciudad"}, "nk_equipo_id")
+    f = feed(spark, sf_dir)
+    teams = C.stage_latest(s.equipos, f, "Equipos", {"Nombre": "nombre", "Ciudad": "ciudad"}, "nk_equipo_id")
+    players = C.stage_latest(
+        s.jugadores, f, "Jugadores",
+        {"Nombre": "nombre", "Apellido": "apellido", "Numero_jugador": "numero", "edad": "edad", "altura": "estatura_cm",
+         "nacionalidad": "nacionalidad", "id_Equipo": "_team"},
+        "nk_jugador_id",
+    )
+    names = teams.select(F.col("nk_equipo_id").alias("_team"), F.col("nombre").alias("equipo_actual"))
+    players = players.join(names, "_team", "left").withColumn("posicion", F.lit(None).cast("string")).drop("_team")
+    wh = Warehouse(spark, new_location(spark, "staging"))
+    wh.begin()
+    wh.write("stg_equipos", teams)
+    wh.write("stg_jugadores", players)
+    wh.commit()
+    return wh.read("stg_equipos")
 
 
 def cdc_current_periods(spark, sf_dir):

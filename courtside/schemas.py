@@ -139,6 +139,13 @@ METRICS_REPLICATION = _struct(
     ("rows_applied", L), ("rows_parked", L), ("rows_rejected", L), ("status", S), ("message", S),
 )
 
+# Staging: one latest row per team and per player from snapshot and feed.
+STG_EQUIPOS = _struct(("nk_equipo_id", L), ("nombre", S), ("ciudad", S), ("updated_at", TS))
+STG_JUGADORES = _struct(
+    ("nk_jugador_id", L), ("nombre", S), ("apellido", S), ("numero", I), ("posicion", S), ("edad", I),
+    ("estatura_cm", I), ("nacionalidad", S), ("equipo_actual", S), ("updated_at", TS),
+)
+
 # Stored reports.
 REPORTS = {
     "report_match_history": _struct(
@@ -169,6 +176,8 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     "control_etl": CONTROL_ETL,
     "control_replication": CONTROL_REPLICATION,
     "metrics_replication": METRICS_REPLICATION,
+    "stg_equipos": STG_EQUIPOS,
+    "stg_jugadores": STG_JUGADORES,
     **REPORTS,
 }
 
