@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import extract as X
+from courtside.operators import facts as FX
 from courtside.operators import keys as K
 from courtside.operators import quality as Q
 from courtside.operators import reports as R
@@ -511,14 +512,31 @@ def retry_late_facts(spark, sf_dir):
 
 
 def upsert_facts(spark, sf_dir):
-    """Scoring facts whose source record was corrected by the feed: one row each, never a second one."""
+    """Corrections of stored scoring facts: the latest corrected image per record replaces its fact.
+
+    The corrected rows are written with the partition upsert (only the months
+    the rows are in or leave are rewritten); a NULL measure in an image keeps
+    the stored value.  Returns the corrected records after the rewrite.
+    """
     s = sources(spark, sf_dir)
     f = C.dedupe(feed(spark, sf_dir))
-    corrected = C.images(f, "Anotacion").where(F.col("operation") == 4).select(F.col("id").alias("sk_anotacion")).distinct()
-    corrected = corrected.join(s.anotaciones.select(F.col("id").alias("sk_anotacion")), "sk_anotacion", "left_semi")
-    loaded = full_load_warehouse(spark, sf_dir).read("fact_anotacion").select("sk_anotacion")
-    ids = corrected.join(loaded, "sk_anotacion", "left_semi")
-    return replayed_warehouse(spark, sf_dir).read("fact_anotacion").join(ids, "sk_anotacion", "left_semi").select("sk_anotacion", "puntos")
+    img = C.images(f, "Anotacion").where(F.col("operation") == 4)
+    last = C.last_per_key(img.select("id", "total_anotaciones", "lsn", "seq"), ["id"])
+    last = last.join(s.anotaciones.select("id"), "id", "left_semi")
+    wh = full_load_warehouse(spark, sf_dir).fork(new_location(spark, "corrections"))
+    facts = wh.read("fact_anotacion")
+    hit = facts.join(last.select(F.col("id").alias("sk_anotacion"), F.col("total_anotaciones").alias("_new"), "lsn", "seq"), "sk_anotacion")
+    corrected = hit.select(
+        *[F.coalesce(F.col("_new"), F.col("puntos")).alias("puntos") if c == "puntos"
+          else F.col("lsn").alias("_lsn") if c == "_lsn" else F.col("seq").alias("_seq") if c == "_seq" else F.col(c)
+          for c in facts.columns]
+    )
+    upsert = FX.upsert_fact_partitions(facts, corrected, "sk_anotacion", wh.part_key("fact_anotacion"))
+    if upsert is not None:
+        content, parts = upsert
+        wh.write("fact_anotacion", content, parts=parts)
+    ids = last.select(F.col("id").alias("sk_anotacion"))
+    return wh.read("fact_anotacion").join(ids, "sk_anotacion", "left_semi").select("sk_anotacion", "puntos")
 
 
 def apply_fact_deletes(spark, sf_dir):

@@ -500,3 +500,16 @@ UNION ALL SELECT 'fouls', count(*) FROM faltas r JOIN partidos m ON r.id_partido
 
 ORACLES["batch_range_load"] = RANGE_EXTRACT_COUNTS_SQL
 ORACLES["batch_incremental_load"] = FULL_LOAD_COUNTS_SQL
+
+CORRECTED_SCORES_SQL = _WAREHOUSE + f""",
+img AS (
+  SELECT anotacion.id AS id, arg_max({{'p': anotacion.total_anotaciones}}, (lsn, seq)) AS b
+  FROM {_DISTINCT_FEED} WHERE table_name = 'Anotacion' AND operation = 4
+  GROUP BY anotacion.id
+)
+SELECT f.id AS sk_anotacion, CAST(coalesce(img.b.p, f.measure) AS INTEGER) AS puntos
+FROM facts f JOIN img ON img.id = f.id
+WHERE f.fact = 'anotacion' AND f.id IN (SELECT id FROM anotaciones)
+"""
+
+ORACLES["upsert_facts"] = CORRECTED_SCORES_SQL
