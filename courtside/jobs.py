@@ -22,7 +22,7 @@ from courtside.operators import reports as R
 from courtside.operators import normalize as N
 from courtside.operators.reconcile import mismatch_total, reconcile_counts
 from courtside.operators.windows import event_window, filter_audit_window
-from courtside.plans.batch import BATCH_TARGETS, batch_load, load_counts
+from courtside.plans.batch import batch_load, load_counts
 from courtside.sources.snapshot import SourceTables, read_sources, snapshot_profile
 from courtside.sources.warehouse import Warehouse
 from courtside.workspace import new_location
@@ -220,8 +220,10 @@ def top_scorers(spark, sf_dir):
 
 
 def team_fouls_30d(spark, sf_dir, as_of: dt.date = dt.date(2025, 1, 1)):
+    """Foul rows per team name from as_of - 30 days on; only the fact months from the cutoff are read."""
     wh = full_load_warehouse(spark, sf_dir)
-    return R.team_fouls_30d(wh.read("fact_falta"), wh.read("dim_tiempo"), wh.read("dim_equipo"), as_of)
+    first_month = (as_of - dt.timedelta(days=30)).strftime("%Y-%m")
+    return R.team_fouls_30d(wh.read_since("fact_falta", first_month), wh.read("dim_tiempo"), wh.read("dim_equipo"), as_of)
 
 
 # -- checks --------------------------------------------------------------------------

@@ -26,7 +26,6 @@ from courtside.operators.quality import split_by_rules
 from courtside.operators.time_dim import new_time_rows
 from courtside.operators.windows import date_bounds, filter_audit_window, filter_matches
 from courtside.plans import control
-from courtside.schemas import WAREHOUSE_SCHEMAS
 from courtside.sources.snapshot import SourceTables
 from courtside.sources.warehouse import Warehouse
 

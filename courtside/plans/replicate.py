@@ -38,7 +38,7 @@ from courtside.operators import normalize as N
 from courtside.operators.merge import insert_new_venues, scd1_merge, soft_delete
 from courtside.operators.quality import split_by_rules
 from courtside.operators.time_dim import new_time_rows
-from courtside.schemas import APPLY_ORDER, CHANGE_SCHEMA, CONTROL_REPLICATION, METRICS_REPLICATION
+from courtside.schemas import APPLY_ORDER, CHANGE_SCHEMA, METRICS_REPLICATION
 from courtside.sources.snapshot import SourceTables
 from courtside.sources.warehouse import Warehouse
 
@@ -320,14 +320,16 @@ def apply_facts(wh: Warehouse, base: Base, chg: DataFrame, at: dt.datetime, dele
 
 
 def _write_outcomes(wh: Warehouse, resolved: DataFrame, at: dt.datetime) -> None:
-    """Upsert loaded facts, rewrite the pending and rejected tables and add new seconds, side by side."""
+    """Add new seconds to the time dimension, then upsert loaded facts and rewrite the pending and
+    rejected tables side by side."""
     tasks = {}
     for fact in ("anotacion", "falta"):
         tasks[FX.FACT_TABLE[fact]] = (lambda fact=fact: _upsert_facts(wh, resolved, fact))
     for outcome, held_table in (("parked", "pending_facts"), ("rejected", "rejected_facts")):
         tasks[held_table] = (lambda o=outcome, t=held_table: wh.write(t, FX.replace_held(wh.read(t), resolved, o, F.lit(at).cast("timestamp_ntz"))))
+    # each new event second goes into the time dimension before the facts that use it
     secs = resolved.where(F.col("outcome") == "loaded").select(F.col("ts_evento").alias("ts"))
-    tasks["dim_tiempo"] = lambda: wh.append("dim_tiempo", new_time_rows(secs, wh.read("dim_tiempo")))
+    wh.append("dim_tiempo", new_time_rows(secs, wh.read("dim_tiempo")))
     run_all_or_raise(tasks)
 
 
