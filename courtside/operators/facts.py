@@ -104,7 +104,13 @@ def upsert_fact_partitions(old: DataFrame, new: DataFrame, fid: str, key=None) -
     """
     key = key if key is not None else F.col("mes_evento")
     new_parts = new.select(F.col(fid).alias("_id"), key.alias("_p"))
-    leaving = old.select(F.col(fid).alias("_id"), key.alias("_p")).join(new_parts.select("_id"), "_id", "left_semi")
+    # Fact files are sorted by id, so bounding the scan by the new rows' id range lets
+    # Parquet row-group statistics skip the stored months those ids cannot be in.
+    lo, hi = new.agg(F.min(fid), F.max(fid)).first()
+    if lo is None:
+        return None
+    stored = old.where(F.col(fid).between(lo, hi))
+    leaving = stored.select(F.col(fid).alias("_id"), key.alias("_p")).join(new_parts.select("_id"), "_id", "left_semi")
     parts_df = new_parts.select("_p").union(leaving.select("_p")).distinct()
     # partition keys are few (months, or months x buckets), so the list is small
     parts = sorted(r[0] for r in parts_df.collect() if r[0] is not None)
