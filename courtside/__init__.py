@@ -8,4 +8,4 @@ with the source and serves the scoreboard's reports.  Every step is a
 DataFrame plan; storage is Parquet.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"

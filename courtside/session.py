@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC session clock (all stored times are UTC and
-# zone-less), adaptive execution with skew-join splitting, and no web UI.
+# zone-less) and adaptive execution with skew-join splitting.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
 
