@@ -128,3 +128,24 @@ def test_out_of_order_older_change_is_ignored(spark, start):
 def test_t1_local_time_to_utc(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 10, 1, 18, 30, 15, 250000),)], "t timestamp_ntz")
     assert df.select(normalize_utc(F.col("t"), "America/Guatemala")).first()[0] == dt.datetime(2025, 10, 2, 0, 30, 15, 250000)
+
+
+def test_failed_table_logs_error_and_is_retried_next_batch(spark, start):
+    folder, src, wh = start
+    w = wh.fork(new_location(spark, "failure"))
+    feed = read_changes(spark, write_feed(spark, [
+        change(1, 1, 4, "Equipos", (10, "Hawks", None, 1, T0, C1), C1),
+        change(2, 1, 4, "Jugadores", (1, "Ana", "Diaz", 0, None, None, None, 20, T0, C1), C1),
+    ], folder))
+    base = Base(src, AS_OF)
+    apply_changes(spark, w, base, feed, 0, fail_tables=frozenset({"Equipos"}))
+    w = Warehouse(spark, w.root)
+    m = {r.table_name: r for r in w.read("metrics_replication").where("batch_id = 0").collect()}
+    assert m["Equipos"].status == "ERROR" and m["Equipos"].rows_applied == 0 and m["Equipos"].from_lsn is None
+    assert len(m["Equipos"].message) <= 800
+    assert m["Jugadores"].status == "OK" and m["Jugadores"].rows_applied == 1
+    assert team(w, 10).nombre == "Owls"  # not applied yet
+    # the next batch (nothing new arrives) applies the kept-aside team change
+    apply_changes(spark, w, base, feed.limit(0), 1)
+    w = Warehouse(spark, w.root)
+    assert team(w, 10).nombre == "Hawks"
