@@ -513,3 +513,16 @@ WHERE f.fact = 'anotacion' AND f.id IN (SELECT id FROM anotaciones)
 """
 
 ORACLES["upsert_facts"] = CORRECTED_SCORES_SQL
+
+SAVED_POSITIONS_SQL = """
+SELECT table_name, max(lsn) AS last_lsn FROM cambios_cdc GROUP BY table_name
+"""
+
+COERCED_RECORDS_SQL = """
+SELECT 'anotacion' AS fact, id, id_partido, id_jugador, id_cuarto, CAST(total_anotaciones AS INTEGER) AS measure FROM anotaciones
+UNION ALL
+SELECT 'falta', id, id_partido, id_jugador, id_cuarto, CAST(total_falta AS INTEGER) FROM faltas
+"""
+
+ORACLES["cdc_checkpoints"] = SAVED_POSITIONS_SQL
+ORACLES["coerce_numeric"] = COERCED_RECORDS_SQL
