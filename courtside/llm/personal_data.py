@@ -150,32 +150,51 @@ def _added(text: str, tags: np.ndarray, base: list[Span]) -> list[Span]:
     return out
 
 
+def _found(texts: pa.Array, weights: Weights | None) -> Iterator[tuple[str, list[Span], list[Span]]]:
+    """Each text with its base spans and with all its spans."""
+    for first, last in slices(texts):
+        own = [t or "" for t in texts[first:last].to_pylist()]
+        tags = tags_of(own, weights) if weights else np.zeros(sum(map(len, own)), np.uint8)
+        at = 0
+        for text in own:
+            part, base = tags[at : at + len(text)], base_spans(text)
+            at += len(text)
+            yield text, base, sorted(base + _added(text, part, base), key=lambda s: (s[0], s[2])) if part.any() else base
+
+
 def personal_spans(text: Column, weights: Weights | None) -> Column:
     """A struct of base and all: arrays of (start, end, kind) in code points, end exclusive, by start and then kind.
 
     `all` holds the base spans and those that the tagger adds beside them. Null and empty texts have no spans.
     """
-    span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
-    shaped = lambda spans: [[{"start": s, "end": e, "kind": KINDS[k]} for s, e, k in own] for own in spans]
+    span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
+    shaped = lambda own: [{"start": s, "end": e, "kind": KINDS[k]} for s, e, k in own]
 
     def find(texts: pa.Array) -> pa.Array:
-        base, every = [], []
-        for first, last in slices(texts):
-            own = [t or "" for t in texts[first:last].to_pylist()]
-            tags = tags_of(own, weights) if weights else None
-            at = 0
-            for text in own:
-                found = base_spans(text)
-                part = tags[at : at + len(text)] if tags is not None else None
-                at += len(text)
-                base.append(found)
-                every.append(sorted(found + _added(text, part, found), key=lambda s: (s[0], s[2])) if part is not None and part.any() else found)
-        return pa.StructArray.from_arrays([pa.array(shaped(base), type=pa.list_(span)), pa.array(shaped(every), type=pa.list_(span))], names=["base", "all"])
+        found = [(shaped(base), shaped(every)) for _, base, every in _found(texts, weights)]
+        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], type=span) for i in (0, 1)], names=["base", "all"])
 
     spans = "array<struct<start: int, end: int, kind: string>>"
     return F.arrow_udf(find, f"base {spans}, all {spans}")(text)
 
 
+def without_personal_data(text: Column, weights: Weights | None) -> Column:
+    """The text with the name of its kind, such as [email], in place of each span. Null stays null."""
+
+    def cover(texts: pa.Array) -> pa.Array:
+        out = []
+        for text, _, spans in _found(texts, weights):
+            kept, at = [], 0
+            for start, end, kind in spans:
+                if start >= at:
+                    kept += [text[at:start], f"[{KINDS[kind]}]"]
+                at = max(at, end)
+            out.append("".join([*kept, text[at:]]))
+        return pa.array(out, type=pa.string(), mask=texts.is_null().to_numpy(zero_copy_only=False))
+
+    return F.arrow_udf(cover, "string")(text)
+
+
 def documents_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: base spans counted by kind and digested, and all spans written out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
