@@ -72,9 +72,8 @@ def extract_matches(partidos: DataFrame, equipos: DataFrame, localidades: DataFr
 
 
 def _latest_order(updated: str = "FechaActualiza", nro: str = "nro_cuarto"):
-    """One long that orders rows by update time, then period number (both primitive, so the
-    aggregation stays a hash aggregation)."""
-    return F.unix_micros(F.col(updated).cast("timestamp")) * F.lit(100) + F.coalesce(F.col(nro), F.lit(0)).cast("long")
+    """Orders rows by update time, then period number."""
+    return F.struct(F.col(updated), F.coalesce(F.col(nro), F.lit(0)))
 
 
 def period_summary(cuartos: DataFrame) -> DataFrame:

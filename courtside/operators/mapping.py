@@ -72,7 +72,7 @@ CATALOG: dict[str, TableMapping] = {
     }),
     "Falta": TableMapping("Falta", "fact_falta", "id", {
         "sk_falta": Rename("id"), "nk_partido_id": Rename("id_partido"), "nk_jugador_id": Rename("id_jugador"),
-        "id_cuarto": Rename("id_cuarto"), "cantidad": Fallback(("total_falta", "1")), "tipo_falta": Null(),
+        "id_cuarto": Rename("id_cuarto"), "cantidad": Rename("total_falta"), "tipo_falta": Null(),
     }),
 }
 

@@ -67,7 +67,7 @@ def coerce_numeric(records: DataFrame, measure: str) -> DataFrame:
     out = records
     for c in ("id", "id_partido", "id_jugador", "id_cuarto"):
         out = out.withColumn(c, to_int(F.col(c)).cast("bigint"))
-    return out.withColumn(measure, to_int(F.col(measure)).cast("int"))
+    return out.withColumn(measure, to_int(F.col(measure)).try_cast("int"))
 
 
 def conform(df: DataFrame, schema: T.StructType, defaults: dict[str, Column] | None = None) -> DataFrame:

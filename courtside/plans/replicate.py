@@ -393,24 +393,37 @@ def apply_changes(
     nb = int(spark.conf.get("spark.sql.shuffle.partitions", "64"))
     run_at = _now()
     wh.begin()
+    change_key = ["lsn", "seq", "operation"]
     incoming = batch.select(*CHANGE_SCHEMA.fieldNames())
-    if wh.has("deferred_changes"):
-        incoming = incoming.unionByName(wh.read("deferred_changes"))
-    read_stats = {r["table_name"]: r for r in batch.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-    chg = C.dedupe(incoming)
+    # changes set aside when their table failed are due again, whether or not they were logged then
+    due = wh.read("deferred_changes").select(*CHANGE_SCHEMA.fieldNames()) if wh.has("deferred_changes") else incoming.limit(0)
+    chg = C.dedupe(incoming.unionByName(due)).withColumn("logged", F.lit(False))
     if wh.has("change_log"):
-        chg = chg.join(wh.read("change_log").select("lsn", "seq", "operation"), ["lsn", "seq", "operation"], "left_anti")
+        logged = wh.read("change_log").select(*change_key).distinct()
+        again = C.dedupe(due).join(logged, change_key, "left_semi").withColumn("logged", F.lit(True))
+        chg = chg.join(logged, change_key, "left_anti").unionByName(again)
     chg = chg.checkpoint()
     tables_present = [r["table_name"] for r in chg.groupBy("table_name").count().collect()]
+    if not tables_present and wh.has("metrics_replication"):
+        known = wh.read("metrics_replication").where(F.col("batch_id") == batch_id)
+        if not known.isEmpty():  # delivered again after its commit
+            wh.commit()
+            return known
+    read_stats = {
+        r["table_name"]: r
+        for r in incoming.select("table_name").unionAll(due.select("table_name")).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
 
     failed: dict[str, str] = {}
     for t in APPLY_ORDER:
         if t in fail_tables:
             failed[t] = f"{t}: failed on request"
+    new_chg = chg.where(~F.col("logged")).drop("logged")
+    chg = chg.drop("logged")
     ok_chg = chg.where(~F.col("table_name").isin(*failed)) if failed else chg
+    to_log = new_chg.where(~F.col("table_name").isin(*failed)) if failed else new_chg
     # clustered by table so that Parquet statistics let readers of one table skip the rest
-    wh.append("change_log", ok_chg.withColumn("batch_id", F.lit(batch_id).cast("bigint")).sortWithinPartitions("table_name", "lsn"))
+    wh.append("change_log", to_log.withColumn("batch_id", F.lit(batch_id).cast("bigint")).sortWithinPartitions("table_name", "lsn"))
 
     # the dimension steps read the change log and the snapshot, not each other's output,
     # so they run side by side; facts wait for all of them
@@ -420,7 +433,7 @@ def apply_changes(
             continue
         steps[t] = (lambda t=t: STEPS[t](wh, base, ok_chg.where(F.col("table_name") == t), nb))
     for t, e in run_all(steps).items():  # one table failing must not stop the others
-        failed[t] = "".join(traceback.format_exception(e))
+        failed[t] = f"{type(e).__name__}: {e}\n" + "".join(traceback.format_exception(e))
         log.error("replication of %s failed in batch %s: %s", t, batch_id, e)
     resolved = None
     # parked records wait for a match, a team or a period row; without such changes (or new
@@ -437,8 +450,9 @@ def apply_changes(
 
     metrics = batch_metrics(spark, ok_chg, resolved, read_stats, failed, batch_id, run_at)
     wh.append("metrics_replication", metrics)
+    done = ok_chg.where(~F.col("table_name").isin(*failed)) if failed else ok_chg
     positions = (
-        ok_chg.groupBy("table_name").agg(F.max("lsn").alias("last_lsn"), F.count(F.lit(1)).alias("processed"))
+        done.groupBy("table_name").agg(F.max("lsn").alias("last_lsn"), F.count(F.lit(1)).alias("processed"))
         .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "table_name", "last_lsn",
                 F.lit(run_at).cast("timestamp_ntz").alias("last_run_ts"), "processed", F.lit("ok").alias("note"))
     )

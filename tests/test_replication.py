@@ -89,3 +89,35 @@ def test_refresh_equals_rebuild(spark, sf0001, replayed):
     stored = jobs.refresh_reports(spark, sf0001)
     rebuilt = R.match_history(replayed.read("dim_partido"), replayed.read("fact_anotacion"), replayed.read("dim_equipo")).drop("sk_partido")
     assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, rebuilt.collect()), key=repr)
+
+
+def test_a_failing_step_loses_nothing(spark, sf0001, replayed, monkeypatch):
+    """A team step that raises is applied by the next batch; other tables go on, and its position stays."""
+    from courtside.plans import replicate
+
+    w = jobs.full_load_warehouse(spark, sf0001).fork(new_location(spark, "failing"))
+    base = Base(jobs.sources(spark, sf0001), jobs.SNAPSHOT_AS_OF)
+    feed = jobs.feed(spark, sf0001)
+
+    def broken(*_):
+        raise ValueError("teams are out")
+
+    with monkeypatch.context() as m:
+        m.setitem(replicate.STEPS, "Equipos", broken)
+        metrics = {r["table_name"]: r for r in apply_changes(spark, w, base, feed, 0).collect()}
+    assert metrics["Equipos"]["status"] == "ERROR" and metrics["Equipos"]["message"].startswith("ValueError: teams are out")
+    assert metrics["Jugadores"]["status"] == "OK"
+    w = Warehouse(spark, w.root)
+    assert w.read("control_replication").where("table_name = 'Equipos'").count() == 0
+    apply_changes(spark, w, base, feed.limit(0), 1)
+    w = Warehouse(spark, w.root)
+    assert state(w, player_keys=False)["dim_equipo"] == state(replayed, player_keys=False)["dim_equipo"]
+    assert w.read("control_replication").where("table_name = 'Equipos'").count() == 1
+
+
+def test_a_batch_delivered_again_changes_no_table(spark, sf0001, replayed):
+    w = replayed.fork(new_location(spark, "delivered"))
+    batch_id = w.read("metrics_replication").agg(F.max("batch_id")).first()[0]
+    before = sorted(map(tuple, w.read("metrics_replication").collect()), key=repr)
+    apply_changes(spark, w, Base(jobs.sources(spark, sf0001), jobs.SNAPSHOT_AS_OF), jobs.feed(spark, sf0001), batch_id)
+    assert sorted(map(tuple, Warehouse(spark, w.root).read("metrics_replication").collect()), key=repr) == before
