@@ -1,8 +1,9 @@
 """Passages that repeat across documents, found with compact windows.
 
-A text is a sequence of five-word shingles. Under a hash function, every stretch of at least `SPAN` shingles has a least
-shingle. The stretches that share it form one compact window: a node of the Cartesian tree over the hashes whose subtree
-is long enough. A passage that two documents share therefore gives both a window with the same least hash.
+A text is a sequence of five-word shingles. Under a hash function, every stretch of `SPAN` shingles has a least one.
+Its place is a node of the Cartesian tree over the hashes whose subtree is long enough. The stretches that share it lie
+side by side and form one compact window. Every stretch of a passage that two documents share has the same least hash in
+both, so their windows meet wherever the passage is long enough.
 
 Windows with equal hashes meet their group's first document only, so groups of any size give as many candidates as
 they have windows. Candidates on one alignment of two documents are joined, and confirmed word by word.
@@ -28,10 +29,11 @@ SIMILARITY = 0.8
 
 
 def compact_windows(hashes: np.ndarray, doc: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First place, place of the least hash, and last place of each compact window of at least `span` places.
+    """First place, place of the least hash, and last place of each compact window: what the stretches of `span` places
+    with the same least hash cover.
 
-    doc: which text each place belongs to, in order; no window crosses texts. A run of equal sliding minima is what
-    all stretches with that minimum have in common, and spans them.
+    doc: which text each place belongs to, in order; no window crosses texts. The windows are the runs of equal sliding
+    minima, so the tree itself need not be built.
     """
     n = len(hashes) - span + 1
     if n < 1:
