@@ -1,4 +1,4 @@
-"""Report cache keys (R8): namespace ':' sha256 of the sorted-key JSON payload.
+"""Report cache keys: namespace ':' sha256 of the sorted-key JSON payload.
 
 The payload text is built with concat so that it matches Python's
 json.dumps(payload, sort_keys=True, ensure_ascii=False) byte for byte: keys

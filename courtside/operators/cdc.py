@@ -1,5 +1,5 @@
-"""Change-feed operators: op filters (P3), replay dedupe (T10), net changes (T4),
-column mapping (P8, P9), as-of enrichment (J8, J9), staging (S6) and current periods.
+"""Change-feed operators: op filters, replay dedupe, net changes,
+column mapping, as-of enrichment, staging and current periods.
 
 Log order is (lsn, seq) with lsn compared as unsigned bytes (Spark's binary
 order).  "Last change per key" is a max_by aggregation, which combines
@@ -35,7 +35,7 @@ def filter_ops(feed: DataFrame, ops=UPSERT_OPS) -> DataFrame:
 
 
 def dedupe(feed: DataFrame) -> DataFrame:
-    """Rule I-1: rows equal in (lsn, seq, operation) are one change delivered more than once."""
+    """Rows equal in (lsn, seq, operation) are one change delivered more than once."""
     return feed.dropDuplicates(["lsn", "seq", "operation"])
 
 
@@ -106,7 +106,7 @@ def asof_value(
 
 
 def stage_latest(snapshot: DataFrame, changes: DataFrame, table: str, cols: dict[str, str], key_out: str) -> DataFrame:
-    """One latest row per key from snapshot and feed (S6): greatest FechaActualiza, then a
+    """One latest row per key from snapshot and feed: greatest FechaActualiza, then a
     feed image over a snapshot row, then greater (lsn, seq)."""
     key = TABLE_KEY[table]
     snap = snapshot.select(

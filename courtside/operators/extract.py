@@ -1,4 +1,4 @@
-"""Source extracts (J1-J5): the star schema's joins over the source tables.
+"""Source extracts: the star schema's joins over the source tables.
 
 Team and venue lookups are small; the planner broadcasts them when their
 estimated size is under the broadcast threshold and falls back to a shuffle

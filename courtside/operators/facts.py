@@ -1,5 +1,5 @@
-"""Fact loading: key resolution (J6, J7), disposition, upserts (M10, M11),
-fact deletes (M13) and parked records (M14).
+"""Fact loading: key resolution, disposition, upserts,
+fact deletes and parked records.
 
 Every record ends in exactly one place: the fact table (loaded), the pending
 table (parked until its match or team exists) or the rejected table.
@@ -94,7 +94,7 @@ def disposition(resolved: DataFrame) -> DataFrame:
 
 
 def upsert_fact_partitions(old: DataFrame, new: DataFrame, fid: str, key=None) -> tuple[DataFrame, list[str]] | None:
-    """Rule U-4 on a partitioned fact table.
+    """Upsert on a partitioned fact table.
 
     Returns the new content of the affected partitions and their keys, or
     None when nothing changes.  Affected partitions are those of the new rows

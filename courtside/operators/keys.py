@@ -1,4 +1,4 @@
-"""Surrogate keys (M9) and natural-to-surrogate lookups (P12)."""
+"""Surrogate keys and natural-to-surrogate lookups."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Mapping catalog (P9): how each change-feed table becomes target rows.
+"""Mapping catalog: how each change-feed table becomes target rows.
 
 A mapping entry is one of: a rename of a source column, a NULL constant, a
 lookup of a name through a key in another table, or a derived fallback (the

@@ -1,4 +1,4 @@
-"""Type-1 dimension merge (M1-M7, M12) by joins: Parquet tables have no MERGE.
+"""Type-1 dimension merge by joins: Parquet tables have no MERGE.
 
 `scd1_merge` computes the next state of a dimension from its current rows and
 one update row per natural key.  Surrogate keys of existing rows never change;
@@ -89,7 +89,7 @@ def scd1_merge(
 
 
 def insert_new_venues(target: DataFrame, candidates: DataFrame, buckets: int = 64) -> DataFrame:
-    """Venue dimension: add each (id, name) pair not yet present; a rename adds a second row (M7)."""
+    """Venue dimension: add each (id, name) pair not yet present; a rename adds a second row."""
     pairs = candidates.select(F.col("id_Localidad").alias("nk_localidad_id"), F.col("Nombre").alias("nombre")).distinct()
     new = pairs.join(target.select("nk_localidad_id", "nombre"), ["nk_localidad_id", "nombre"], "left_anti")
     tagged = new.withColumn("_pair", F.concat_ws("\u0001", F.col("nk_localidad_id").cast("string"), F.col("nombre")))
@@ -101,7 +101,7 @@ def insert_new_venues(target: DataFrame, candidates: DataFrame, buckets: int = 6
 
 
 def soft_delete(target: DataFrame, key: str, last_change: DataFrame) -> DataFrame:
-    """Rule D-1: keys whose last change in log order is a delete become inactive; rows are kept.
+    """Keys whose last change in log order is a delete become inactive; rows are kept.
 
     `last_change` has (key, is_delete, _lsn, _seq) for keys whose last change
     is known; a later insert or update revives a key (activo true).

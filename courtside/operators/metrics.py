@@ -1,4 +1,4 @@
-"""Replication metrics (T5-T9): positions, summaries, lag and lag alerts."""
+"""Replication metrics: positions, summaries, lag and lag alerts."""
 
 from __future__ import annotations
 
@@ -21,12 +21,12 @@ def seconds_between(a, b):
 
 
 def last_positions(control: DataFrame) -> DataFrame:
-    """T5: saved position per table; positions only move forward, so the greatest is the newest."""
+    """Saved position per table; positions only move forward, so the greatest is the newest."""
     return control.groupBy("table_name").agg(F.max("last_lsn").alias("last_lsn"))
 
 
 def table_totals(metrics: DataFrame) -> DataFrame:
-    """T7: running totals per table over all batches."""
+    """Running totals per table over all batches."""
     return metrics.groupBy("table_name").agg(
         F.sum("rows_read").cast("bigint").alias("rows_read"),
         F.sum("rows_applied").cast("bigint").alias("rows_applied"),
@@ -73,7 +73,7 @@ def replication_summary(metrics: DataFrame, change_log: DataFrame, outcomes: Dat
 
 
 def replication_lag(feed: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """T8: per table, commit time of its greatest position and max(as_of - it, 0) seconds (NULL stays NULL)."""
+    """Per table, commit time of its greatest position and max(as_of - it, 0) seconds (NULL stays NULL)."""
     per = feed.groupBy("table_name").agg(F.max_by("commit_ts", "lsn").alias("newest_commit_ts"))
     lag = seconds_between(F.col("newest_commit_ts"), ts_lit(as_of))
     return per.select(
@@ -108,7 +108,7 @@ def lag_history(feed: DataFrame, first_hour: dt.datetime, last_hour: dt.datetime
 
 
 def lag_alerts(history: DataFrame) -> DataFrame:
-    """T9: readings, average and maximum lag per table against the 60 s target and 300 s alert."""
+    """Readings, average and maximum lag per table against the 60 s target and 300 s alert."""
     return history.groupBy("table_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("readings"),
         F.avg("lag_seconds").alias("avg_lag_seconds"),

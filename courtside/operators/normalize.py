@@ -1,5 +1,5 @@
-"""Row shaping: normalizers (P4-P6), numeric coercion (P7), schema conformance (S5),
-audit stamping (P10) and UTC normalization (P11)."""
+"""Row shaping: normalizers, numeric coercion, schema conformance,
+audit stamping and UTC normalization."""
 
 from __future__ import annotations
 
@@ -63,7 +63,7 @@ def to_int(c: Column) -> Column:
 
 
 def coerce_numeric(records: DataFrame, measure: str) -> DataFrame:
-    """Fact keys, period and measure as integers (P7); unparseable values become NULL."""
+    """Fact keys, period and measure as integers; unparseable values become NULL."""
     out = records
     for c in ("id", "id_partido", "id_jugador", "id_cuarto"):
         out = out.withColumn(c, to_int(F.col(c)).cast("bigint"))

@@ -1,4 +1,4 @@
-"""Data-quality rules and checks (Q6-Q8): NOT NULL and length rules, unique and foreign keys."""
+"""Data-quality rules and checks: NOT NULL and length rules, unique and foreign keys."""
 
 from __future__ import annotations
 

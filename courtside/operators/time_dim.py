@@ -1,4 +1,4 @@
-"""Sparse time dimension (M8): one row per distinct second seen."""
+"""Sparse time dimension: one row per distinct second seen."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Extraction windows of the incremental batch load (P1, P2)."""
+"""Extraction windows of the incremental batch load."""
 
 from __future__ import annotations
 

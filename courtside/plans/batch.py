@@ -1,4 +1,4 @@
-"""Batch load (T1): full, incremental (watermark) and explicit-range runs.
+"""Batch load: full, incremental (watermark) and explicit-range runs.
 
 One lazy plan per target table; rows never pass through the driver.  Order
 of writes: dimensions, time dimension, facts with their pending and rejected

@@ -1,4 +1,4 @@
-"""Batch extraction high-water mark (T2) kept in the control_etl table."""
+"""Batch extraction high-water mark kept in the control_etl table."""
 
 from __future__ import annotations
 

@@ -1,10 +1,10 @@
-"""Change-data-capture replication (T3-T7, T10, M4-M7, M12-M14).
+"""Change-data-capture replication.
 
 `apply_changes` applies one batch of the change feed to a warehouse.  It is
 the body of the streaming job's foreachBatch and, called once on the whole
 feed, the batch replay.  Per batch:
 
-1. drop redelivered changes and changes already in the change log (I-1);
+1. drop redelivered changes and changes already in the change log;
 2. apply venues, teams, players, matches and periods in that order, each as a
    positional type-1 merge (a change older than a row's stored position is
    ignored, so order of delivery and replays do not matter);
@@ -96,7 +96,7 @@ def apply_venues(wh: Warehouse, base: Base, chg: DataFrame, nb: int) -> None:
 
 
 def team_upserts(dim_equipo: DataFrame, chg: DataFrame, nb: int) -> DataFrame:
-    """M4: the last insert or after-image per team overwrites name and city and marks it active;
+    """The last insert or after-image per team overwrites name and city and marks it active;
     code and validity start are kept, new teams get a fresh key."""
     net = C.net_changes(chg, "Equipos")
     upd = net.select(
@@ -110,14 +110,14 @@ def team_upserts(dim_equipo: DataFrame, chg: DataFrame, nb: int) -> DataFrame:
 
 
 def apply_teams(wh: Warehouse, base: Base, chg: DataFrame, nb: int) -> None:
-    """Team upserts, then rule D-1: a team whose last change is a delete becomes inactive."""
+    """Team upserts, then deletes: a team whose last change is a delete becomes inactive."""
     merged = team_upserts(wh.read("dim_equipo"), chg, nb)
     merged = soft_delete(merged, "nk_equipo_id", C.last_change_any(chg, "Equipos").withColumnRenamed("id_Equipo", "nk_equipo_id"))
     wh.write("dim_equipo", merged)
 
 
 def enrich_players(wh: Warehouse, base: Base, player_changes: DataFrame) -> DataFrame:
-    """J8: the team name as of each player change (latest team image at or below it, else the loaded name)."""
+    """The team name as of each player change (latest team image at or below it, else the loaded name)."""
     return C.asof_value(
         player_changes, ["lsn", "seq"], "id_Equipo", "lsn", _history(wh, "Equipos"), "id_Equipo", F.col("Nombre"), "equipo_nombre",
         base.team_names, "nk_equipo_id", F.col("nombre"),
@@ -141,7 +141,7 @@ def apply_players(wh: Warehouse, base: Base, chg: DataFrame, nb: int) -> None:
 
 
 def enrich_matches(wh: Warehouse, base: Base, match_changes: DataFrame) -> DataFrame:
-    """J9: home, away and venue names as of each match change."""
+    """Home, away and venue names as of each match change."""
     teams = _history(wh, "Equipos")
     venues = _history(wh, "Localidades")
     rk = ["lsn", "seq"]
@@ -351,7 +351,7 @@ def fact_deletes(chg: DataFrame) -> DataFrame:
 
 
 def zeroed_facts(facts: DataFrame, fact: str, deletes: DataFrame) -> DataFrame:
-    """Rule D-2, zero policy: a deleted record's fact row stays with its measure 0."""
+    """Zero policy: a deleted record's fact row stays with its measure 0."""
     fid, measure = FX.FACT_ID[fact], FX.FACT_MEASURE[fact]
     d = deletes.where(F.col("fact") == fact).select(F.col("id").alias("_did"), F.lit(True).alias("_del"))
     j = facts.join(d, facts[fid] == d["_did"], "left")
@@ -462,7 +462,7 @@ def apply_changes(
 
 
 def batch_metrics(spark, chg, resolved, read_stats, failed, batch_id, run_at) -> DataFrame:
-    """T6: one row per table of the batch: positions, rows read, applied, parked, rejected, status."""
+    """One row per table of the batch: positions, rows read, applied, parked, rejected, status."""
     upserts = C.filter_ops(chg)
     per = chg.groupBy("table_name").agg(F.min("lsn").alias("from_lsn"), F.max("lsn").alias("to_lsn"))
     applied = upserts.groupBy("table_name").agg(F.count(F.lit(1)).alias("_n"))

@@ -1,4 +1,4 @@
-"""The change feed: batch and streaming reads (S2, S3)."""
+"""The change feed: batch and streaming reads."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Read the source tables with their declared schemas (S1) and validate them."""
+"""Read the source tables with their declared schemas and validate them."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Warehouse store (S4): versioned Parquet snapshots named by a manifest.
+"""Warehouse store: versioned Parquet snapshots named by a manifest.
 
 Parquet has no MERGE, so every change to a warehouse table computes the new
 state with joins and writes it to a fresh directory; the path a plan reads is

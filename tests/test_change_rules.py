@@ -47,7 +47,7 @@ def team(w, nk):
     return w.read("dim_equipo").where(F.col("nk_equipo_id") == nk).first()
 
 
-def test_u1_rename_keeps_key_and_validity_and_zeroes_home_side(spark, start):
+def test_rename_keeps_key_and_validity_and_zeroes_home_side(spark, start):
     _, _, wh = start
     before = team(wh, 10)
     w = run(spark, start, [change(1, 1, 4, "Equipos", (10, "Hawks", "Ciudad Norte", 1, T0, C1), C1)])
@@ -57,14 +57,14 @@ def test_u1_rename_keeps_key_and_validity_and_zeroes_home_side(spark, start):
     assert history(w)[100] == (0, 5)
 
 
-def test_u2_transfer_moves_team_name_and_keeps_facts(spark, start):
+def test_transfer_moves_team_name_and_keeps_facts(spark, start):
     w = run(spark, start, [change(1, 1, 4, "Jugadores", (1, "Ana", "Diaz", 0, None, None, None, 20, T0, C1), C1)])
     p = w.read("dim_jugador").where("nk_jugador_id = 1").first()
     assert p.equipo_actual == "Foxes" and p.numero == 0
     assert history(w)[100] == (6, 5)
 
 
-def test_u3_reschedule_keeps_fact_keys_and_time(spark, start):
+def test_reschedule_keeps_fact_keys_and_time(spark, start):
     _, _, wh = start
     old = sorted((r.sk_anotacion, r.sk_partido, r.ts_evento) for r in wh.read("fact_anotacion").collect())
     w = run(spark, start, [change(1, 1, 4, "Partidos", (100, dt.datetime(2025, 10, 5, 18), 10, 20, 1, None, None, T0, C1), C1)])
@@ -72,19 +72,19 @@ def test_u3_reschedule_keeps_fact_keys_and_time(spark, start):
     assert sorted((r.sk_anotacion, r.sk_partido, r.ts_evento) for r in w.read("fact_anotacion").collect()) == old
 
 
-def test_u4_correction_replaces_the_fact(spark, start):
+def test_correction_replaces_the_fact(spark, start):
     w = run(spark, start, [change(1, 1, 4, "Anotacion", (1, 100, 1, 1, 3, T0, C1), C1)])
     assert w.read("fact_anotacion").count() == 5
     assert history(w)[100] == (7, 5)
 
 
-def test_d1_team_delete_is_soft(spark, start):
+def test_team_delete_is_soft(spark, start):
     w = run(spark, start, [change(1, 1, 1, "Equipos", (30, "Bears", None, None, T0, T1), C1)])
     assert team(w, 30).activo is False
     assert 30 not in {r.nk_equipo_id for r in R.active_teams(w.read("dim_equipo")).collect()}
 
 
-def test_d1_later_insert_revives(spark, start):
+def test_later_insert_revives(spark, start):
     w = run(spark, start, [
         change(1, 1, 1, "Equipos", (30, "Bears", None, None, T0, T1), C1),
         change(2, 1, 2, "Equipos", (30, "Bears", None, None, T0, C1), C1),
@@ -92,13 +92,13 @@ def test_d1_later_insert_revives(spark, start):
     assert team(w, 30).activo is True
 
 
-def test_d2_delete_ignored_or_zeroed(spark, start):
+def test_delete_ignored_or_zeroed(spark, start):
     d = [change(1, 1, 1, "Anotacion", (2, 100, 1, 1, 3, T0, T1), C1)]
     assert history(run(spark, start, d))[100] == (6, 5)
     assert history(run(spark, start, d, policy="zero"))[100] == (3, 5)
 
 
-def test_c1_late_match_loads_parked_score_once(spark, start):
+def test_late_match_loads_parked_score_once(spark, start):
     w = run(spark, start, [change(1, 1, 2, "Partidos", (999, dt.datetime(2025, 10, 25, 18), 10, 20, 1, None, None, C1, C1), C1)])
     assert w.read("pending_facts").count() == 0
     rows = w.read("fact_anotacion").where("sk_anotacion = 6").collect()
@@ -106,7 +106,7 @@ def test_c1_late_match_loads_parked_score_once(spark, start):
     assert history(w)[999] == (2, 0)
 
 
-def test_i1_redelivered_batch_changes_nothing(spark, start):
+def test_redelivered_batch_changes_nothing(spark, start):
     changes = [
         change(1, 1, 4, "Equipos", (10, "Hawks", None, 1, T0, C1), C1),
         change(2, 1, 4, "Anotacion", (1, 100, 1, 1, 3, T0, C1), C1),
@@ -125,7 +125,7 @@ def test_out_of_order_older_change_is_ignored(spark, start):
     assert team(w, 10).nombre == "Hawks"
 
 
-def test_t1_local_time_to_utc(spark):
+def test_local_time_to_utc(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 10, 1, 18, 30, 15, 250000),)], "t timestamp_ntz")
     assert df.select(normalize_utc(F.col("t"), "America/Guatemala")).first()[0] == dt.datetime(2025, 10, 2, 0, 30, 15, 250000)
 
