@@ -10,6 +10,7 @@ once per source folder and reused by the reports.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -284,20 +285,21 @@ def check_foreign_keys(spark, sf_dir):
 
 
 def check_column_rules(spark, sf_dir):
-    """Violations per rule on the rows each full-load build would write."""
+    """Violations per rule on the rows each full-load build would write; the violating rows go to a quarantine table."""
     s = sources(spark, sf_dir)
     teams = N.normalize_teams(X.extract_teams(s.equipos, s.localidades))
     players = N.normalize_players(X.extract_players(s.jugadores, s.equipos))
     matches = N.normalize_matches(X.extract_matches(s.partidos, s.equipos, s.localidades))
     scores = X.extract_scores(s.anotaciones, s.partidos, s.cuartos)
     fouls = X.extract_fouls(s.faltas, s.partidos, s.cuartos)
-    return (
-        Q.rule_counts(teams, "dim_equipo")
-        .unionByName(Q.rule_counts(players, "dim_jugador"))
-        .unionByName(Q.rule_counts(matches, "dim_partido"))
-        .unionByName(Q.rule_counts(scores, "fact_anotacion"))
-        .unionByName(Q.rule_counts(fouls, "fact_falta"))
+    checked = (
+        (teams, "dim_equipo", "nk_equipo_id"), (players, "dim_jugador", "nk_jugador_id"), (matches, "dim_partido", "nk_partido_id"),
+        (scores, "fact_anotacion", "id"), (fouls, "fact_falta", "id"),
     )
+    broken = [Q.split_by_rules(rows, target, key, SNAPSHOT_AS_OF)[1] for rows, target, key in checked]
+    wh = Warehouse(spark, new_location(spark, "column-rules"))
+    wh.write("quarantine", reduce(DataFrame.unionByName, broken))
+    return Q.rule_counts(wh.read("quarantine"))
 
 
 # -- change feed ------------------------------------------------------------------------
@@ -355,7 +357,8 @@ def cdc_batch_metrics(spark, sf_dir):
 
 
 def cdc_table_totals(spark, sf_dir):
-    return MX.table_totals(streamed_warehouse(spark, sf_dir).read("metrics_replication"))
+    wh = streamed_warehouse(spark, sf_dir)
+    return MX.table_totals(wh.read("metrics_replication"), _summary(wh))
 
 
 def cdc_checkpoints(spark, sf_dir):

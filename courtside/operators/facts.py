@@ -13,21 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import event_month, time_key, ts_lit
-from courtside.operators.extract import match_context, resolve_records
 
 FACT_TABLE = {"anotacion": "fact_anotacion", "falta": "fact_falta"}
 FACT_ID = {"anotacion": "sk_anotacion", "falta": "sk_falta"}
 FACT_MEASURE = {"anotacion": "puntos", "falta": "cantidad"}
 
 
-def dim_match_context(dim_partido: DataFrame, periods: DataFrame) -> DataFrame:
-    """Match context from the match dimension: only loaded matches resolve facts."""
-    m = dim_partido.select(
-        F.col("nk_partido_id").alias("id_partido"), "sk_partido", "id_local", "fecha_hora"
-    )
-    return match_context(m, periods)
-
-
 def outcome_of(resolved: DataFrame) -> DataFrame:
     """First applicable rule sets outcome and reason."""
     rule = (
@@ -40,22 +31,6 @@ def outcome_of(resolved: DataFrame) -> DataFrame:
     return resolved.withColumn("_o", rule).withColumn("outcome", F.col("_o.outcome")).withColumn("reason", F.col("_o.reason")).drop("_o")
 
 
-def resolve_facts(raw: DataFrame, ctx: DataFrame, dim_equipo: DataFrame, dim_jugador: DataFrame) -> DataFrame:
-    """Raw records (fact, id, id_partido, id_jugador, id_cuarto, measure, audit, _lsn, _seq)
-    with match, team, player and second resolved, plus outcome and reason.
-
-    The team and player dimensions join on their natural keys; an unknown or
-    NULL player is not a reason to hold a record back (its key stays NULL).
-    """
-    r = resolve_records(raw, ctx, "left")
-    teams = dim_equipo.select(F.col("nk_equipo_id").alias("_tk"), "sk_equipo")
-    players = dim_jugador.select(F.col("nk_jugador_id").alias("_pk"), "sk_jugador")
-    r = r.join(teams, r["nk_equipo_id"] == teams["_tk"], "left").drop("_tk")
-    r = r.join(players, r["id_jugador"] == players["_pk"], "left")
-    r = r.withColumn("nk_jugador_id", F.when(F.col("_pk").isNotNull(), F.col("id_jugador"))).drop("_pk")
-    return outcome_of(r)
-
-
 def fact_rows(resolved: DataFrame, fact: str) -> DataFrame:
     """Loaded records shaped as the fact table."""
     fid, measure = FACT_ID[fact], FACT_MEASURE[fact]

@@ -104,7 +104,9 @@ def soft_delete(target: DataFrame, key: str, last_change: DataFrame) -> DataFram
     """Keys whose last change in log order is a delete become inactive; rows are kept.
 
     `last_change` has (key, is_delete, _lsn, _seq) for keys whose last change
-    is known; a later insert or update revives a key (activo true).
+    is known; a later insert or update revives a key (activo true).  The row's
+    position stays that of its attributes, so an older rename that arrives
+    after the delete still applies.
     """
     lc = last_change.select(F.col(key).alias("_k"), F.col("is_delete").alias("_del"), F.col("_lsn").alias("_dl"), F.col("_seq").alias("_ds"))
     j = target.join(lc, target[key] == lc["_k"], "left")
@@ -113,10 +115,6 @@ def soft_delete(target: DataFrame, key: str, last_change: DataFrame) -> DataFram
     for c in target.columns:
         if c == "activo":
             out.append(F.when(apply, F.lit(False)).otherwise(F.col(c)).alias(c))
-        elif c == "_lsn":
-            out.append(F.when(apply, F.col("_dl")).otherwise(F.col(c)).alias(c))
-        elif c == "_seq":
-            out.append(F.when(apply, F.col("_ds")).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
     return j.select(*out)

@@ -25,13 +25,14 @@ def last_positions(control: DataFrame) -> DataFrame:
     return control.groupBy("table_name").agg(F.max("last_lsn").alias("last_lsn"))
 
 
-def table_totals(metrics: DataFrame) -> DataFrame:
-    """Running totals per table over all batches."""
-    return metrics.groupBy("table_name").agg(
-        F.sum("rows_read").cast("bigint").alias("rows_read"),
-        F.sum("rows_applied").cast("bigint").alias("rows_applied"),
-        F.count_if(F.col("status") == "ERROR").cast("bigint").alias("errors"),
-    )
+def table_totals(metrics: DataFrame, summary: DataFrame) -> DataFrame:
+    """Rows read and applied per table over all batches, and its failed batches.
+
+    `summary` is `replication_summary`'s: a record that waits in one batch and loads in a later one counts as
+    applied, so the totals do not depend on how the feed was cut.
+    """
+    errors = metrics.groupBy("table_name").agg(F.count_if(F.col("status") == "ERROR").cast("bigint").alias("errors"))
+    return summary.select("table_name", "rows_read", "rows_applied").join(errors, "table_name")
 
 
 def record_outcomes(fact_anotacion: DataFrame, fact_falta: DataFrame, pending: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -60,15 +60,24 @@ def split_by_rules(df: DataFrame, target: str, key: str, found_at: dt.datetime)
     return good, bad
 
 
-def rule_counts(df: DataFrame, target: str) -> DataFrame:
-    """One row per rule of `target` with its violation count, in one aggregation pass."""
-    rules = COLUMN_RULES[target]
-    aggs = [F.count_if(rule_broken(c, n)).alias(f"_{i}") for i, (c, r, n) in enumerate(rules)]
-    wide = df.agg(*aggs)
-    stack = ", ".join(f"'{c}', '{r}', _{i}" for i, (c, r, n) in enumerate(rules))
-    return wide.selectExpr(f"stack({len(rules)}, {stack}) as (col, rule, violations)").select(
-        F.lit(target).alias("target"), "col", "rule", F.col("violations").cast("bigint")
-    )
+def rule_counts(quarantine: DataFrame) -> DataFrame:
+    """One row per column rule with its violations among the quarantine rows, zeros included."""
+    rules = [(target, c, r) for target, listed in COLUMN_RULES.items() for c, r, _ in listed]
+    every = quarantine.sparkSession.createDataFrame(rules, "target string, col string, rule string")
+    found = quarantine.groupBy("target", "col", "rule").agg(F.count("*").alias("violations"))
+    return every.join(found, ["target", "col", "rule"], "left").withColumn("violations", F.coalesce("violations", F.lit(0)).cast("bigint"))
+
+
+def next_quarantine(old: DataFrame, checked: DataFrame, broken: DataFrame) -> DataFrame:
+    """The quarantine after rows with the keys `checked` (target, nk) were tested and `broken` was found.
+
+    Rows that pass now leave it. A rule that was already broken keeps the time it was first found.
+    """
+    rule = ["target", "nk", "col", "rule"]
+    first = old.groupBy(*rule).agg(F.min("found_at").alias("_first"))
+    now = broken.join(first, rule, "left").withColumn("found_at", F.least("found_at", "_first")).drop("_first")
+    tested = (old["target"] == checked["target"]) & old["nk"].eqNullSafe(checked["nk"])
+    return old.join(checked, tested, "left_anti").unionByName(now)
 
 
 def duplicate_keys(df: DataFrame, table: str, keys: list[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from courtside.operators import extract as X
 from courtside.operators import facts as FX
 from courtside.operators import normalize as N
 from courtside.operators.merge import scd1_merge
-from courtside.operators.quality import split_by_rules
+from courtside.operators.quality import next_quarantine, split_by_rules
 from courtside.operators.time_dim import new_time_rows
 from courtside.operators.windows import date_bounds, filter_audit_window, filter_matches
 from courtside.plans import control
@@ -61,11 +62,6 @@ def period_rows_from_source(cuartos: DataFrame) -> DataFrame:
     ).select("*", F.lit(None).cast("binary").alias("_lsn"), F.lit(None).cast("bigint").alias("_seq"))
 
 
-def periods_summary_of(rows: DataFrame) -> DataFrame:
-    """period_summary over current period rows (already one per team)."""
-    return X.period_summary(rows)
-
-
 def batch_load(
     spark: SparkSession,
     src: SourceTables,
@@ -99,13 +95,13 @@ def batch_load(
     extracted = {r["k"]: int(r["n"]) for r in counted.collect()}
 
     # -- dimensions ----------------------------------------------------------
-    quarantine = []
-    team_u, bad = split_by_rules(N.normalize_teams(teams_x), "dim_equipo", "nk_equipo_id", as_of)
-    quarantine.append(bad)
-    player_u, bad = split_by_rules(N.normalize_players(players_x), "dim_jugador", "nk_jugador_id", as_of)
-    quarantine.append(bad)
-    match_u, bad = split_by_rules(N.normalize_matches(matches_x), "dim_partido", "nk_partido_id", as_of)
-    quarantine.append(bad)
+    shaped = {
+        "dim_equipo": (N.normalize_teams(teams_x), "nk_equipo_id"),
+        "dim_jugador": (N.normalize_players(players_x), "nk_jugador_id"),
+        "dim_partido": (N.normalize_matches(matches_x), "nk_partido_id"),
+    }
+    split = {target: split_by_rules(rows, target, key, as_of) for target, (rows, key) in shaped.items()}
+    team_u, player_u, match_u = (good for good, _ in split.values())
 
     dim_e = scd1_merge(
         current(wh, "dim_equipo"), team_u, "nk_equipo_id", "sk_equipo",
@@ -145,8 +141,9 @@ def batch_load(
     retry = pending.select(*FX.RAW_COLS, F.lit(True).alias("_retry")).join(raw.select("fact", "id"), ["fact", "id"], "left_anti")
     extracted.update(load_fact_records(spark, wh, raw.unionByName(retry), src, as_of))
 
-    q = quarantine[0].unionByName(quarantine[1]).unionByName(quarantine[2])
-    wh.append("quarantine", q)
+    checked = reduce(DataFrame.unionByName, (rows.select(F.lit(target).alias("target"), F.col(key).alias("nk")) for target, (rows, key) in shaped.items()))
+    broken = reduce(DataFrame.unionByName, (bad for _, bad in split.values()))
+    wh.write("quarantine", next_quarantine(current(wh, "quarantine"), checked, broken))
     wh.commit()  # the load's tables become visible together, before the mark moves
 
     new = control.advance_mark(wh, proceso, old, lo, hi, as_of, note=str(extracted))

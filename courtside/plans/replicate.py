@@ -8,12 +8,15 @@ feed, the batch replay.  Per batch:
 2. apply venues, teams, players, matches and periods in that order, each as a
    positional type-1 merge (a change older than a row's stored position is
    ignored, so order of delivery and replays do not matter);
-3. resolve scoring and foul changes as of their log position (or, for a
-   record that arrived before its match, as of the match's first insert),
-   load them as upserts by source id and park or reject the rest; retry every
-   parked record against the current state;
+3. resolve scoring and foul changes, parked ones included, as of their log
+   position (or, for a record that arrived before its match, as of the match's
+   first insert), load them as upserts by source id and park or reject the
+   rest; retry what stays parked against the current state;
 4. append the change log, the per-table positions and metrics.
 
+A table whose step fails keeps its position, and its changes are tried again
+with the next batch.
+
 All writes of a batch become visible in one manifest commit, written last:
 a batch that dies half way leaves no trace and is simply run again, and a
 batch that is delivered again after its commit finds all its changes in the
@@ -112,7 +115,9 @@ def team_upserts(dim_equipo: DataFrame, chg: DataFrame, nb: int) -> DataFrame:
 def apply_teams(wh: Warehouse, base: Base, chg: DataFrame, nb: int) -> None:
     """Team upserts, then deletes: a team whose last change is a delete becomes inactive."""
     merged = team_upserts(wh.read("dim_equipo"), chg, nb)
-    merged = soft_delete(merged, "nk_equipo_id", C.last_change_any(chg, "Equipos").withColumnRenamed("id_Equipo", "nk_equipo_id"))
+    touched = C.images(chg, "Equipos").select("id_Equipo").distinct()
+    last = C.last_change_any(wh.read("change_log"), "Equipos").join(touched, "id_Equipo", "left_semi")
+    merged = soft_delete(merged, "nk_equipo_id", last.withColumnRenamed("id_Equipo", "nk_equipo_id"))
     wh.write("dim_equipo", merged)
 
 
@@ -269,15 +274,16 @@ def fact_changes(chg: DataFrame) -> DataFrame:
     return last.select("fact", "id", "_x.*")
 
 
-def stored_positions(wh: Warehouse, ids: DataFrame, batch_id: int) -> DataFrame:
+def stored_positions(wh: Warehouse, ids: DataFrame) -> DataFrame:
     """Newest position already applied to each (fact, id): the last of its changes in earlier batches.
 
     Records loaded by a batch load carry no position (any change is newer).
     The change log holds every applied change, so this reads the log's fact
-    changes, which grow with the feed, instead of the fact tables.
+    changes, which grow with the feed, instead of the fact tables.  The log
+    takes this batch's fact changes only after they are applied.
     """
     log_ = wh.read("change_log").where(F.col("table_name").isin(*FACT_OF_TABLE) & F.col("operation").isin(*C.UPSERT_OPS))
-    prev = log_.where(F.col("batch_id") != F.lit(batch_id)).select(
+    prev = log_.select(
         F.when(F.col("table_name") == "Anotacion", "anotacion").otherwise("falta").alias("fact"),
         F.coalesce(F.col("anotacion.id"), F.col("falta.id")).alias("id"),
         F.col("lsn").alias("_lsn"), F.col("seq").alias("_seq"),
@@ -285,29 +291,26 @@ def stored_positions(wh: Warehouse, ids: DataFrame, batch_id: int) -> DataFrame:
     return prev.join(ids, ["fact", "id"], "left_semi").groupBy("fact", "id").agg(F.max(F.struct("_lsn", "_seq")).alias("_stored"))
 
 
-def apply_facts(wh: Warehouse, base: Base, chg: DataFrame, at: dt.datetime, delete_policy: str = "ignore", batch_id: int = 0) -> DataFrame:
+def apply_facts(wh: Warehouse, base: Base, chg: DataFrame, at: dt.datetime, delete_policy: str = "ignore") -> DataFrame:
     """Load this batch's fact changes and retry parked records; returns the resolved records."""
-
     recs = fact_changes(chg)
-    stored = stored_positions(wh, recs.select("fact", "id"), batch_id)
+    stored = stored_positions(wh, recs.select("fact", "id"))
     recs = recs.join(stored, ["fact", "id"], "left").where(
         newer_than(F.col("_lsn"), F.col("_seq"), F.col("_stored._lsn"), F.col("_stored._seq"))
-    ).drop("_stored")
+    ).select(*FX.RAW_COLS, F.lit(False).alias("_retry"))
+    parked = wh.read("pending_facts").join(recs.select("fact", "id"), ["fact", "id"], "left_anti")
+    recs = recs.unionByName(parked.select(*FX.RAW_COLS, F.lit(True).alias("_retry")))
     # position of resolution: the change's, or its match's first insert when that is later
     first_match = _history(wh, "Partidos").groupBy(F.col("id_Partido").alias("_fm")).agg(F.min("lsn").alias("_mfirst"))
     in_base = base.matches.select(F.col("id_Partido").alias("_bm"), F.lit(True).alias("_inb"))
-    recs = recs.join(first_match, recs["id_partido"] == first_match["_fm"], "left").join(in_base, recs["id_partido"] == in_base["_bm"], "left")
-    recs = recs.withColumn(
+    placed = recs.where("_lsn IS NOT NULL").join(first_match, F.col("id_partido") == F.col("_fm"), "left").join(in_base, F.col("id_partido") == F.col("_bm"), "left")
+    placed = placed.withColumn(
         "_r", F.when(F.col("_inb") | F.col("_mfirst").isNull(), F.col("_lsn")).otherwise(F.greatest(F.col("_lsn"), F.col("_mfirst")))
-    ).drop("_fm", "_mfirst", "_bm", "_inb").withColumn("_retry", F.lit(False))
-    # One plan resolves each new record at its position (pass 0) and against the current
-    # state (pass 1), and every previously parked record against the current state; a
-    # record takes its pass-0 outcome unless that is "parked".
-    pend = wh.read("pending_facts").join(recs.select("fact", "id"), ["fact", "id"], "left_anti").select(*FX.RAW_COLS)
-    at_pos = recs.withColumn("_pass", F.lit(0)).withColumn("_retry", F.lit(False))
-    now_new = recs.withColumn("_r", F.lit(C.AFTER_ALL)).withColumn("_pass", F.lit(1)).withColumn("_retry", F.lit(False))
-    now_old = pend.withColumn("_r", F.lit(C.AFTER_ALL)).withColumn("_pass", F.lit(1)).withColumn("_retry", F.lit(True))
-    both = resolve_asof(wh, base, at_pos.unionByName(now_new).unionByName(now_old))
+    ).drop("_fm", "_mfirst", "_bm", "_inb")
+    # One plan resolves each record of the feed at its position (pass 0) and every record against
+    # the current state (pass 1); a record takes its pass-0 outcome unless that is "parked".
+    now = recs.withColumn("_r", F.lit(C.AFTER_ALL)).withColumn("_pass", F.lit(1))
+    both = resolve_asof(wh, base, placed.withColumn("_pass", F.lit(0)).unionByName(now))
     rank = F.when((F.col("_pass") == 0) & (F.col("outcome") != "parked"), 2).when(F.col("_pass") == 1, 1).otherwise(0)
     cols = [c for c in both.columns if c not in ("fact", "id")]
     resolved = (
@@ -315,7 +318,7 @@ def apply_facts(wh: Warehouse, base: Base, chg: DataFrame, at: dt.datetime, dele
     )
     _write_outcomes(wh, resolved, at)
     if delete_policy == "zero":
-        apply_fact_deletes(wh, chg)
+        apply_fact_deletes(wh, chg, resolved)
     return resolved
 
 
@@ -358,11 +361,16 @@ def zeroed_facts(facts: DataFrame, fact: str, deletes: DataFrame) -> DataFrame:
     return j.select(*[F.when(F.col("_del"), F.lit(0)).otherwise(F.col(c)).alias(c) if c == measure else F.col(c) for c in facts.columns])
 
 
-def apply_fact_deletes(wh: Warehouse, chg: DataFrame) -> None:
-    dels = fact_deletes(chg)
-    for fact in ("anotacion", "falta"):
+def apply_fact_deletes(wh: Warehouse, chg: DataFrame, resolved: DataFrame) -> None:
+    """Zero the facts whose last change is a delete, among the records that this batch deletes or loads."""
+    fields = CHANGE_SCHEMA.fieldNames()
+    seen = wh.read("change_log").select(*fields).unionByName(chg.select(*fields))
+    for source, fact in FACT_OF_TABLE.items():
         table, fid = FX.FACT_TABLE[fact], FX.FACT_ID[fact]
-        hit = wh.read(table).join(dels.where(F.col("fact") == fact).select(F.col("id").alias(fid)), fid, "left_semi")
+        loaded = resolved.where((F.col("fact") == fact) & (F.col("outcome") == "loaded")).select("id")
+        touched = C.images(chg, source).where(F.col("operation") == 1).select("id").union(loaded).distinct()
+        dels = C.last_change_any(seen, source).join(touched, "id", "left_semi").where("is_delete").select(F.lit(fact).alias("fact"), "id")
+        hit = wh.read(table).join(dels.select(F.col("id").alias(fid)), fid, "left_semi")
         upsert = FX.upsert_fact_partitions(wh.read(table), zeroed_facts(hit, fact, dels), fid, wh.part_key(table))
         if upsert is not None:
             content, months = upsert
@@ -380,6 +388,10 @@ STEPS = {
 }
 
 
+def _error_text(e: BaseException) -> str:
+    return f"{type(e).__name__}: {e}\n" + "".join(traceback.format_exception(e))
+
+
 def apply_changes(
     spark: SparkSession, wh: Warehouse, base: Base, batch: DataFrame, batch_id: int,
     delete_policy: str = "ignore", fail_tables: frozenset[str] = frozenset(),
@@ -423,7 +435,9 @@ def apply_changes(
     ok_chg = chg.where(~F.col("table_name").isin(*failed)) if failed else chg
     to_log = new_chg.where(~F.col("table_name").isin(*failed)) if failed else new_chg
     # clustered by table so that Parquet statistics let readers of one table skip the rest
-    wh.append("change_log", to_log.withColumn("batch_id", F.lit(batch_id).cast("bigint")).sortWithinPartitions("table_name", "lsn"))
+    to_log = to_log.withColumn("batch_id", F.lit(batch_id).cast("bigint")).sortWithinPartitions("table_name", "lsn")
+    is_fact = F.col("table_name").isin(*FACT_OF_TABLE)
+    wh.append("change_log", to_log.where(~is_fact))
 
     # the dimension steps read the change log and the snapshot, not each other's output,
     # so they run side by side; facts wait for all of them
@@ -433,7 +447,7 @@ def apply_changes(
             continue
         steps[t] = (lambda t=t: STEPS[t](wh, base, ok_chg.where(F.col("table_name") == t), nb))
     for t, e in run_all(steps).items():  # one table failing must not stop the others
-        failed[t] = f"{type(e).__name__}: {e}\n" + "".join(traceback.format_exception(e))
+        failed[t] = _error_text(e)
         log.error("replication of %s failed in batch %s: %s", t, batch_id, e)
     resolved = None
     # parked records wait for a match, a team or a period row; without such changes (or new
@@ -441,7 +455,15 @@ def apply_changes(
     can_release = {"Partidos", "Equipos", "Cuartos", *FACT_OF_TABLE}
     if any(t in tables_present and t not in failed for t in can_release):
         fact_chg = ok_chg.where(~F.col("table_name").isin(*failed)) if failed else ok_chg
-        resolved = apply_facts(wh, base, fact_chg, run_at, delete_policy, batch_id)
+        try:
+            with wh.all_or_nothing():
+                resolved = apply_facts(wh, base, fact_chg, run_at, delete_policy)
+                if any(t in tables_present and t not in failed for t in FACT_OF_TABLE):
+                    wh.append("change_log", to_log.where(is_fact))
+        except Exception as e:  # scores and fouls are resolved together, so both wait for the next batch
+            resolved = None
+            failed |= {t: _error_text(e) for t in FACT_OF_TABLE if t not in failed}
+            log.error("replication of facts failed in batch %s: %s", batch_id, e)
 
     if failed:
         wh.write("deferred_changes", chg.where(F.col("table_name").isin(*failed)))

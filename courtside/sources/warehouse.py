@@ -17,7 +17,8 @@ from __future__ import annotations
 import datetime as dt
 import threading
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,6 +119,19 @@ class Warehouse:
         if rows:
             self._write_manifest(rows)
 
+    @contextmanager
+    def all_or_nothing(self) -> Iterator[None]:
+        """Between begin() and commit(): forget every write of the block if it raises."""
+        with self._lock:
+            parts, written = {t: dict(p) for t, p in self._parts.items()}, len(self._uncommitted)
+        try:
+            yield
+        except BaseException:
+            with self._lock:
+                self._parts = parts
+                del self._uncommitted[written:]
+            raise
+
     def _append_manifest(self, rows: list[tuple]) -> None:
         with self._lock:
             if self._uncommitted is not None:

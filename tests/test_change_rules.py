@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from golden import T0, T1, change, write_feed, write_sources
+from courtside.operators import metrics as MX
 from courtside.operators import reports as R
 from courtside.operators.normalize import normalize_utc
 from courtside.plans.batch import batch_load
 from courtside.plans.replicate import Base, apply_changes
+from courtside.schemas import CHANGE_SCHEMA
 from courtside.sources.changes import read_changes
 from courtside.sources.snapshot import read_sources
 from courtside.sources.warehouse import Warehouse
@@ -149,3 +151,82 @@ def test_failed_table_logs_error_and_is_retried_next_batch(spark, start):
     apply_changes(spark, w, base, feed.limit(0), 1)
     w = Warehouse(spark, w.root)
     assert team(w, 10).nombre == "Hawks"
+
+
+def in_batches(spark, start, batches, policy="ignore"):
+    """The warehouse after each list of changes is applied as a batch of its own."""
+    folder, src, wh = start
+    root = wh.fork(new_location(spark, "batches")).root
+    base = Base(src, AS_OF)
+    for number, changes in enumerate(batches):
+        feed = spark.createDataFrame(changes, CHANGE_SCHEMA)
+        apply_changes(spark, Warehouse(spark, root), base, feed, number, delete_policy=policy)
+    return Warehouse(spark, root)
+
+
+def outcome(w):
+    """Every business value that a cut of the feed could change, and the totals."""
+    tables = {
+        "dim_equipo": ["nk_equipo_id", "nombre", "ciudad", "activo"],
+        "dim_partido": ["nk_partido_id", "fecha_hora", "equipo_local"],
+        "fact_anotacion": ["sk_anotacion", "nk_partido_id", "nk_equipo_id", "puntos", "ts_evento"],
+        "pending_facts": ["fact", "id"],
+        "rejected_facts": ["fact", "id"],
+    }
+    held = MX.record_outcomes(w.read("fact_anotacion"), w.read("fact_falta"), w.read("pending_facts"), w.read("rejected_facts"))
+    metrics = w.read("metrics_replication")
+    totals = MX.table_totals(metrics, MX.replication_summary(metrics, w.read("change_log"), held))
+    return {t: sorted(map(tuple, w.read(t).select(*c).collect()), key=repr) for t, c in tables.items()} | {"totals": sorted(map(tuple, totals.collect()))}
+
+
+def test_results_do_not_depend_on_the_cut(spark, start):
+    late = dt.datetime(2025, 11, 2, 18)
+    score = change(1, 1, 2, "Anotacion", (50, 500, 1, 1, 2, C1, C1), C1)
+    match = change(2, 1, 2, "Partidos", (500, late, 10, 20, 1, None, None, C1, C1), C1)
+    moved = change(3, 1, 4, "Partidos", (500, late + dt.timedelta(days=37), 10, 20, 1, None, None, C1, C1), C1)
+    rename = change(4, 1, 4, "Equipos", (30, "Wolves", "East", None, T0, C1), C1)
+    delete = change(5, 1, 1, "Equipos", (30, "Wolves", "East", None, T0, C1), C1)
+    whole = outcome(in_batches(spark, start, [[score, match, moved, rename, delete]]))
+    assert (50, 500, 10, 2, late) in whole["fact_anotacion"]
+    assert (30, "Wolves", "East", False) in whole["dim_equipo"]
+    assert ("Anotacion", 1, 1, 0) in whole["totals"]
+    # the record waits for its match, and the delete arrives before the older rename
+    assert outcome(in_batches(spark, start, [[score, delete], [match, moved, rename]])) == whole
+    assert outcome(in_batches(spark, start, [[delete], [score], [rename, match, moved]])) == whole
+
+
+def test_zeroing_follows_log_order(spark, start):
+    """Record 2 comes back after its delete and keeps its points; record 1 ends with a delete."""
+    gone = [change(1, 1, 1, "Anotacion", (2, 100, 1, 1, 3, T0, T1), C1), change(3, 1, 1, "Anotacion", (1, 100, 1, 1, 2, T0, C1), C1)]
+    back = [change(2, 1, 2, "Anotacion", (2, 100, 1, 1, 3, T0, C1), C1), change(2, 2, 4, "Anotacion", (1, 100, 1, 1, 2, T0, C1), C1)]
+    for batches in ([gone + back], [gone, back]):
+        assert history(in_batches(spark, start, batches, "zero"))[100] == (4, 5)  # 0 + 3, and 1 of record 4
+
+
+def test_a_failing_fact_pass_waits_and_loses_nothing(spark, start, monkeypatch):
+    from courtside.plans import replicate
+
+    folder, src, wh = start
+    w = wh.fork(new_location(spark, "facts-fail"))
+    base = Base(src, AS_OF)
+    feed = spark.createDataFrame([
+        change(1, 1, 4, "Equipos", (10, "Hawks", None, 1, T0, C1), C1),
+        change(2, 1, 4, "Anotacion", (1, 100, 1, 1, 3, T0, C1), C1),
+    ], CHANGE_SCHEMA)
+    write = replicate._upsert_facts
+
+    def broken(wh, resolved, fact):
+        write(wh, resolved, fact)
+        raise OSError("disk is full")
+
+    with monkeypatch.context() as m:
+        m.setattr(replicate, "_upsert_facts", broken)
+        status = {r.table_name: r.status for r in apply_changes(spark, w, base, feed, 0).collect()}
+    assert status == {"Equipos": "OK", "Anotacion": "ERROR"}
+    w = Warehouse(spark, w.root)
+    assert team(w, 10).nombre == "Hawks" and w.read("fact_anotacion").where("sk_anotacion = 1").first().puntos == 2
+    assert w.read("control_replication").where("table_name = 'Anotacion'").count() == 0
+    apply_changes(spark, w, base, feed.limit(0), 1)
+    w = Warehouse(spark, w.root)
+    assert w.read("fact_anotacion").where("sk_anotacion = 1").first().puntos == 3
+    assert w.read("change_log").where("table_name = 'Anotacion'").count() == 1

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from golden import write_sources
+from golden import ROWS, T0, T1, write_sources
 from courtside.operators import reports as R
 from courtside.operators.reconcile import mismatch_total, reconcile_counts
 from courtside.plans.batch import batch_load, load_counts
@@ -86,3 +86,15 @@ def test_rerun_changes_nothing(spark, loaded):
     wh2 = Warehouse(spark, wh.root)
     assert sorted(tuple(r) for r in load_counts(wh2).collect()) == before
     assert sorted(tuple(r) for r in wh2.read("dim_equipo").collect()) == dims
+
+
+def test_a_rerun_keeps_one_quarantine_row_and_a_mended_row_leaves(spark):
+    """The team's name of 121 letters is made up for the test."""
+    rows = dict(ROWS, equipos=[*ROWS["equipos"], (40, "x" * 121, None, None, T0, T1)])
+    wh = Warehouse(spark, new_location(spark, "quarantine"))
+    for _ in range(2):
+        batch_load(spark, read_sources(spark, write_sources(spark, rows)), wh, AS_OF, desde=T0, hasta=AS_OF)
+        assert [(r.target, r.nk, r.rule) for r in wh.read("quarantine").collect()] == [("dim_equipo", 40, "max_length_120")]
+    rows["equipos"] = [*ROWS["equipos"], (40, "Lynx", None, None, T0, T1)]
+    batch_load(spark, read_sources(spark, write_sources(spark, rows)), wh, AS_OF, desde=T0, hasta=AS_OF)
+    assert wh.read("quarantine").isEmpty()
