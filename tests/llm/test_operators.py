@@ -58,6 +58,16 @@ def test_repeated_passages_leave_their_first_place_only(docs, spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_are_found_where_earlier_documents_hold_their_parts(spark):
+    from courtside.llm.repeated_passages import repeated_passages
+
+    shared = prose(20, 60).split()
+    parts = [shared[:36], shared[24:], shared, shared, shared]
+    rows = [(i, f"{prose(30 + i, 60)} {' '.join(p)} {prose(50 + i, 60)}") for i, p in enumerate(parts)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(3, 2, 60, 120), (4, 2, 60, 120)}
+
+
 def test_compact_windows_match_every_stretch():
     from courtside.llm.repeated_passages import compact_windows
 
