@@ -68,6 +68,16 @@ def test_passages_are_found_where_earlier_documents_hold_their_parts(spark):
     assert {tuple(r) for r in found.collect()} == {(3, 2, 60, 120), (4, 2, 60, 120)}
 
 
+def test_passages_are_joined_across_changed_words(spark):
+    from courtside.llm.repeated_passages import repeated_passages
+
+    words = prose(22, 80).split()
+    changed = [words, words[:40] + ["new"] + words[40:], words[:40] + words[41:], words[:39] + ["two", "new"] + words[41:], words[:35] + ["x"] * 12 + words[47:]]
+    rows = spark.createDataFrame([(i, f"{prose(90 + i, 30)} {' '.join(w)} {prose(100 + i, 30)}") for i, w in enumerate(changed)], "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.end) for r in repeated_passages(rows).where("first_doc_id = 0").collect()}
+    assert found == {(1, 30, 111), (2, 30, 109), (3, 30, 110)}
+
+
 def test_compact_windows_match_every_stretch():
     from courtside.llm.repeated_passages import compact_windows
 
