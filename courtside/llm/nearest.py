@@ -160,8 +160,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     """
     finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
     sound = F.coalesce(F.forall("embedding", finite) & F.exists("embedding", lambda v: v != 0), F.lit(False))
-    vectors = vectors.where(sound).select("vec_id", "embedding")
-    queries = queries.where(sound).select("vec_id", "embedding").dropDuplicates(["vec_id"])
+    # Of rows that repeat a vec_id, the one with the least embedding counts.
+    vectors, queries = (v.where(sound).groupBy("vec_id").agg(F.min("embedding").alias("embedding")) for v in (vectors, queries))
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FITTED_VECTORS).select("embedding").toArrow()["embedding"].to_pylist()
     lengths = [len(v) for v in sample]
     wide = max(sorted(set(lengths)), key=lengths.count, default=1)

@@ -193,6 +193,15 @@ def test_nearest_neighbours(spark):
     assert nearest_neighbours(vectors.limit(0), vectors).count() == 0
 
 
+def test_repeated_vectors_take_one_place(spark):
+    from courtside.llm.nearest import nearest_neighbours
+
+    rows = [(i, [1.0, i / 10]) for i in range(6)] + [(5, [1.0, 0.5])] * 4
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 1"), k=3, share=1.0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [5, 4, 3]
+
+
 def test_fingerprints(docs, spark):
     from courtside.llm.fingerprints import fingerprint, similar_documents, with_signatures
 
