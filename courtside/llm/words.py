@@ -1,6 +1,6 @@
 """Vectorised word and shingle hashing over Arrow string columns.
 
-Words are maximal runs of bytes other than the ASCII white space 0x20 and 0x09-0x0D, with A-Z lower-cased. A whole
+Words are maximal runs of bytes other than the ASCII white space 0x20 and 0x09-0x0D, with A-Z lower-cased if wanted. A whole
 batch is hashed at once with prefix sums of a polynomial modulo 2**64, so no Python object is made for a word.
 """
 
@@ -17,7 +17,8 @@ SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODE = np.arange(1, 257, dtype=np.uint64)
-_CODE[ord("A") : ord("Z") + 1] += np.uint64(32)
+_FOLDED = _CODE.copy()
+_FOLDED[ord("A") : ord("Z") + 1] += np.uint64(32)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _powers: dict[int, np.ndarray] = {}
@@ -64,10 +65,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes of all texts end to end, each text's first index in them, and each word's byte range in its text.
 
-    Null counts as empty.
+    Null counts as empty. Without `fold`, words that differ in the case of A-Z are different.
     """
     raw, at = text_bytes(texts)
     n = len(raw)
@@ -78,7 +79,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_CODE[raw] * _power(_BASE, n), out=sums[1:])
+    np.cumsum((_FOLDED if fold else _CODE)[raw] * _power(_BASE, n), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _power(_INVERSE, n + 1)[starts])
     first = np.searchsorted(starts, at)
     base = np.repeat(at[:-1], np.diff(first))
@@ -94,3 +95,29 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = out * np.uint64(0xD6E8FEB86659FD93) + words[k : len(words) - size + 1 + k]
     return mix(out + np.uint64(size))
+
+
+def largest(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The largest of each text's values, which lie end to end from `first` on; 0 for a text without any."""
+    out = np.zeros(len(first) - 1, dtype=np.int64)
+    some = np.flatnonzero(np.diff(first))
+    if len(some):
+        out[some] = np.maximum.reduceat(values, first[some])
+    return out
+
+
+def distinct_values(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many different values each text has, and how often its commonest one occurs."""
+    values = values.copy()
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+        values[a:b].sort()
+    new = np.append(True, values[1:] != values[:-1])[: len(values)]
+    new[first[:-1][np.diff(first) > 0]] = True
+    starts = np.flatnonzero(new)
+    runs = np.searchsorted(starts, first)
+    return np.diff(runs), largest(np.diff(starts, append=len(values)), runs)
+
+
+def occurrences(found: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many places of each text are marked in `found`."""
+    return np.diff(np.searchsorted(np.flatnonzero(found), first))
