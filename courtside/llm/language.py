@@ -20,6 +20,7 @@ from courtside.llm.words import slices
 WIDTH = 512
 LETTERS = 40
 UNKNOWN = "und"
+_AT_ONCE = 2048  # trigrams whose vectors are multiplied at once
 
 
 @functools.cache
@@ -32,7 +33,7 @@ def _letter_codes() -> np.ndarray:
 
 @functools.cache
 def _trigram_vectors() -> np.ndarray:
-    letters = np.random.default_rng(11).choice(np.array([-1, 1], dtype=np.float32), size=(LETTERS, WIDTH))
+    letters = np.random.default_rng(11).choice(np.array([-1, 1], dtype=np.float32), size=(LETTERS, WIDTH)).astype(np.int8)
     first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
     return (first[:, None, None] * second[None, :, None] * letters[None, None, :]).reshape(-1, WIDTH)
 
@@ -54,15 +55,22 @@ def trigrams(texts: pa.Array) -> Iterator[np.ndarray]:
             yield (own[:-2] * LETTERS + own[1:-1]) * LETTERS + own[2:]
 
 
+def bundled(counts: np.ndarray) -> np.ndarray:
+    """The sum of the trigrams' vectors, each as often as it occurs."""
+    some = np.flatnonzero(counts)
+    total = np.zeros(WIDTH)
+    for at in range(0, len(some), _AT_ONCE):
+        own = some[at : at + _AT_ONCE]
+        total += counts[own].astype(np.float32) @ _trigram_vectors()[own].astype(np.float32)
+    return total
+
+
 def text_vectors(texts: pa.Array) -> np.ndarray:
     """The bundled trigram vectors of each text; zero for texts without letters."""
-    vectors = _trigram_vectors()
     out = np.zeros((len(texts), WIDTH), dtype=np.float32)
     for i, grams in enumerate(trigrams(texts)):
         if len(grams):
-            counts = np.bincount(grams)
-            some = np.flatnonzero(counts)
-            out[i] = counts[some].astype(np.float32) @ vectors[some]
+            out[i] = bundled(np.bincount(grams))
     return out
 
 
@@ -74,8 +82,7 @@ def _profile_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             own = counts.setdefault(lang, np.zeros(LETTERS**3, dtype=np.int64))
             np.add.at(own, grams, 1)
     for lang, own in counts.items():
-        total = own.astype(np.float64) @ _trigram_vectors()
-        yield pa.record_batch([pa.array([lang] * WIDTH), pa.array(np.arange(WIDTH)), pa.array(total)], names=["lang", "place", "total"])
+        yield pa.record_batch([pa.array([lang] * WIDTH), pa.array(np.arange(WIDTH)), pa.array(bundled(own))], names=["lang", "place", "total"])
 
 
 def language_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:

@@ -7,17 +7,18 @@
 3. Representatives with an equal band share a bucket. In a bucket, candidates are drawn as a star: each member is
    paired with the centre only, so a bucket of n members yields n - 1 pairs.
 4. Candidates are confirmed by the exact overlap of their sets, and links are joined into components.
-5. Where a bucket still holds several components, its members are compared with up to CENTRES further centres outside
-   their own component. Buckets of up to CENTRES + 1 members are thereby compared completely.
+5. Where a bucket still holds several components, all its members are compared with each other: in buckets of up to SMALL
+   members pair by pair, in larger ones by an exact similarity join on each set's rarest shingles.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
@@ -26,7 +27,9 @@ from courtside.llm.words import hashed_words, mix, shingles, slices
 
 BANDS = 24
 ROWS = 4
-CENTRES = 16
+SMALL = 17
+# Sets are dealt into classes of size, each this much larger than the one before.
+SIZE_STEP = 1.1
 
 _BINS = BANDS * ROWS
 _LOWER = np.array([-(-(i << 64) // _BINS) for i in range(_BINS)], dtype=np.uint64)
@@ -119,6 +122,43 @@ def _pairs(members: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _pairs_by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of `members` (node, n, component) of different components that can be similar enough. None is missed.
+
+    Shingles are ordered from rare to frequent. Two sets of sizes n and m that share at least k shingles share one among
+    the first n - k + 1 of one and the first m - k + 1 of the other. As k depends on both sizes, a set is listed once for
+    each class of sizes that its partner can have, with only as many shingles as that class calls for. What all texts of
+    one template share comes too late in the order to be listed. In each group the largest component is compared with
+    the others only, never with itself.
+    """
+    held = sets.join(members, "node").select("node", "n", "component", F.explode("members").alias("shingle"))
+    across = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    ordered = held.join(across, "shingle").groupBy("node", "n", "component").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("across"))
+
+    def size_class(n: Column) -> Column:
+        return F.floor(F.log(n) / math.log(SIZE_STEP)).cast("int")
+
+    n = F.col("n")
+    smallest = F.ceil(n * percent / 100)
+    listed = ordered.withColumn("own", size_class(n)).withColumn("other", F.explode(F.sequence(size_class(smallest), size_class(n * 100 / percent))))
+    least_partner = F.greatest(smallest, F.floor(F.pow(F.lit(SIZE_STEP), "other")))
+    shared = F.ceil((n + least_partner) * percent / (100 + percent) - 1e-6)
+    # Shingles that only one component holds come first of all, and need no partner.
+    first = F.greatest(F.lit(0), F.size("across") - shared + 1).cast("int")
+    listed = settled(listed.select("node", "n", "component", "own", "other", F.explode(F.slice("across.shingle", F.lit(1), first)).alias("shingle")))
+    key = ["own", "other", "shingle"]
+    group = [F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "shingle"]
+    largest = listed.groupBy(*group, "component").count().groupBy("x", "y", "shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1")
+    rest = listed.select("node", "n", "component", *key, *group[:2]).join(largest, ["x", "y", "shingle"]).where("component <> largest")
+    a, b = rest.alias("a"), listed.alias("b")
+    return (
+        a.join(b, F.expr("a.own = b.other AND a.other = b.own AND a.shingle = b.shingle AND a.component <> b.component"))
+        .where(100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
+        .select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents of `docs` (doc_id, text, any other columns) whose shingle sets are similar.
 
@@ -157,18 +197,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     found = connected_components(links)
 
     member = buckets.select("bucket", "node", "n").join(found, "node", "left").select("bucket", "node", "n", F.coalesce("component", "node").alias("component"))
-    open_buckets = member.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where("low <> high AND size > 2")
-    member = settled(member.join(open_buckets.select("bucket"), "bucket"))
-    order = Window.partitionBy("bucket").orderBy(F.xxhash64("node", "bucket"), "node")
-    centres = (
-        member.withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= CENTRES)
-        .select("bucket", F.col("node").alias("centre"), F.col("n").alias("centre_n"), F.col("component").alias("centre_component"))
-    )
-    apart = member.join(centres, "bucket").where("component <> centre_component").select("bucket", "node", "n", "centre", "centre_n")
+    split = member.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where("low <> high AND size > 2")
+    member = settled(member.join(split.select("bucket", "size"), "bucket"))
+    small, large = member.where(F.col("size") <= SMALL), member.where(F.col("size") > SMALL)
+    others = small.select("bucket", F.col("node").alias("centre"), F.col("n").alias("centre_n"), F.col("component").alias("centre_component"))
     second = (
-        apart.where(100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n"))
-        .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
+        small.join(others, "bucket")
+        .where("component <> centre_component AND node > centre")
+        .where(100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n"))
+        .select(F.col("node").alias("a"), F.col("centre").alias("b"))
+        .unionAll(_pairs_by_rare_shingles(large.select("node", "n", "component").distinct(), sets, percent))
         .distinct()
     )
     more = _confirmed(second.join(first, ["a", "b"], "left_anti"), sets, percent)

@@ -222,3 +222,24 @@ def test_url_rules(spark):
     got = [(r.url, r.rule, r.verdict) for r in judge_urls(pages, rules).collect()]
     wanted = {urls[0]: ("a.org/x", "allow"), urls[1]: ("a.org/", "block")}
     assert len(got) == 8 and all((rule, verdict) == wanted.get(u, (None, "allow")) for u, rule, verdict in got)
+
+
+def test_every_link_among_texts_of_one_template(spark):
+    """3,000 different texts of one template, half of them changed so little from another that they must be linked."""
+    from courtside.llm.near_duplicates import near_duplicates
+
+    r = random.Random(8)
+    template, texts = prose(9, 170).split(), []
+    for i in range(1500):
+        own = list(template)
+        own[60:90] = prose(1000 + i, 30).split()
+        near = list(own)
+        for k in range(r.randint(1, 9)):
+            near[r.randrange(170)] = f"changed{i}x{k}"
+        texts += [" ".join(own), " ".join(near)]
+    sets = [shingled(t, 2) for t in texts]
+    pairs = [(2 * i, 2 * i + 1) for i in range(1500) if len(sets[2 * i] & sets[2 * i + 1]) * 100 >= 80 * len(sets[2 * i] | sets[2 * i + 1])]
+    assert len(pairs) > 1000 and len(sets[0] & sets[2]) * 100 < 75 * len(sets[0] | sets[2])
+    found = {x.doc_id: x.component_id for x in near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2).collect()}
+    assert [found[a] == found[b] for a, b in pairs] == [True] * len(pairs)
+    assert all(found[2 * i] == 2 * i and found[2 * i + 1] in (2 * i, 2 * i + 1) for i in range(1500))
