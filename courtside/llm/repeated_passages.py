@@ -36,6 +36,8 @@ MARGIN = 2 * RUN + DRIFT + 2
 # Words on each side of a seed that decide whether two documents share a passage there.
 AROUND = 98
 BLOCK = 2048
+# Bits of the filter that keeps most seeds of a single document out of the shuffle: 16 MB, whatever the input's size.
+FILTER_BITS = 1 << 27
 
 _PART = pa.list_(pa.struct([(c, pa.int32()) for c in ("a_low", "a_high", "b_low", "b_high", "least", "most")]))
 
@@ -65,7 +67,9 @@ def compact_windows(hashes: np.ndarray, doc: np.ndarray, span: int) -> tuple[np.
     return first, least, last + span - 1
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seeds(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Each text's seeds: doc_id, hash and place. With a filter `wanted`, only those whose hash may be in it; without, each
+    hash once a text."""
     for batch in batches:
         for start, end in slices(batch.column(1)):
             words, first, _, _ = hashed_words(batch.column(1)[start:end])
@@ -77,11 +81,40 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc, hashes = np.repeat(rows, sizes), np.concatenate(runs)
             _, least, _ = compact_windows(hashes, doc, SPAN)
             least = np.unique(least)
+            if wanted is None:
+                order = least[np.lexsort((hashes[least], doc[least]))]
+                least = order[np.append(True, (hashes[order[1:]] != hashes[order[:-1]]) | (doc[order[1:]] != doc[order[:-1]]))[: len(order)]]
+            else:
+                bit = hashes[least] % np.uint64(FILTER_BITS)
+                least = least[(wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0]
             place = least - np.repeat(np.cumsum(sizes) - sizes, sizes)[least]
             columns = [batch.column(0)[start:end].take(pa.array(doc[least])), pa.array(hashes[least].view(np.int64)), pa.array(place.astype(np.int32))]
             yield pa.record_batch(columns, names=["doc_id", "hash", "place"])
 
 
+def _filter_of(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of FILTER_BITS bits in which the bit of every hash is set."""
+    bit = F.pmod("hash", F.lit(FILTER_BITS)) + 1
+    parts = hashes.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    out = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for r in parts.collect():
+        own = np.frombuffer(r.bits, dtype=np.uint8)
+        out[(r.part - 1) * len(own) : r.part * len(own)] = own
+    return out
+
+
+def common_seeds(docs: DataFrame) -> DataFrame:
+    """The seeds (doc_id, hash, place) that several rows of `docs` have.
+
+    Few seeds have more than one holder. Their hashes are found first, from the hashes alone; then the texts are read
+    again, and only seeds that pass a filter of these hashes are moved.
+    """
+    kinds = "doc_id long, hash long, place int"
+    several = settled(docs.mapInArrow(_seeds, kinds).groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1").select("hash"))
+    wanted = docs.sparkSession.sparkContext.broadcast(_filter_of(several))
+    return settled(docs.mapInArrow(lambda batches: _seeds(batches, wanted.value), kinds).join(several, "hash").select("doc_id", "hash", "place"))
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The word hashes, shortened to 32 bits, of the wanted stretches (low, high) of each row's text."""
     for batch in batches:
@@ -282,7 +315,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     have no passages. Rows that repeat a doc_id count as one document.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    seeds = settled(docs.mapInArrow(_seeds, "doc_id long, hash long, place int"))
+    seeds = common_seeds(docs)
     keepers = (
         seeds.groupBy("hash")
         .agg(F.min(F.struct("doc_id", "place")).alias("k"), F.max("doc_id").alias("last"), F.count("*").alias("holders"))
