@@ -14,20 +14,22 @@ from courtside.llm.personal_data import train_tagger, without_personal_data
 from courtside.llm.repeated_passages import without_repeats
 from courtside.workspace import new_location
 
-# Below this likeness to every learned language, a text is noise. Texts of a few words reach it.
+# Below this likeness to every learned language, a text is noise. Shorter texts have too few letters to tell; they stay.
 LEAST_LIKENESS = 0.05
+LEAST_CHARACTERS = 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those unlike every language of the corpus."""
     found = docs.withColumn("_language", language_of(F.col("text"), language_profiles(docs)))
-    return found.where((F.col("_language.lang") != UNKNOWN) & (F.col("_language.score") >= LEAST_LIKENESS)).select(*docs.columns)
+    likely = (F.col("_language.score") >= LEAST_LIKENESS) | (F.length("text") < LEAST_CHARACTERS)
+    return found.where((F.col("_language.lang") != UNKNOWN) & likely).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group, and one row of each id; rows with a null id stay."""
+    """Keep the document with the smallest id of each group, and one row of each id and text; rows with a null id stay."""
     gone = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    kept = docs.where("doc_id IS NOT NULL").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    kept = docs.where("doc_id IS NOT NULL").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
     return kept.select(*docs.columns).unionAll(docs.where("doc_id IS NULL"))
 
 
