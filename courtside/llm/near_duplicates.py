@@ -28,6 +28,8 @@ from courtside.llm.words import hashed_words, mix, shingles, slices
 BANDS = 24
 ROWS = 4
 SMALL = 17
+# Bits of a set's parity sketch, in words of 64.
+PARITY_WORDS = 8
 # Sets are dealt into classes of size, each this much larger than the one before.
 SIZE_STEP = 1.1
 
@@ -94,7 +96,10 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             sets = list(shingle_sets(texts[start:end], size))
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             members = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets).view(np.int64)))
-            yield pa.record_batch([ids[start:end], members], names=["node", "members"])
+            odd = [np.bincount((s % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1 for s in sets]
+            parity = np.packbits(np.array(odd, dtype=np.uint8), axis=1).view(np.int64)
+            parity = pa.ListArray.from_arrays(np.arange(0, parity.size + 1, PARITY_WORDS, dtype=np.int32), pa.array(parity.ravel()))
+            yield pa.record_batch([ids[start:end], members, parity], names=["node", "members", "parity"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -131,9 +136,13 @@ def _pairs_by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -
     one template share comes too late in the order to be listed. In each group the largest component is compared with
     the others only, never with itself.
     """
-    held = sets.join(members, "node").select("node", "n", "component", F.explode("members").alias("shingle"))
+    held = sets.join(members, "node").select("node", "n", "component", "parity", F.explode("members").alias("shingle"))
     across = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    ordered = held.join(across, "shingle").groupBy("node", "n", "component").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("across"))
+    ordered = (
+        held.join(across, "shingle")
+        .groupBy("node")
+        .agg(*(F.first(c).alias(c) for c in ("n", "component", "parity")), F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("across"))
+    )
 
     def size_class(n: Column) -> Column:
         return F.floor(F.log(n) / math.log(SIZE_STEP)).cast("int")
@@ -145,15 +154,28 @@ def _pairs_by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -
     shared = F.ceil((n + least_partner) * percent / (100 + percent) - 1e-6)
     # Shingles that only one component holds come first of all, and need no partner.
     first = F.greatest(F.lit(0), F.size("across") - shared + 1).cast("int")
-    listed = settled(listed.select("node", "n", "component", "own", "other", F.explode(F.slice("across.shingle", F.lit(1), first)).alias("shingle")))
-    key = ["own", "other", "shingle"]
+    parity = [f"parity{i}" for i in range(PARITY_WORDS)]
+    listed = settled(
+        listed.select(
+            "node", "n", "component", "own", "other", (n - F.size("across")).alias("before"),
+            *(F.col("parity")[i].alias(c) for i, c in enumerate(parity)),
+            F.posexplode(F.slice("across.shingle", F.lit(1), first)).alias("place", "shingle"),
+        ).withColumn("left", F.col("n") - F.col("before") - F.col("place")).drop("before", "place")
+    )
     group = [F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "shingle"]
     largest = listed.groupBy(*group, "component").count().groupBy("x", "y", "shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1")
-    rest = listed.select("node", "n", "component", *key, *group[:2]).join(largest, ["x", "y", "shingle"]).where("component <> largest")
-    a, b = rest.alias("a"), listed.alias("b")
+    rest = listed.select("*", *group[:2]).join(largest, ["x", "y", "shingle"]).where("component <> largest")
+    # Sets that differ in few shingles also differ in few bits of their parities, whatever they share. And of two sets
+    # whose first common shingle comes late, too few are left to be similar.
+    apart = " + ".join(f"bit_count(a.{c} ^ b.{c})" for c in parity)
+    likely = f"""
+        a.own = b.other AND a.other = b.own AND a.shingle = b.shingle AND a.component <> b.component
+        AND 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)
+        AND {100 + percent} * least(a.left, b.left) >= {percent} * (a.n + b.n)
+        AND {100 + percent} * ({apart}) <= {100 - percent} * (a.n + b.n)
+    """
     return (
-        a.join(b, F.expr("a.own = b.other AND a.other = b.own AND a.shingle = b.shingle AND a.component <> b.component"))
-        .where(100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
+        rest.alias("a").join(listed.alias("b"), F.expr(likely))
         .select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b"))
         .distinct()
     )
@@ -189,7 +211,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sets = settled(
         docs.select("doc_id", "text")
         .join(wanted, "doc_id", "left_semi")
-        .mapInArrow(lambda batches: _sets(batches, shingle_words), "node long, members array<long>")
+        .mapInArrow(lambda batches: _sets(batches, shingle_words), "node long, members array<long>, parity array<long>")
     )
     links = settled(_confirmed(first, sets, percent))
     # Documents that repeat an id with another text are linked through that id.
