@@ -47,6 +47,7 @@ from courtside.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+AT = ("_at", "_at_seq")  # an image's position in the log; records of the snapshot come before all changes
 FACT_OF_TABLE = {"Anotacion": "anotacion", "Falta": "falta"}
 MESSAGE_MAX = 800
 
@@ -68,7 +69,8 @@ class Base:
         matches, _ = split_by_rules(N.normalize_matches(X.extract_matches(src.partidos, src.equipos, src.localidades)), "dim_partido", "nk_partido_id", at)
         # dimension-sized and read by every batch: materialized once, in the checkpoint folder
         self.team_names = teams.select("nk_equipo_id", "nombre").checkpoint()
-        self.team_ids = self.team_names.select(F.col("nk_equipo_id").alias("id"))
+        players, _ = split_by_rules(N.normalize_players(X.extract_players(src.jugadores, src.equipos)), "dim_jugador", "nk_jugador_id", at)
+        self.player_ids = players.select("nk_jugador_id").checkpoint()
         self.matches = matches.select(
             F.col("nk_partido_id").alias("id_Partido"),
             F.struct(F.col("id_local").alias("id_Local"), F.col("fecha_hora").alias("FechaHora")).alias("m"),
@@ -208,10 +210,12 @@ def resolve_asof(wh: Warehouse, base: Base, recs: DataFrame) -> DataFrame:
 
     At position r: the match is its latest image at or below r, else the
     loaded match; the period rows are the snapshot's plus the images at or
-    below r; a team exists when loaded or inserted at or below r.  Adds the
-    resolved columns and outcome/reason as the batch load does.
+    below r; a player counts when loaded or inserted at or below r.  The
+    record's team must exist by now: a record that waits for it keeps the match
+    and period of its own position.  Adds the resolved columns and
+    outcome/reason as the batch load does.
     """
-    rk = ["fact", "id", "_pass"]
+    rk = ["fact", "id", *AT, "_pass"]
     hist_matches = _history(wh, "Partidos")
     r = C.asof_value(
         recs, rk, "id_partido", "_r", hist_matches, "id_Partido",
@@ -239,99 +243,95 @@ def resolve_asof(wh: Warehouse, base: Base, recs: DataFrame) -> DataFrame:
         .withColumn("cuarto", F.col("_per.nro").cast("int"))
         .withColumn("ts_evento", F.col("_m.FechaHora"))
     )
-    # a team exists at r when it was loaded, or first inserted at or below r
-    first_team = _history(wh, "Equipos").groupBy(F.col("id_Equipo").alias("_tid")).agg(F.min("lsn").alias("_tfirst"))
-    teams_known = base.team_ids.select(F.col("id").alias("_tid"), F.lit(C.BEFORE_ALL).alias("_tfirst")).unionByName(first_team)
-    teams_known = teams_known.groupBy("_tid").agg(F.min("_tfirst").alias("_tfirst"))
-    r = r.join(teams_known, r["nk_equipo_id"] == teams_known["_tid"], "left")
-    team_exists = F.col("_tfirst").isNotNull() & (F.col("_tfirst") <= F.col("_r"))
+    # a player counts when loaded, or first inserted at or below r
+    late = _history(wh, "Jugadores").join(base.player_ids, F.col("id_Jugador") == F.col("nk_jugador_id"), "left_anti")
+    late = late.groupBy(F.col("id_Jugador").alias("_late")).agg(F.min("lsn").alias("_since"))
     # surrogate keys from the current dimensions
     mk = wh.read("dim_partido").select(F.col("nk_partido_id").alias("_mk"), "sk_partido")
     tk = wh.read("dim_equipo").select(F.col("nk_equipo_id").alias("_tk"), "sk_equipo")
     pk = wh.read("dim_jugador").select(F.col("nk_jugador_id").alias("_pk"), "sk_jugador")
     r = r.join(mk, r["id_partido"] == mk["_mk"], "left").join(tk, r["nk_equipo_id"] == tk["_tk"], "left").join(pk, r["id_jugador"] == pk["_pk"], "left")
+    r = r.join(late, r["id_jugador"] == late["_late"], "left")
+    known = F.col("_pk").isNotNull() & (F.col("_since").isNull() | (F.col("_since") <= F.col("_r")))
     r = (
         r.withColumn("match_found", F.col("match_found") & F.col("sk_partido").isNotNull())
-        .withColumn("sk_equipo", F.when(team_exists, F.col("sk_equipo")))
-        .withColumn("nk_jugador_id", F.when(F.col("_pk").isNotNull(), F.col("id_jugador")))
-        .drop("_m", "_n_teams", "_per", "_tid", "_tfirst", "_mk", "_tk", "_pk")
+        .withColumn("nk_jugador_id", F.when(known, F.col("id_jugador")))
+        .withColumn("sk_jugador", F.when(known, F.col("sk_jugador")))
+        .drop("_m", "_n_teams", "_per", "_mk", "_tk", "_pk", "_late", "_since")
     )
     return FX.outcome_of(r)
 
 
-def fact_changes(chg: DataFrame) -> DataFrame:
-    """Last insert or after-image per record among this batch's fact changes, as raw records."""
+def fact_images(chg: DataFrame) -> DataFrame:
+    """Every insert and after-image of a scoring or foul record, as a raw record with its position."""
     parts = []
     for table, fact in FACT_OF_TABLE.items():
         measure = "total_anotaciones" if fact == "anotacion" else "total_falta"
-        im = C.filter_ops(C.images(chg, table)).select(
+        parts.append(C.filter_ops(C.images(chg, table)).select(
             F.lit(fact).alias("fact"), "id", "id_partido", "id_jugador", "id_cuarto", F.col(measure).alias("measure"),
             "FechaCrea", "FechaActualiza", F.col("lsn").alias("_lsn"), F.col("seq").alias("_seq"),
-        )
-        parts.append(im)
-    allc = parts[0].unionByName(parts[1])
-    last = allc.groupBy("fact", "id").agg(F.max_by(F.struct(*[c for c in allc.columns if c not in ("fact", "id")]), F.struct("_lsn", "_seq")).alias("_x"))
-    return last.select("fact", "id", "_x.*")
+        ))
+    return parts[0].unionByName(parts[1])
 
 
-def stored_positions(wh: Warehouse, ids: DataFrame) -> DataFrame:
-    """Newest position already applied to each (fact, id): the last of its changes in earlier batches.
+def images_to_resolve(wh: Warehouse, chg: DataFrame) -> DataFrame:
+    """All images, old and new, of the records that this batch changes or that are still parked.
 
-    Records loaded by a batch load carry no position (any change is newer).
-    The change log holds every applied change, so this reads the log's fact
-    changes, which grow with the feed, instead of the fact tables.  The log
-    takes this batch's fact changes only after they are applied.
+    A record's fact is its last image that loads, which need not be the newest one, and an image may
+    have waited for its match. So a touched record is resolved anew from all its images, and the
+    outcome does not depend on the batches that they came in.
     """
-    log_ = wh.read("change_log").where(F.col("table_name").isin(*FACT_OF_TABLE) & F.col("operation").isin(*C.UPSERT_OPS))
-    prev = log_.select(
-        F.when(F.col("table_name") == "Anotacion", "anotacion").otherwise("falta").alias("fact"),
-        F.coalesce(F.col("anotacion.id"), F.col("falta.id")).alias("id"),
-        F.col("lsn").alias("_lsn"), F.col("seq").alias("_seq"),
-    )
-    return prev.join(ids, ["fact", "id"], "left_semi").groupBy("fact", "id").agg(F.max(F.struct("_lsn", "_seq")).alias("_stored"))
+    new = fact_images(chg)
+    pending = wh.read("pending_facts").select(*FX.RAW_COLS)
+    touched = new.select("fact", "id").unionByName(pending.select("fact", "id")).distinct()
+    # the log takes this batch's fact changes only after they are applied
+    logged = fact_images(wh.read("change_log")).join(touched, ["fact", "id"], "left_semi") if wh.has("change_log") else new.limit(0)
+    snapshot = pending.where("_lsn IS NULL")
+    images = new.unionByName(logged).unionByName(snapshot)
+    images = images.withColumn(AT[0], F.coalesce("_lsn", F.lit(C.BEFORE_ALL))).withColumn(AT[1], F.coalesce("_seq", F.lit(-1)))
+    return images.dropDuplicates(["fact", "id", *AT])
 
 
 def apply_facts(wh: Warehouse, base: Base, chg: DataFrame, at: dt.datetime, delete_policy: str = "ignore") -> DataFrame:
-    """Load this batch's fact changes and retry parked records; returns the resolved records."""
-    recs = fact_changes(chg)
-    stored = stored_positions(wh, recs.select("fact", "id"))
-    recs = recs.join(stored, ["fact", "id"], "left").where(
-        newer_than(F.col("_lsn"), F.col("_seq"), F.col("_stored._lsn"), F.col("_stored._seq"))
-    ).select(*FX.RAW_COLS, F.lit(False).alias("_retry"))
-    parked = wh.read("pending_facts").join(recs.select("fact", "id"), ["fact", "id"], "left_anti")
-    recs = recs.unionByName(parked.select(*FX.RAW_COLS, F.lit(True).alias("_retry")))
-    # position of resolution: the change's, or its match's first insert when that is later
+    """Load this batch's fact changes and retry parked records; returns each record's newest image, resolved."""
+    recs = images_to_resolve(wh, chg)
+    # position of resolution: the image's, or its match's first insert when that is later
     first_match = _history(wh, "Partidos").groupBy(F.col("id_Partido").alias("_fm")).agg(F.min("lsn").alias("_mfirst"))
     in_base = base.matches.select(F.col("id_Partido").alias("_bm"), F.lit(True).alias("_inb"))
-    placed = recs.where("_lsn IS NOT NULL").join(first_match, F.col("id_partido") == F.col("_fm"), "left").join(in_base, F.col("id_partido") == F.col("_bm"), "left")
+    placed = recs.join(first_match, F.col("id_partido") == F.col("_fm"), "left").join(in_base, F.col("id_partido") == F.col("_bm"), "left")
     placed = placed.withColumn(
-        "_r", F.when(F.col("_inb") | F.col("_mfirst").isNull(), F.col("_lsn")).otherwise(F.greatest(F.col("_lsn"), F.col("_mfirst")))
+        "_r", F.when(F.col("_inb") | F.col("_mfirst").isNull(), F.col(AT[0])).otherwise(F.greatest(F.col(AT[0]), F.col("_mfirst")))
     ).drop("_fm", "_mfirst", "_bm", "_inb")
-    # One plan resolves each record of the feed at its position (pass 0) and every record against
-    # the current state (pass 1); a record takes its pass-0 outcome unless that is "parked".
+    # One plan resolves each image at its position (pass 0) and against the current state (pass 1);
+    # an image takes its pass-0 outcome unless that is "parked".
     now = recs.withColumn("_r", F.lit(C.AFTER_ALL)).withColumn("_pass", F.lit(1))
     both = resolve_asof(wh, base, placed.withColumn("_pass", F.lit(0)).unionByName(now))
     rank = F.when((F.col("_pass") == 0) & (F.col("outcome") != "parked"), 2).when(F.col("_pass") == 1, 1).otherwise(0)
-    cols = [c for c in both.columns if c not in ("fact", "id")]
-    resolved = (
-        both.groupBy("fact", "id").agg(F.max_by(F.struct(*cols), rank).alias("_x")).select("fact", "id", "_x.*").checkpoint()
-    )
-    _write_outcomes(wh, resolved, at)
+    row = F.struct(*[c for c in both.columns if c not in ("fact", "id", *AT)])
+    images = both.groupBy("fact", "id", *AT).agg(F.max_by(row, rank).alias("_x"))
+    position = F.struct(*AT)
+    records = images.groupBy("fact", "id").agg(
+        F.max_by("_x", position).alias("_last"),
+        F.max_by("_x", F.when(F.col("_x.outcome") == "loaded", position)).alias("_loads"),
+    ).checkpoint()
+    last = records.select("fact", "id", "_last.*")
+    loads = records.where("_loads IS NOT NULL").select("fact", "id", "_loads.*")
+    _write_outcomes(wh, last, loads, at)
     if delete_policy == "zero":
-        apply_fact_deletes(wh, chg, resolved)
-    return resolved
+        apply_fact_deletes(wh, chg, loads)
+    return last
 
 
-def _write_outcomes(wh: Warehouse, resolved: DataFrame, at: dt.datetime) -> None:
-    """Add new seconds to the time dimension, then upsert loaded facts and rewrite the pending and
-    rejected tables side by side."""
+def _write_outcomes(wh: Warehouse, last: DataFrame, loads: DataFrame, at: dt.datetime) -> None:
+    """Add new seconds to the time dimension, then upsert the facts that load and rewrite the pending
+    and rejected tables by each record's newest image, side by side."""
     tasks = {}
     for fact in ("anotacion", "falta"):
-        tasks[FX.FACT_TABLE[fact]] = (lambda fact=fact: _upsert_facts(wh, resolved, fact))
+        tasks[FX.FACT_TABLE[fact]] = (lambda fact=fact: _upsert_facts(wh, loads, fact))
     for outcome, held_table in (("parked", "pending_facts"), ("rejected", "rejected_facts")):
-        tasks[held_table] = (lambda o=outcome, t=held_table: wh.write(t, FX.replace_held(wh.read(t), resolved, o, F.lit(at).cast("timestamp_ntz"))))
+        tasks[held_table] = (lambda o=outcome, t=held_table: wh.write(t, FX.replace_held(wh.read(t), last, o, F.lit(at).cast("timestamp_ntz"))))
     # each new event second goes into the time dimension before the facts that use it
-    secs = resolved.where(F.col("outcome") == "loaded").select(F.col("ts_evento").alias("ts"))
+    secs = loads.select(F.col("ts_evento").alias("ts"))
     wh.append("dim_tiempo", new_time_rows(secs, wh.read("dim_tiempo")))
     run_all_or_raise(tasks)
 

@@ -25,14 +25,9 @@ BUSINESS = {
 }
 
 
-def state(w: Warehouse, player_keys: bool = True):
-    """Business columns of every table; player keys of facts are copied at load time, so a cut
-    of the feed may load a record before its (late) player exists: `player_keys=False` leaves them out."""
-    out = {}
-    for t, c in BUSINESS.items():
-        cols = [x for x in c if player_keys or x != "nk_jugador_id"]
-        out[t] = sorted(map(tuple, w.read(t).select(*cols).collect()), key=repr)
-    return out
+def state(w: Warehouse):
+    """Business columns of every table."""
+    return {t: sorted(map(tuple, w.read(t).select(*c).collect()), key=repr) for t, c in BUSINESS.items()}
 
 
 def summary(w: Warehouse):
@@ -61,7 +56,7 @@ def test_cut_feed_equals_one_batch(spark, sf0001, replayed):
         part = feed.where((F.col("commit_ts") >= F.lit(lo)) & (F.col("commit_ts") < F.lit(hi)))
         apply_changes(spark, Warehouse(spark, w.root), base, part, i)
     w = Warehouse(spark, w.root)
-    assert state(w, player_keys=False) == state(replayed, player_keys=False)
+    assert state(w) == state(replayed)
     got = {r[0]: r[2:] for r in summary(w)}
     want = {r[0]: r[2:] for r in summary(replayed)}
     assert got == want
@@ -111,7 +106,7 @@ def test_a_failing_step_loses_nothing(spark, sf0001, replayed, monkeypatch):
     assert w.read("control_replication").where("table_name = 'Equipos'").count() == 0
     apply_changes(spark, w, base, feed.limit(0), 1)
     w = Warehouse(spark, w.root)
-    assert state(w, player_keys=False)["dim_equipo"] == state(replayed, player_keys=False)["dim_equipo"]
+    assert state(w)["dim_equipo"] == state(replayed)["dim_equipo"]
     assert w.read("control_replication").where("table_name = 'Equipos'").count() == 1
 
 
