@@ -23,7 +23,7 @@ from courtside.operators import reports as R
 from courtside.operators import normalize as N
 from courtside.operators.reconcile import mismatch_total, reconcile_counts
 from courtside.operators.windows import event_window, filter_audit_window
-from courtside.plans.batch import batch_load, load_counts
+from courtside.plans.batch import batch_load, correct_facts, load_counts
 from courtside.sources.snapshot import SourceTables, read_sources, snapshot_profile
 from courtside.sources.warehouse import Warehouse
 from courtside.workspace import new_location
@@ -31,7 +31,7 @@ from courtside.session import configure
 from courtside.operators import cdc as C
 from courtside.operators import metrics as MX
 from courtside.plans import refresh as RF
-from courtside.plans.replicate import Base, apply_changes, fact_deletes, team_upserts, zeroed_facts
+from courtside.plans.replicate import Base, apply_changes, fact_deletes, fact_images, team_upserts, zeroed_facts
 from courtside.schemas import FEED_TABLES
 from courtside.sources.changes import lsn_bounds, read_changes, read_range
 from courtside.sources.snapshot import table_path
@@ -517,31 +517,11 @@ def retry_late_facts(spark, sf_dir):
 
 
 def upsert_facts(spark, sf_dir):
-    """Corrections of stored scoring facts: the latest corrected image per record replaces its fact.
-
-    The corrected rows are written with the partition upsert (only the months
-    the rows are in or leave are rewritten); a NULL measure in an image keeps
-    the stored value.  Returns the corrected records after the rewrite.
-    """
-    s = sources(spark, sf_dir)
-    f = C.dedupe(feed(spark, sf_dir))
-    img = C.images(f, "Anotacion").where(F.col("operation") == 4)
-    last = C.last_per_key(img.select("id", "total_anotaciones", "lsn", "seq"), ["id"])
-    last = last.join(s.anotaciones.select("id"), "id", "left_semi")
+    """Points of every stored scoring fact that the feed corrects, after its record's last image that loads replaced it."""
+    images = fact_images(C.dedupe(feed(spark, sf_dir)).where("table_name = 'Anotacion' AND operation = 4"))
     wh = full_load_warehouse(spark, sf_dir).fork(new_location(spark, "corrections"))
-    facts = wh.read("fact_anotacion")
-    hit = facts.join(last.select(F.col("id").alias("sk_anotacion"), F.col("total_anotaciones").alias("_new"), "lsn", "seq"), "sk_anotacion")
-    corrected = hit.select(
-        *[F.coalesce(F.col("_new"), F.col("puntos")).alias("puntos") if c == "puntos"
-          else F.col("lsn").alias("_lsn") if c == "_lsn" else F.col("seq").alias("_seq") if c == "_seq" else F.col(c)
-          for c in facts.columns]
-    )
-    upsert = FX.upsert_fact_partitions(facts, corrected, "sk_anotacion", wh.part_key("fact_anotacion"))
-    if upsert is not None:
-        content, parts = upsert
-        wh.write("fact_anotacion", content, parts=parts)
-    ids = last.select(F.col("id").alias("sk_anotacion"))
-    return wh.read("fact_anotacion").join(ids, "sk_anotacion", "left_semi").select("sk_anotacion", "puntos")
+    correct_facts(wh, images, sources(spark, sf_dir), "anotacion")
+    return wh.read("fact_anotacion").join(images.select(F.col("id").alias("sk_anotacion")), "sk_anotacion", "left_semi").select("sk_anotacion", "puntos")
 
 
 def apply_fact_deletes(spark, sf_dir):
@@ -583,11 +563,12 @@ def refresh_reports(spark, sf_dir):
 
 def daily_reconciliation(spark, sf_dir):
     """Current source keys (snapshot plus feed, minus keys last deleted) against the replicated warehouse."""
+    return reconcile_current(sources(spark, sf_dir), C.dedupe(feed(spark, sf_dir)), streamed_warehouse(spark, sf_dir))
+
+
+def reconcile_current(s: SourceTables, f: DataFrame, wh: Warehouse) -> DataFrame:
     from courtside.operators.reconcile import RECONCILED
 
-    s = sources(spark, sf_dir)
-    f = C.dedupe(feed(spark, sf_dir))
-    wh = streamed_warehouse(spark, sf_dir)
     feed_table = {"equipos": "Equipos", "jugadores": "Jugadores", "partidos": "Partidos", "anotaciones": "Anotacion", "faltas": "Falta"}
     src_key = {"equipos": "id_Equipo", "jugadores": "id_Jugador", "partidos": "id_Partido", "anotaciones": "id", "faltas": "id"}
     out = None
@@ -752,3 +733,37 @@ def batch_range_load(spark, sf_dir, desde: str = "2024-12-01", hasta: str = "202
 def quarantined_rows(spark, sf_dir):
     """Dimension rows the full load set aside, one row per broken column rule."""
     return full_load_warehouse(spark, sf_dir).read("quarantine").select("target", "nk", "col", "rule", "value")
+
+
+def split_window_load(spark, sf_dir, middle: dt.datetime = dt.datetime(2024, 12, 15)):
+    """Rows per target after two consecutive watermark runs, the first up to `middle`, and after one run over both windows."""
+    src = sources(spark, sf_dir)
+    start = Warehouse(spark, new_location(spark, "windows"))
+    batch_load(spark, _created_before(src, INCREMENTAL_MARK), start, INCREMENTAL_MARK)
+    counts = []
+    for name, ends in (("rows_split", (middle, SNAPSHOT_AS_OF)), ("rows_whole", (SNAPSHOT_AS_OF,))):
+        wh = start.fork(new_location(spark, "windows"))
+        for end in ends:
+            batch_load(spark, src, wh, end)
+        counts.append(load_counts(wh).withColumnRenamed("rows", name))
+    return counts[0].join(counts[1], "target")
+
+
+def season_standings(spark, sf_dir):
+    wh = full_load_warehouse(spark, sf_dir)
+    return R.season_standings(wh.read("dim_partido"), wh.read("fact_anotacion"), wh.read("dim_equipo"))
+
+
+def match_box_score(spark, sf_dir):
+    wh = full_load_warehouse(spark, sf_dir)
+    return R.match_box_score(wh.read("fact_anotacion"), wh.read("fact_falta"), wh.read("dim_jugador"))
+
+
+def unscored_periods(spark, sf_dir, as_of: dt.datetime = SNAPSHOT_AS_OF):
+    s = sources(spark, sf_dir)
+    return Q.unscored_periods(s.partidos, s.cuartos, s.anotaciones, as_of)
+
+
+def schedule_conflicts(spark, sf_dir):
+    matches = C.current_rows(sources(spark, sf_dir).partidos, feed(spark, sf_dir), "Partidos").where(~F.col("borrado"))
+    return Q.schedule_conflicts(matches)

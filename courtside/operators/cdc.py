@@ -69,6 +69,23 @@ def last_change_any(changes: DataFrame, table: str) -> DataFrame:
     return last.select(key, (F.col("operation") == OP_DELETE).alias("is_delete"), F.col("lsn").alias("_lsn"), F.col("seq").alias("_seq"))
 
 
+def current_rows(snapshot: DataFrame, changes: DataFrame, table: str) -> DataFrame:
+    """The latest row per source key: that of its last insert, after-image or delete in log order, else the snapshot's.
+
+    Adds lsn and seq (NULL for a snapshot row) and borrado (true if the last change is a delete).
+    Changes without a key are ignored; redelivered ones do no harm.
+    """
+    key = TABLE_KEY[table]
+    fields = snapshot.columns
+    start = snapshot.select(*fields, F.lit(BEFORE_ALL).alias("lsn"), F.lit(-1).cast("bigint").alias("seq"), F.lit(False).alias("borrado"))
+    last = images(changes, table).where(F.col("operation").isin(OP_DELETE, OP_INSERT, OP_AFTER) & F.col(key).isNotNull())
+    last = last.select(*fields, "lsn", "seq", (F.col("operation") == OP_DELETE).alias("borrado"))
+    known = F.col("seq") >= 0
+    return last_per_key(start.unionByName(last), [key]).select(
+        *fields, F.when(known, F.col("lsn")).alias("lsn"), F.when(known, F.col("seq")).alias("seq"), "borrado"
+    )
+
+
 def map_score_payload(changes: DataFrame, table: str = "Anotacion") -> DataFrame:
     """Fact change images -> the standard payload; zero stays zero, NULL stays NULL."""
     measure = "total_anotaciones" if table == "Anotacion" else "total_falta"

@@ -27,9 +27,9 @@ class Null:
 
 @dataclass(frozen=True)
 class Lookup:
-    key: str  # column of the source row
+    key: str  # columns of the source row, separated by commas
     table: str  # lookup table name (passed to apply_mapping)
-    table_key: str
+    table_key: str  # the lookup table's columns of the same meaning
     value: str
 
 
@@ -46,6 +46,9 @@ class TableMapping:
     columns: dict[str, object] = field(default_factory=dict)
 
 
+PERIOD = Lookup("id_partido,id_cuarto", "cuartos", "id_partido,id_cuarto", "nro_cuarto")
+START = Lookup("id_partido", "partidos", "id_Partido", "FechaHora")
+
 CATALOG: dict[str, TableMapping] = {
     "Localidades": TableMapping("Localidades", "dim_localidad", "id_Localidad", {
         "nk_localidad_id": Rename("id_Localidad"), "nombre": Rename("Nombre"), "ciudad": Null(), "pais": Null(),
@@ -68,19 +71,22 @@ CATALOG: dict[str, TableMapping] = {
     }),
     "Anotacion": TableMapping("Anotacion", "fact_anotacion", "id", {
         "sk_anotacion": Rename("id"), "nk_partido_id": Rename("id_partido"), "nk_jugador_id": Rename("id_jugador"),
-        "id_cuarto": Rename("id_cuarto"), "puntos": Rename("total_anotaciones"), "tipo_tiro": Null(),
+        "id_cuarto": Rename("id_cuarto"), "cuarto": PERIOD, "ts_evento": START, "puntos": Rename("total_anotaciones"), "tipo_tiro": Null(),
     }),
     "Falta": TableMapping("Falta", "fact_falta", "id", {
         "sk_falta": Rename("id"), "nk_partido_id": Rename("id_partido"), "nk_jugador_id": Rename("id_jugador"),
-        "id_cuarto": Rename("id_cuarto"), "cantidad": Rename("total_falta"), "tipo_falta": Null(),
+        "id_cuarto": Rename("id_cuarto"), "cuarto": PERIOD, "ts_evento": START, "cantidad": Rename("total_falta"), "tipo_falta": Null(),
     }),
 }
 
 
-def apply_mapping(rows: DataFrame, mapping: TableMapping, lookups: dict[str, DataFrame]) -> DataFrame:
-    """Source-shaped rows -> target rows by `mapping`; lookup tables join on their key (left)."""
+def apply_mapping(rows: DataFrame, mapping: TableMapping, lookups: dict[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Source-shaped rows -> target rows by `mapping`, after the columns to `keep` as they are.
+
+    Lookup tables join on their key (left), so no row is lost; they need one row per key.
+    """
     out = rows
-    exprs: list[Column] = []
+    exprs: list[Column] = [F.col(c) for c in keep]
     for i, (target, spec) in enumerate(mapping.columns.items()):
         if isinstance(spec, Rename):
             exprs.append(F.col(spec.source).alias(target))
@@ -89,7 +95,8 @@ def apply_mapping(rows: DataFrame, mapping: TableMapping, lookups: dict[str, Dat
         elif isinstance(spec, Fallback):
             exprs.append(F.coalesce(*[F.expr(e) for e in spec.expressions]).alias(target))
         elif isinstance(spec, Lookup):
-            t = lookups[spec.table].select(F.col(spec.table_key).alias(f"_lk{i}"), F.col(spec.value).alias(f"_lv{i}"))
-            out = out.join(t, out[spec.key] == t[f"_lk{i}"], "left")
+            keys = list(zip(spec.key.split(","), spec.table_key.split(",")))
+            t = lookups[spec.table].select(*(F.col(k).alias(f"_lk{i}_{j}") for j, (_, k) in enumerate(keys)), F.col(spec.value).alias(f"_lv{i}"))
+            out = out.join(t, [out[k] == t[f"_lk{i}_{j}"] for j, (k, _) in enumerate(keys)], "left")
             exprs.append(F.col(f"_lv{i}").alias(target))
     return out.select(*exprs)

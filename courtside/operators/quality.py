@@ -102,3 +102,37 @@ def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, relation: str
     return refs.join(keys, "missing_id", "left_anti").select(
         F.lit(relation).alias("relation"), F.col("missing_id").cast("bigint"), F.col("rows").cast("bigint")
     )
+
+
+REGULAR_PERIODS = (1, 2, 3, 4)
+
+
+def unscored_periods(partidos: DataFrame, cuartos: DataFrame, anotaciones: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Periods of matches that started before `as_of` for which no scoring record counts, and why."""
+    played = partidos.where(F.col("FechaHora") < ts_lit(as_of)).select(F.col("id_Partido").alias("id_partido"), F.col("FechaHora").alias("fecha_hora"))
+    held = cuartos.select("id_partido", "nro_cuarto").distinct().withColumn("held", F.lit(True))
+    regular = played.select("id_partido", F.explode(F.array(*map(F.lit, REGULAR_PERIODS))).alias("nro_cuarto"), F.lit(False).alias("held"))
+    periods = regular.unionByName(held).groupBy("id_partido", "nro_cuarto").agg(F.max("held").alias("held"))
+    scored = anotaciones.where("total_anotaciones IS NOT NULL").select("id_partido", "id_cuarto").distinct().join(cuartos, ["id_partido", "id_cuarto"]).select("id_partido", "nro_cuarto")
+    return periods.join(scored, ["id_partido", "nro_cuarto"], "left_anti").join(played, "id_partido").select(
+        "id_partido", "nro_cuarto", "fecha_hora", F.when(F.col("held"), "sin_puntos").otherwise("sin_cuarto").alias("motivo")
+    )
+
+
+def schedule_conflicts(partidos: DataFrame, minutes: int = 120) -> DataFrame:
+    """Pairs of matches that start less than `minutes` apart and share a venue or a team.
+
+    Matches meet by shared id and time slot, a slot being `minutes` long: the later match of a pair lies in the
+    earlier one's slot or in the next.
+    """
+    start = F.timestamp_diff("MICROSECOND", ts_lit("2000-01-01 00:00:00"), F.col("FechaHora"))
+    needs = F.array(*[F.struct(F.lit(kind).alias("tipo"), F.col(c).alias("id")) for kind, c in (("localidad", "id_Localidad"), ("equipo", "id_Local"), ("equipo", "id_Visitante"))])
+    uses = partidos.where("FechaHora IS NOT NULL").select(F.col("id_Partido").alias("m"), start.alias("at"), F.explode(needs).alias("n"))
+    uses = uses.select("m", "at", "n.*").where("id IS NOT NULL").distinct()
+    span = minutes * 60_000_000
+    slot = F.floor(F.col("at") / span)
+    early = uses.select("tipo", "id", F.explode(F.array(slot, slot + 1)).alias("slot"), F.col("m").alias("a"), F.col("at").alias("a_at"))
+    late = uses.select("tipo", "id", slot.alias("slot"), F.col("m").alias("b"), F.col("at").alias("b_at"))
+    apart = F.col("b_at") - F.col("a_at")
+    pairs = early.join(late, ["tipo", "id", "slot"]).where((apart < span) & ((apart > 0) | ((apart == 0) & (F.col("a") < F.col("b")))))
+    return pairs.select("tipo", "id", F.least("a", "b").alias("partido_1"), F.greatest("a", "b").alias("partido_2"), F.floor(apart / 60_000_000).cast("int").alias("minutos"))

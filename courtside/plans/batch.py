@@ -167,6 +167,35 @@ def batch_match_context(wh: Warehouse, src: SourceTables) -> DataFrame:
     return X.match_context(m, X.period_summary(src.cuartos))
 
 
+def resolve_from_source(wh: Warehouse, raw: DataFrame, src: SourceTables) -> DataFrame:
+    """Raw records with the keys, period, event time and outcome that the source tables and dimensions give them."""
+    r = X.resolve_records(raw, batch_match_context(wh, src), "left")
+    r = r.withColumn("_in_source", F.col("match_found"))
+    r = r.withColumn("match_found", F.col("sk_partido").isNotNull())
+    teams = wh.read("dim_equipo").select(F.col("nk_equipo_id").alias("_tk"), "sk_equipo")
+    players = wh.read("dim_jugador").select(F.col("nk_jugador_id").alias("_pk"), "sk_jugador")
+    r = r.join(teams, r["nk_equipo_id"] == teams["_tk"], "left").drop("_tk")
+    r = r.join(players, r["id_jugador"] == players["_pk"], "left")
+    r = r.withColumn("nk_jugador_id", F.when(F.col("_pk").isNotNull(), F.col("id_jugador"))).drop("_pk")
+    return FX.outcome_of(r)
+
+
+def correct_facts(wh: Warehouse, images: DataFrame, src: SourceTables, fact: str) -> None:
+    """Replace stored facts by their source records' corrected images, one raw record with a position each.
+
+    Of a record's images the last one that loads replaces the whole fact: match, team, player, period, measure and event
+    time, so the fact can move to another month. Without such an image the fact stays. No fact is added.
+    """
+    table, fid = FX.FACT_TABLE[fact], FX.FACT_ID[fact]
+    stored = images.join(wh.read(table).select(F.col(fid).alias("id")), "id", "left_semi")
+    loads = resolve_from_source(wh, stored, src).where("outcome = 'loaded'")
+    last = loads.groupBy("fact", "id").agg(F.max_by(F.struct(*[c for c in loads.columns if c not in ("fact", "id")]), F.struct("_lsn", "_seq")).alias("_x"))
+    upsert = FX.upsert_fact_partitions(wh.read(table), FX.fact_rows(last.select("fact", "id", "_x.*").checkpoint(), fact), fid, wh.part_key(table))
+    if upsert is not None:
+        content, parts = upsert
+        wh.write(table, content, parts=parts)
+
+
 def load_fact_records(spark: SparkSession, wh: Warehouse, raw: DataFrame, src: SourceTables, as_of: dt.datetime) -> dict[str, int]:
     """Resolve records, upsert loaded ones by source id, park or reject the rest.
 
@@ -175,16 +204,7 @@ def load_fact_records(spark: SparkSession, wh: Warehouse, raw: DataFrame, src: S
     checkpointed once, so every output reads them instead of recomputing the
     joins.
     """
-    ctx = batch_match_context(wh, src)
-    r = X.resolve_records(raw, ctx, "left")
-    r = r.withColumn("_in_source", F.col("match_found") & ~F.col("_retry"))
-    r = r.withColumn("match_found", F.col("sk_partido").isNotNull())
-    teams = wh.read("dim_equipo").select(F.col("nk_equipo_id").alias("_tk"), "sk_equipo")
-    players = wh.read("dim_jugador").select(F.col("nk_jugador_id").alias("_pk"), "sk_jugador")
-    r = r.join(teams, r["nk_equipo_id"] == teams["_tk"], "left").drop("_tk")
-    r = r.join(players, r["id_jugador"] == players["_pk"], "left")
-    r = r.withColumn("nk_jugador_id", F.when(F.col("_pk").isNotNull(), F.col("id_jugador"))).drop("_pk")
-    resolved = FX.outcome_of(r).checkpoint()
+    resolved = resolve_from_source(wh, raw, src).withColumn("_in_source", F.col("_in_source") & ~F.col("_retry")).checkpoint()
 
     counts = {row["fact"]: row["n"] for row in resolved.where(F.col("_in_source") & ~F.col("ambiguous")).groupBy("fact").agg(F.count(F.lit(1)).alias("n")).collect()}
     apply_resolved(wh, resolved, as_of)

@@ -501,15 +501,23 @@ UNION ALL SELECT 'fouls', count(*) FROM faltas r JOIN partidos m ON r.id_partido
 ORACLES["batch_range_load"] = RANGE_EXTRACT_COUNTS_SQL
 ORACLES["batch_incremental_load"] = FULL_LOAD_COUNTS_SQL
 
+# Each corrected image resolved as the full load resolves records; the last one that loads gives the points.
 CORRECTED_SCORES_SQL = _WAREHOUSE + f""",
 img AS (
-  SELECT anotacion.id AS id, arg_max({{'p': anotacion.total_anotaciones}}, (lsn, seq)) AS b
-  FROM {_DISTINCT_FEED} WHERE table_name = 'Anotacion' AND operation = 4
-  GROUP BY anotacion.id
+  SELECT DISTINCT ON (lsn, seq) lsn, seq, anotacion.id AS id, anotacion.id_partido AS id_partido, anotacion.id_cuarto AS id_cuarto,
+         anotacion.total_anotaciones AS measure
+  FROM cambios_cdc WHERE table_name = 'Anotacion' AND operation = 4
+),
+good AS (
+  SELECT i.id, arg_max(i.measure, (i.lsn, i.seq)) AS puntos
+  FROM img i JOIN dim_partido d ON i.id_partido = d.nk
+  LEFT JOIN periods p ON p.id_partido = i.id_partido AND p.id_cuarto = i.id_cuarto
+  WHERE coalesce(p.n_teams, 0) <= 1 AND i.measure IS NOT NULL AND coalesce(p.team, d.id_Local) IN (SELECT nk FROM dim_equipo)
+  GROUP BY i.id
 )
-SELECT f.id AS sk_anotacion, CAST(coalesce(img.b.p, f.measure) AS INTEGER) AS puntos
-FROM facts f JOIN img ON img.id = f.id
-WHERE f.fact = 'anotacion' AND f.id IN (SELECT id FROM anotaciones)
+SELECT f.id AS sk_anotacion, CAST(coalesce(g.puntos, f.measure) AS INTEGER) AS puntos
+FROM facts f LEFT JOIN good g ON g.id = f.id
+WHERE f.fact = 'anotacion' AND f.id IN (SELECT id FROM img)
 """
 
 ORACLES["upsert_facts"] = CORRECTED_SCORES_SQL
@@ -526,3 +534,134 @@ SELECT 'falta', id, id_partido, id_jugador, id_cuarto, CAST(total_falta AS INTEG
 
 ORACLES["cdc_checkpoints"] = SAVED_POSITIONS_SQL
 ORACLES["coerce_numeric"] = COERCED_RECORDS_SQL
+
+# -- histories, live scores and schedules ---------------------------------------------------
+
+def _latest(source: str, image: str, table: str, key: str, operations: str) -> str:
+    """The latest row of each key: its last change with one of the operations, else the snapshot row."""
+    return f"""(
+  SELECT k, arg_max({{'r': r, 'op': op, 'lsn': lsn, 'seq': seq}}, (lsn, seq)) AS b FROM (
+    SELECT {key} AS k, {source} AS r, 0 AS op, CAST('' AS BLOB) AS lsn, CAST(-1 AS BIGINT) AS seq FROM {source}
+    UNION ALL BY NAME
+    SELECT {image}.{key} AS k, {image} AS r, operation AS op, lsn, seq FROM cambios_cdc
+    WHERE table_name = '{table}' AND operation IN ({operations}) AND {image}.{key} IS NOT NULL
+  ) GROUP BY k)"""
+
+
+CURRENT_SOURCE_ROWS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, k AS nk, CASE WHEN b.op > 0 THEN b.lsn END AS lsn, CASE WHEN b.op > 0 THEN b.seq END AS seq,
+       b.r.FechaActualiza AS FechaActualiza, b.op = 1 AS borrado FROM {_latest(source, image, table, key, '1, 2, 4')}"""
+    for table, image, source, key in (
+        ("Localidades", "localidad", "localidades", "id_Localidad"), ("Equipos", "equipo", "equipos", "id_Equipo"),
+        ("Jugadores", "jugador", "jugadores", "id_Jugador"), ("Partidos", "partido", "partidos", "id_Partido"),
+        ("Anotacion", "anotacion", "anotaciones", "id"), ("Falta", "falta", "faltas", "id"),
+    )
+)
+
+LIVE_SCORES_SQL = f"""
+WITH per AS (
+  SELECT id_partido, id_cuarto, count(*) AS n, max(id_equipo) AS team, min(nro_cuarto) AS nro, max(nro_cuarto) AS high
+  FROM ({CURRENT_PERIOD_ROWS_SQL}) GROUP BY id_partido, id_cuarto
+),
+m AS (SELECT k AS id_partido, b.r.id_Local AS home, b.r.id_Visitante AS away FROM {_latest("partidos", "partido", "Partidos", "id_Partido", "2, 4")}),
+named AS (
+  SELECT anotacion.id_partido AS id_partido, max(commit_ts) AS ultimo_cambio FROM cambios_cdc
+  WHERE table_name = 'Anotacion' AND operation IN (1, 2, 4) AND anotacion.id IS NOT NULL AND anotacion.id_partido IS NOT NULL GROUP BY 1
+),
+r AS (
+  SELECT b.r.id_partido AS id_partido, b.r.id_cuarto AS id_cuarto, b.r.total_anotaciones AS p
+  FROM {_latest("anotaciones", "anotacion", "Anotacion", "id", "1, 2, 4) AND anotacion.id_partido IS NOT NULL AND operation IN (1, 2, 4")} WHERE b.op <> 1
+),
+s AS (
+  SELECT m.id_partido, r.p, CASE WHEN coalesce(per.n, 1) = 1 THEN coalesce(per.team, m.home) END AS team, m.home, m.away, named.ultimo_cambio
+  FROM named JOIN m USING (id_partido) LEFT JOIN r ON r.id_partido = m.id_partido
+  LEFT JOIN per ON per.id_partido = r.id_partido AND per.id_cuarto = r.id_cuarto
+)
+SELECT id_partido, CAST(coalesce(sum(p) FILTER (WHERE team = home), 0) AS BIGINT) AS puntos_local,
+       CAST(coalesce(sum(p) FILTER (WHERE team = away AND team IS DISTINCT FROM home), 0) AS BIGINT) AS puntos_visita, max(ultimo_cambio) AS ultimo_cambio
+FROM s GROUP BY id_partido
+"""
+
+STAGED_FACT_CHANGES_SQL = f"""
+WITH per AS (
+  SELECT id_partido, id_cuarto, min(nro_cuarto) AS nro FROM ({CURRENT_PERIOD_ROWS_SQL})
+  GROUP BY id_partido, id_cuarto HAVING min(nro_cuarto) = max(nro_cuarto)
+),
+m AS (SELECT k AS id_partido, b.r.FechaHora AS ts FROM {_latest("partidos", "partido", "Partidos", "id_Partido", "2, 4")}),
+c AS (
+  SELECT 'anotacion' AS fact, lsn, seq, anotacion.id AS id, anotacion.id_partido AS id_partido, anotacion.id_jugador AS id_jugador,
+         anotacion.id_cuarto AS id_cuarto, anotacion.total_anotaciones AS medida
+  FROM {_DISTINCT_FEED} WHERE table_name = 'Anotacion' AND operation IN (2, 4)
+  UNION ALL
+  SELECT 'falta', lsn, seq, falta.id, falta.id_partido, falta.id_jugador, falta.id_cuarto, falta.total_falta
+  FROM {_DISTINCT_FEED} WHERE table_name = 'Falta' AND operation IN (2, 4)
+)
+SELECT fact, lsn, seq, id, c.id_partido AS nk_partido_id, id_jugador AS nk_jugador_id, per.nro AS cuarto, medida, CAST(NULL AS VARCHAR) AS tipo, m.ts AS ts_evento
+FROM c LEFT JOIN per ON per.id_partido = c.id_partido AND per.id_cuarto = c.id_cuarto LEFT JOIN m ON m.id_partido = c.id_partido
+"""
+
+PLAYER_TEAM_STAYS_SQL = """
+WITH s AS (
+  SELECT id_Jugador AS p, id_Equipo AS t, false AS gone, CAST('' AS BLOB) AS lsn, CAST(NULL AS TIMESTAMP) AS ts FROM jugadores
+  UNION ALL
+  SELECT jugador.id_Jugador, CASE WHEN arg_max(operation, seq) <> 1 THEN arg_max({'t': jugador.id_Equipo}, seq).t END, arg_max(operation, seq) = 1, lsn, max(commit_ts)
+  FROM cambios_cdc WHERE table_name = 'Jugadores' AND operation IN (1, 2, 4) AND jugador.id_Jugador IS NOT NULL GROUP BY jugador.id_Jugador, lsn
+),
+f AS (
+  SELECT *, row_number() OVER w = 1 OR gone <> lag(gone) OVER w OR t IS DISTINCT FROM lag(t) OVER w AS turns FROM s WINDOW w AS (PARTITION BY p ORDER BY lsn)
+),
+v AS (SELECT *, lead(ts) OVER (PARTITION BY p ORDER BY lsn) AS until FROM f WHERE turns)
+SELECT p AS id_jugador, t AS id_equipo, ts AS desde, until AS hasta FROM v WHERE NOT gone
+"""
+
+LEAGUE_TABLE_SQL = f"""
+WITH t AS ({MATCH_TOTALS_SQL}),
+h AS (SELECT m.id_Partido AS nk, m.temporada, m.torneo, a.Nombre AS home, b.Nombre AS away FROM partidos m
+      LEFT JOIN equipos a ON m.id_Local = a.id_Equipo LEFT JOIN equipos b ON m.id_Visitante = b.id_Equipo),
+s AS (
+  SELECT temporada, torneo, home AS equipo, puntos_local AS own, puntos_visita AS other FROM t JOIN h ON h.nk = t.nk_partido_id
+  UNION ALL
+  SELECT temporada, torneo, away, puntos_visita, puntos_local FROM t JOIN h ON h.nk = t.nk_partido_id
+)
+SELECT temporada, torneo, equipo, count(*) AS jugados, count(*) FILTER (WHERE own > other) AS ganados, count(*) FILTER (WHERE own < other) AS perdidos,
+       CAST(sum(own) AS BIGINT) AS puntos_favor, CAST(sum(other) AS BIGINT) AS puntos_contra
+FROM s WHERE equipo IS NOT NULL GROUP BY temporada, torneo, equipo
+"""
+
+BOX_SCORES_SQL = _WAREHOUSE + """
+SELECT f.nk_partido_id, f.nk_equipo_id, f.nk_jugador_id, j.nombre, j.apellido,
+       CAST(coalesce(sum(measure) FILTER (WHERE fact = 'anotacion'), 0) AS BIGINT) AS puntos, CAST(coalesce(sum(measure) FILTER (WHERE fact = 'falta'), 0) AS BIGINT) AS faltas
+FROM facts f LEFT JOIN dim_jugador j ON f.nk_jugador_id = j.nk GROUP BY ALL
+"""
+
+UNSCORED_PERIODS_SQL = """
+WITH m AS (SELECT id_Partido AS id_partido, FechaHora AS fecha_hora FROM partidos WHERE FechaHora < TIMESTAMP '2025-01-01'),
+p AS (SELECT id_partido, CAST(unnest([1, 2, 3, 4]) AS INTEGER) AS nro_cuarto FROM m UNION SELECT id_partido, nro_cuarto FROM cuartos)
+SELECT id_partido, nro_cuarto, fecha_hora,
+       CASE WHEN EXISTS (SELECT 1 FROM cuartos c WHERE c.id_partido = p.id_partido AND c.nro_cuarto = p.nro_cuarto) THEN 'sin_puntos' ELSE 'sin_cuarto' END AS motivo
+FROM p JOIN m USING (id_partido)
+WHERE NOT EXISTS (
+  SELECT 1 FROM anotaciones a JOIN cuartos c ON a.id_partido = c.id_partido AND a.id_cuarto = c.id_cuarto
+  WHERE a.total_anotaciones IS NOT NULL AND c.id_partido = p.id_partido AND c.nro_cuarto = p.nro_cuarto)
+"""
+
+SCHEDULE_CONFLICTS_SQL = f"""
+WITH m AS (SELECT k, b.r AS r FROM {_latest("partidos", "partido", "Partidos", "id_Partido", "1, 2, 4")} WHERE b.op <> 1),
+u AS (
+  SELECT k, r.FechaHora AS at, 'localidad' AS tipo, r.id_Localidad AS id FROM m
+  UNION SELECT k, r.FechaHora, 'equipo', r.id_Local FROM m UNION SELECT k, r.FechaHora, 'equipo', r.id_Visitante FROM m
+)
+SELECT a.tipo, a.id, a.k AS partido_1, b.k AS partido_2, CAST(abs(epoch_us(a.at) - epoch_us(b.at)) // 60000000 AS INTEGER) AS minutos
+FROM u a JOIN u b ON a.tipo = b.tipo AND a.id = b.id AND a.k < b.k AND abs(epoch_us(a.at) - epoch_us(b.at)) < 7200000000
+"""
+
+ORACLES |= {
+    "current_source_rows": CURRENT_SOURCE_ROWS_SQL,
+    "live_scoreboard": LIVE_SCORES_SQL,
+    "stage_change_feed": STAGED_FACT_CHANGES_SQL,
+    "player_team_history": PLAYER_TEAM_STAYS_SQL,
+    "season_standings": LEAGUE_TABLE_SQL,
+    "match_box_score": BOX_SCORES_SQL,
+    "unscored_periods": UNSCORED_PERIODS_SQL,
+    "schedule_conflicts": SCHEDULE_CONFLICTS_SQL,
+}

@@ -159,6 +159,38 @@ REPORTS = {
     "report_team_fouls_30d": _struct(("equipo", S), ("faltas_30d", L)),
 }
 
+# The latest image of every source key, with its log position; `cubo` is the hash bucket it is stored in.
+CURRENT_ROWS = {
+    f"actual_{image}": T.StructType(SOURCE_SCHEMAS[source].fields + list(_struct(("lsn", BIN), ("seq", L), ("borrado", T.BooleanType()), ("cubo", S)).fields))
+    for image, source in FEED_TABLES.values()
+}
+# Matches that a scoring change ever named, for the live scoreboard.
+SCORED_MATCHES = _struct(("id_partido", L), ("ultimo_cambio", TS), ("cubo", S))
+
+# Findings of the value reconciliation, and their number per label.
+FINDINGS = _struct(("label", S), ("nk", L), ("issue", S), ("col", S))
+FINDING_COUNTS = _struct(("label", S), ("findings", L))
+
+# The change feed as target rows, a staging table for each source table.
+_FACT_CHANGE = (("nk_partido_id", L), ("nk_jugador_id", L), ("id_cuarto", L), ("cuarto", I), ("ts_evento", TS))
+STAGED_CHANGES = {
+    f"cambios_{image}": _struct(("lsn", BIN), ("seq", L), *columns)
+    for image, columns in {
+        "localidad": (("nk_localidad_id", L), ("nombre", S), ("ciudad", S), ("pais", S)),
+        "equipo": (("nk_equipo_id", L), ("nombre", S), ("ciudad", S), ("codigo", S), ("activo", T.BooleanType()), ("vigente_desde", TS)),
+        "jugador": (
+            ("nk_jugador_id", L), ("nombre", S), ("apellido", S), ("numero", I), ("posicion", S), ("edad", I), ("estatura_cm", I),
+            ("nacionalidad", S), ("equipo_actual", S), ("vigente_desde", TS),
+        ),
+        "partido": (
+            ("nk_partido_id", L), ("fecha_hora", TS), ("equipo_local", S), ("equipo_visita", S), ("localidad", S), ("torneo", S),
+            ("temporada", S), ("vigente_desde", TS),
+        ),
+        "anotacion": (("sk_anotacion", L), *_FACT_CHANGE, ("puntos", I), ("tipo_tiro", S)),
+        "falta": (("sk_falta", L), *_FACT_CHANGE, ("cantidad", I), ("tipo_falta", S)),
+    }.items()
+}
+
 WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     "dim_equipo": DIM_EQUIPO,
     "dim_jugador": DIM_JUGADOR,
@@ -178,8 +210,13 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     "metrics_replication": METRICS_REPLICATION,
     "stg_equipos": STG_EQUIPOS,
     "stg_jugadores": STG_JUGADORES,
+    "marcador": SCORED_MATCHES,
+    "diferencias": FINDINGS,
+    "diferencias_total": FINDING_COUNTS,
+    **CURRENT_ROWS,
+    **STAGED_CHANGES,
     **REPORTS,
 }
 
-# Fact tables are partitioned by event month.
-PARTITION_COLUMN = {"fact_anotacion": "mes_evento", "fact_falta": "mes_evento"}
+# Fact tables are partitioned by event month, current rows by hash bucket.
+PARTITION_COLUMN = {"fact_anotacion": "mes_evento", "fact_falta": "mes_evento", "marcador": "cubo"} | {t: "cubo" for t in CURRENT_ROWS}

@@ -58,3 +58,21 @@ def lsn_bounds(feed: DataFrame, saved: DataFrame | None = None) -> DataFrame:
     return b.join(s, "table_name", "left").select(
         "table_name", F.coalesce("_saved", "min_lsn").alias("min_lsn"), "max_lsn", "min_commit_ts", "max_commit_ts"
     )
+
+
+def unread_ranges(feed: DataFrame, saved: DataFrame) -> DataFrame:
+    """What a session has still to read: (table_name, saved_lsn, to_lsn) for each table of the feed.
+
+    `saved` holds the positions (table_name, last_lsn) that earlier sessions reached; a table without
+    one has saved_lsn NULL and is read from its start.
+    """
+    newest = feed.groupBy("table_name").agg(F.max("lsn").alias("to_lsn"))
+    reached = saved.groupBy("table_name").agg(F.max("last_lsn").alias("saved_lsn"))
+    return newest.join(reached, "table_name", "left").select("table_name", "saved_lsn", "to_lsn")
+
+
+def read_ranges(feed: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The feed's rows inside their table's range: above saved_lsn, up to to_lsn."""
+    # one row per source table
+    inside = feed.join(F.broadcast(ranges), "table_name").where((F.col("saved_lsn").isNull() | (F.col("lsn") > F.col("saved_lsn"))) & (F.col("lsn") <= F.col("to_lsn")))
+    return inside.select(*feed.columns)

@@ -57,7 +57,7 @@ def fact_buckets(spark: SparkSession) -> int:
 def part_key_column(table: str, n: int):
     """Column holding the partition folder key of a row of `table` with n buckets per month."""
     pcol = PARTITION_COLUMN[table]
-    if n == 1:
+    if n == 1 or pcol == "cubo":
         return F.col(pcol)
     bucket = F.lpad(F.pmod(F.xxhash64(F.col("nk_partido_id")), F.lit(n)).cast("string"), 4, "0")
     return F.concat(F.col(pcol), F.lit("_b"), bucket)

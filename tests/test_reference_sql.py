@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff, duck
-from courtside import jobs
+from courtside import feed_jobs, jobs
 from courtside.reference_sql import ORACLES
 
 JOB = {
@@ -51,6 +51,14 @@ JOB = {
     "upsert_facts": jobs.upsert_facts,
     "cdc_checkpoints": jobs.cdc_checkpoints,
     "coerce_numeric": jobs.coerce_numeric,
+    "current_source_rows": feed_jobs.current_source_rows,
+    "live_scoreboard": feed_jobs.live_scoreboard,
+    "stage_change_feed": feed_jobs.stage_change_feed,
+    "player_team_history": feed_jobs.player_team_history,
+    "season_standings": jobs.season_standings,
+    "match_box_score": jobs.match_box_score,
+    "unscored_periods": jobs.unscored_periods,
+    "schedule_conflicts": jobs.schedule_conflicts,
 }
 
 
