@@ -264,6 +264,11 @@ def first_holders(members: pa.Table, holders: pa.Table) -> pa.Table:
     """For each member, the first earlier document among the holders of its seed that shares a passage around it."""
     kinds = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("a_place", pa.int32()), ("b_place", pa.int32())])
     holders = holders.sort_by([("doc_id", "ascending"), ("place", "ascending")])
+    # Of holders with the same words around the seed, only the first can be the first that matches.
+    alike: dict[tuple[bytes, int], int] = {}
+    for i, held in enumerate(zip(holders["words"].to_pylist(), pc.min_element_wise(holders["place"], AROUND).to_pylist())):
+        alike.setdefault(held, i)
+    holders = holders.take(pa.array(list(alike.values()), type=pa.int64()))
     x, y = _around(members, -1), _around(holders, -2)
     ids = holders["doc_id"].to_numpy()
     sx, sy = (np.stack([shingles(r.astype(np.uint64), SHINGLE) for r in z]) if len(z) else z for z in (x, y))
