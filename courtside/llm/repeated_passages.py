@@ -351,7 +351,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """`docs` with each repeated passage left only in the first document that holds it; all rows and columns stay."""
     spans = repeated_passages(docs).groupBy(F.col("doc_id").alias("found_in")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     joined = docs.join(spans, docs["doc_id"] == spans["found_in"], "left")
-    text = F.when(F.col("spans").isNull(), docs["text"]).otherwise(F.arrow_udf(_without, "string")(docs["text"], F.col("spans.start"), F.col("spans.end")))
+    own = spans["spans"]
+    text = F.when(own.isNull(), docs["text"]).otherwise(F.arrow_udf(_without, "string")(docs["text"], own["start"], own["end"]))
     return joined.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns])
 
 

@@ -68,10 +68,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .groupBy(F.col("url").alias("judged"))
         .agg(F.max(F.struct(F.length(rule).alias("n"), rule.alias("rule"), F.col("r_verdict").alias("verdict"))).alias("best"))
     )
-    return pages.join(best, F.col("url") == F.col("judged"), "left").select(
+    found = best["best"]
+    return pages.join(best, pages["url"] == best["judged"], "left").select(
         *[pages[c] for c in pages.columns],
         url_host(pages.url).alias("host"),
         url_path(pages.url).alias("path"),
-        F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
+        found["rule"].alias("rule"),
+        F.coalesce(found["verdict"], F.lit(default)).alias("verdict"),
     )

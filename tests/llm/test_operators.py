@@ -243,3 +243,15 @@ def test_every_link_among_texts_of_one_template(spark):
     found = {x.doc_id: x.component_id for x in near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2).collect()}
     assert [found[a] == found[b] for a, b in pairs] == [True] * len(pairs)
     assert all(found[2 * i] == 2 * i and found[2 * i + 1] in (2 * i, 2 * i + 1) for i in range(1500))
+
+
+def test_columns_named_like_those_of_the_joins(spark):
+    from courtside.llm.repeated_passages import without_repeats
+    from courtside.llm.url_filter import judge_urls
+
+    shared = prose(70, 60)
+    docs = spark.createDataFrame([(1, shared, "a", 1), (2, f"{shared} end", "b", 2)], "doc_id long, text string, spans string, found_in int")
+    assert sorted(map(tuple, without_repeats(docs).collect())) == [(1, shared, "a", 1), (2, " end", "b", 2)]
+    pages = spark.createDataFrame([("http://a.org/x", "p", 5), (None, "q", 6)], "url string, judged string, best int")
+    rules = spark.createDataFrame([("org", "/", "block")], "host string, path string, verdict string")
+    assert {(r.judged, r.best, r.rule, r.verdict) for r in judge_urls(pages, rules).collect()} == {("p", 5, "org/", "block"), ("q", 6, None, "allow")}
