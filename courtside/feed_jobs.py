@@ -20,12 +20,15 @@ from courtside.operators.compare import compare_warehouses, value_findings
 from courtside.operators.history import dimension_versions, player_teams
 from courtside.operators.mapping import CATALOG, apply_mapping
 from courtside.plans import current, refresh, renames, scoreboard
+from courtside.plans.batch import batch_load, load_counts
+from courtside.plans.fact_store import PLACES
+from courtside.plans.nightly import run_steps
 from courtside.plans.replicate import Base, apply_changes
 from courtside.schemas import FEED_TABLES, WAREHOUSE_SCHEMAS
 from courtside.sources.changes import read_ranges, unread_ranges
-from courtside.sources.snapshot import table_path
+from courtside.sources.snapshot import SourceTables, table_path
 from courtside.sources.warehouse import Warehouse
-from courtside.streaming.replication import replicate_in_parts, start_feed_stream
+from courtside.streaming.replication import replicate_in_parts, start_feed_stream, start_replication
 from courtside.workspace import new_location
 
 CUTS = [dt.datetime(2025, 1, day) for day in (7, 13, 19, 25)]
@@ -156,6 +159,13 @@ def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def reload_renamed(wh: Warehouse, loaded_names: DataFrame, src: SourceTables, changes: DataFrame) -> DataFrame:
+    """Renew the team names that matches and players copied; returns the matches of renamed teams."""
+    players = C.current_rows(src.jugadores, C.filter_ops(changes), "Jugadores")
+    team_of = players.select(F.col("id_Jugador").alias("nk_jugador_id"), F.col("id_Equipo").alias("nk_equipo_id"))
+    return renames.reload_renamed(wh, renames.renamed_teams(loaded_names, changes), team_of)
+
+
 def reload_renamed_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Matches that carried an old team name, with present names and points; stored reports follow."""
     feed = jobs.feed(spark, folder)
@@ -165,11 +175,59 @@ def reload_renamed_teams(spark: SparkSession, folder: str) -> DataFrame:
     stored.begin()
     refresh.build_reports(wh, stored)
     stored.commit()
-    players = C.current_rows(jobs.sources(spark, folder).jugadores, C.filter_ops(feed), "Jugadores")
-    team_of = players.select(F.col("id_Jugador").alias("nk_jugador_id"), F.col("id_Equipo").alias("nk_equipo_id"))
-    matches = renames.reload_renamed(wh, renames.renamed_teams(loaded.read("dim_equipo"), feed), team_of)
+    matches = reload_renamed(wh, loaded.read("dim_equipo"), jobs.sources(spark, folder), feed)
     stored.begin()
     refresh.refresh_matches(wh, stored, matches)
     stored.commit()
     history = stored.read("report_match_history").join(matches, "nk_partido_id", "left_semi")
     return history.select("nk_partido_id", "equipo_local", "equipo_visita", "puntos_local", "puntos_visita")
+
+
+def fact_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The event month in which each score and foul is stored after replication."""
+    wh = jobs.streamed_warehouse(spark, folder)
+    return reduce(DataFrame.unionByName, (wh.read(places).select(F.lit(fact).alias("fact"), "id", "mes") for fact, places in PLACES.items()))
+
+
+def run_night(spark: SparkSession, folder: str, root: str, first: int = 1) -> DataFrame:
+    """Load, replicate, renew team names, rebuild the stored reports and reconcile, under the folder `root`.
+
+    Returns the night's rows of the run log. `first` is the number of the step to start with, to go on after a failure.
+    All reports are rebuilt, because a load can change any match.
+    """
+    src, feed = jobs.sources(spark, folder), jobs.feed(spark, folder)
+    base = Base(src, jobs.SNAPSHOT_AS_OF)
+    reports, results = Warehouse(spark, f"{root}/reports"), Warehouse(spark, f"{root}/runs")
+
+    def stored() -> Warehouse:
+        return Warehouse(spark, f"{root}/warehouse")
+
+    def load() -> int:
+        wh = stored()
+        batch_load(spark, src, wh, jobs.SNAPSHOT_AS_OF)
+        return load_counts(wh).agg(F.sum("rows")).first()[0]
+
+    def replicate() -> int:
+        start_replication(spark, table_path(folder, "cambios_cdc"), f"{root}/warehouse", base, f"{root}/stream", once=True).awaitTermination()
+        return jobs.replicated_rows(stored()).agg(F.coalesce(F.sum("rows_applied"), F.lit(0))).first()[0]
+
+    def reload() -> int:
+        wh = stored()
+        return reload_renamed(wh, base.team_names, src, wh.read("change_log")).count()
+
+    def rebuild() -> int:
+        reports.begin()
+        refresh.build_reports(stored(), reports)
+        reports.commit()
+        return reports.read("report_match_history").count()
+
+    def reconcile() -> int:
+        results.write("conciliacion", jobs.reconcile_current(src, C.dedupe(feed), stored()))
+        return results.read("conciliacion").first()["mismatches_total"]
+
+    return run_steps(results, {"load": load, "replicate": replicate, "reload": reload, "refresh": rebuild, "reconcile": reconcile}, first)
+
+
+def nightly_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of a first night, from no warehouse to the reconciled one: rows that each step reports."""
+    return run_night(spark, folder, new_location(spark, "night")).select("orden", "paso", "estado", "filas")

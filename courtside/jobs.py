@@ -337,18 +337,19 @@ def streamed_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
     return Warehouse(spark, _BUILT[key])
 
 
-def _summary(wh: Warehouse) -> DataFrame:
+def replicated_rows(wh: Warehouse) -> DataFrame:
+    """Per feed table: rows read, applied, parked and rejected by replication into `wh`."""
     outcomes = MX.record_outcomes(wh.read("fact_anotacion"), wh.read("fact_falta"), wh.read("pending_facts"), wh.read("rejected_facts"))
     return MX.replication_summary(wh.read("metrics_replication"), wh.read("change_log"), outcomes)
 
 
 def cdc_replicate(spark, sf_dir):
     """Per feed table: rows read, applied, parked and rejected after the replication stream."""
-    return _summary(streamed_warehouse(spark, sf_dir))
+    return replicated_rows(streamed_warehouse(spark, sf_dir))
 
 
 def cdc_batch_replay(spark, sf_dir):
-    return _summary(replayed_warehouse(spark, sf_dir))
+    return replicated_rows(replayed_warehouse(spark, sf_dir))
 
 
 def cdc_batch_metrics(spark, sf_dir):
@@ -358,7 +359,7 @@ def cdc_batch_metrics(spark, sf_dir):
 
 def cdc_table_totals(spark, sf_dir):
     wh = streamed_warehouse(spark, sf_dir)
-    return MX.table_totals(wh.read("metrics_replication"), _summary(wh))
+    return MX.table_totals(wh.read("metrics_replication"), replicated_rows(wh))
 
 
 def cdc_checkpoints(spark, sf_dir):

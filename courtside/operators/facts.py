@@ -68,33 +68,6 @@ def disposition(resolved: DataFrame) -> DataFrame:
     return resolved.select("fact", "id", "outcome", "reason")
 
 
-def upsert_fact_partitions(old: DataFrame, new: DataFrame, fid: str, key=None) -> tuple[DataFrame, list[str]] | None:
-    """Upsert on a partitioned fact table.
-
-    Returns the new content of the affected partitions and their keys, or
-    None when nothing changes.  Affected partitions are those of the new rows
-    and those the replaced rows leave.  Only (id, partition key) of the stored
-    facts is scanned to find them, a narrow read of the fact table.  `key` is
-    the partition-key column (by default the event month).
-    """
-    key = key if key is not None else F.col("mes_evento")
-    new_parts = new.select(F.col(fid).alias("_id"), key.alias("_p"))
-    # Fact files are sorted by id, so bounding the scan by the new rows' id range lets
-    # Parquet row-group statistics skip the stored months those ids cannot be in.
-    lo, hi = new.agg(F.min(fid), F.max(fid)).first()
-    if lo is None:
-        return None
-    stored = old.where(F.col(fid).between(lo, hi))
-    leaving = stored.select(F.col(fid).alias("_id"), key.alias("_p")).join(new_parts.select("_id"), "_id", "left_semi")
-    parts_df = new_parts.select("_p").union(leaving.select("_p")).distinct()
-    # partition keys are few (months, or months x buckets), so the list is small
-    parts = sorted(r[0] for r in parts_df.collect() if r[0] is not None)
-    if not parts:
-        return None
-    keep = old.where(key.isin(parts)).join(new.select(F.col(fid)), fid, "left_anti")
-    return keep.unionByName(new), parts
-
-
 def replace_held(old: DataFrame, resolved: DataFrame, outcome: str, at: dt.datetime | Column) -> DataFrame:
     """New content of the pending or rejected table after `resolved` records were processed.
 

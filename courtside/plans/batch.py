@@ -27,6 +27,7 @@ from courtside.operators.quality import next_quarantine, split_by_rules
 from courtside.operators.time_dim import new_time_rows
 from courtside.operators.windows import date_bounds, filter_audit_window, filter_matches
 from courtside.plans import control
+from courtside.plans.fact_store import stored_facts, upsert_facts
 from courtside.sources.snapshot import SourceTables
 from courtside.sources.warehouse import Warehouse
 
@@ -186,14 +187,12 @@ def correct_facts(wh: Warehouse, images: DataFrame, src: SourceTables, fact: str
     Of a record's images the last one that loads replaces the whole fact: match, team, player, period, measure and event
     time, so the fact can move to another month. Without such an image the fact stays. No fact is added.
     """
-    table, fid = FX.FACT_TABLE[fact], FX.FACT_ID[fact]
-    stored = images.join(wh.read(table).select(F.col(fid).alias("id")), "id", "left_semi")
+    stored = images.join(stored_facts(wh, fact, images).select(F.col(FX.FACT_ID[fact]).alias("id")), "id", "left_semi")
     loads = resolve_from_source(wh, stored, src).where("outcome = 'loaded'")
     last = loads.groupBy("fact", "id").agg(F.max_by(F.struct(*[c for c in loads.columns if c not in ("fact", "id")]), F.struct("_lsn", "_seq")).alias("_x"))
-    upsert = FX.upsert_fact_partitions(wh.read(table), FX.fact_rows(last.select("fact", "id", "_x.*").checkpoint(), fact), fid, wh.part_key(table))
-    if upsert is not None:
-        content, parts = upsert
-        wh.write(table, content, parts=parts)
+    wh.begin()
+    upsert_facts(wh, fact, FX.fact_rows(last.select("fact", "id", "_x.*").checkpoint(), fact))
+    wh.commit()
 
 
 def load_fact_records(spark: SparkSession, wh: Warehouse, raw: DataFrame, src: SourceTables, as_of: dt.datetime) -> dict[str, int]:
@@ -218,14 +217,7 @@ def apply_resolved(wh: Warehouse, resolved: DataFrame, at: dt.datetime) -> None:
     a record that is already loaded leaves the stored fact as it is.  Every
     record resolved here leaves its previous pending or rejected entry.
     """
-    def upsert(fact: str) -> None:
-        table, fid = FX.FACT_TABLE[fact], FX.FACT_ID[fact]
-        res = FX.upsert_fact_partitions(wh.read(table), FX.fact_rows(resolved, fact), fid, wh.part_key(table))
-        if res is not None:
-            content, parts = res
-            wh.write(table, content, parts=parts)
-
-    tasks = {"fact_anotacion": lambda: upsert("anotacion"), "fact_falta": lambda: upsert("falta")}
+    tasks = {table: (lambda f=fact: upsert_facts(wh, f, FX.fact_rows(resolved, f))) for fact, table in FX.FACT_TABLE.items()}
     for outcome, held_table in (("parked", "pending_facts"), ("rejected", "rejected_facts")):
         tasks[held_table] = (lambda o=outcome, t=held_table: wh.write(t, FX.replace_held(wh.read(t), resolved, o, at)))
     run_all_or_raise(tasks)

@@ -41,6 +41,7 @@ from courtside.operators import normalize as N
 from courtside.operators.merge import insert_new_venues, scd1_merge, soft_delete
 from courtside.operators.quality import split_by_rules
 from courtside.operators.time_dim import new_time_rows
+from courtside.plans.fact_store import stored_facts, upsert_facts
 from courtside.schemas import APPLY_ORDER, CHANGE_SCHEMA, METRICS_REPLICATION
 from courtside.sources.snapshot import SourceTables
 from courtside.sources.warehouse import Warehouse
@@ -326,8 +327,8 @@ def _write_outcomes(wh: Warehouse, last: DataFrame, loads: DataFrame, at: dt.dat
     """Add new seconds to the time dimension, then upsert the facts that load and rewrite the pending
     and rejected tables by each record's newest image, side by side."""
     tasks = {}
-    for fact in ("anotacion", "falta"):
-        tasks[FX.FACT_TABLE[fact]] = (lambda fact=fact: _upsert_facts(wh, loads, fact))
+    for fact, table in FX.FACT_TABLE.items():
+        tasks[table] = (lambda f=fact: upsert_facts(wh, f, FX.fact_rows(loads, f)))
     for outcome, held_table in (("parked", "pending_facts"), ("rejected", "rejected_facts")):
         tasks[held_table] = (lambda o=outcome, t=held_table: wh.write(t, FX.replace_held(wh.read(t), last, o, F.lit(at).cast("timestamp_ntz"))))
     # each new event second goes into the time dimension before the facts that use it
@@ -336,14 +337,6 @@ def _write_outcomes(wh: Warehouse, last: DataFrame, loads: DataFrame, at: dt.dat
     run_all_or_raise(tasks)
 
 
-def _upsert_facts(wh: Warehouse, resolved: DataFrame, fact: str) -> None:
-    table, fid = FX.FACT_TABLE[fact], FX.FACT_ID[fact]
-    upsert = FX.upsert_fact_partitions(wh.read(table), FX.fact_rows(resolved, fact), fid, wh.part_key(table))
-    if upsert is not None:
-        content, parts = upsert
-        wh.write(table, content, parts=parts)
-
-
 def fact_deletes(chg: DataFrame) -> DataFrame:
     """(fact, id, _lsn, _seq) of the last delete per record in the changes."""
     parts = []
@@ -366,15 +359,10 @@ def apply_fact_deletes(wh: Warehouse, chg: DataFrame, resolved: DataFrame) -> No
     fields = CHANGE_SCHEMA.fieldNames()
     seen = wh.read("change_log").select(*fields).unionByName(chg.select(*fields))
     for source, fact in FACT_OF_TABLE.items():
-        table, fid = FX.FACT_TABLE[fact], FX.FACT_ID[fact]
         loaded = resolved.where((F.col("fact") == fact) & (F.col("outcome") == "loaded")).select("id")
         touched = C.images(chg, source).where(F.col("operation") == 1).select("id").union(loaded).distinct()
         dels = C.last_change_any(seen, source).join(touched, "id", "left_semi").where("is_delete").select(F.lit(fact).alias("fact"), "id")
-        hit = wh.read(table).join(dels.select(F.col("id").alias(fid)), fid, "left_semi")
-        upsert = FX.upsert_fact_partitions(wh.read(table), zeroed_facts(hit, fact, dels), fid, wh.part_key(table))
-        if upsert is not None:
-            content, months = upsert
-            wh.write(table, content, parts=months)
+        upsert_facts(wh, fact, zeroed_facts(stored_facts(wh, fact, dels), fact, dels))
 
 
 # -- one batch -------------------------------------------------------------------------

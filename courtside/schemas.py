@@ -171,6 +171,13 @@ SCORED_MATCHES = _struct(("id_partido", L), ("ultimo_cambio", TS), ("cubo", S))
 FINDINGS = _struct(("label", S), ("nk", L), ("issue", S), ("col", S))
 FINDING_COUNTS = _struct(("label", S), ("findings", L))
 
+# Where each record's fact is stored: its event month and the folder `parte` of the fact table.
+FACT_PLACES = _struct(("id", L), ("mes", D), ("parte", S), ("cubo", S))
+
+# The steps of nightly runs, and the reconciliation that ends them.
+RUN_LOG = _struct(("inicio", TS), ("orden", I), ("paso", S), ("estado", S), ("filas", L), ("mensaje", S))
+RECONCILIATION = _struct(("label", S), ("source_rows", L), ("target_rows", L), ("matched", T.BooleanType()), ("mismatches_total", I))
+
 # The change feed as target rows, a staging table for each source table.
 _FACT_CHANGE = (("nk_partido_id", L), ("nk_jugador_id", L), ("id_cuarto", L), ("cuarto", I), ("ts_evento", TS))
 STAGED_CHANGES = {
@@ -213,10 +220,16 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     "marcador": SCORED_MATCHES,
     "diferencias": FINDINGS,
     "diferencias_total": FINDING_COUNTS,
+    "meses_anotacion": FACT_PLACES,
+    "meses_falta": FACT_PLACES,
+    "corridas": RUN_LOG,
+    "conciliacion": RECONCILIATION,
     **CURRENT_ROWS,
     **STAGED_CHANGES,
     **REPORTS,
 }
 
-# Fact tables are partitioned by event month, current rows by hash bucket.
-PARTITION_COLUMN = {"fact_anotacion": "mes_evento", "fact_falta": "mes_evento", "marcador": "cubo"} | {t: "cubo" for t in CURRENT_ROWS}
+# Fact tables are partitioned by event month, tables looked up by key by a bucket of the key.
+PARTITION_COLUMN = {"fact_anotacion": "mes_evento", "fact_falta": "mes_evento"} | {
+    t: "cubo" for t in ("marcador", "meses_anotacion", "meses_falta", *CURRENT_ROWS)
+}

@@ -4,13 +4,15 @@ import datetime as dt
 
 import pytest
 
-from golden import T0, change, write_sources
-from courtside.feed_jobs import resume
+from golden import T0, change, write_feed, write_sources
+from courtside.feed_jobs import resume, run_night
 from courtside.operators.compare import compare_warehouses, value_findings
 from courtside.operators.history import dimension_versions, player_teams
 from courtside.functions.columns import ts_lit
 from courtside.plans import renames, scoreboard
 from courtside.plans.batch import batch_load, correct_facts
+from courtside.plans.fact_store import stored_facts
+from courtside.plans.nightly import run_steps
 from courtside.plans.replicate import Base, apply_changes, fact_images
 from courtside.schemas import CHANGE_SCHEMA
 from courtside.sources.snapshot import read_sources
@@ -61,6 +63,47 @@ def test_a_correction_moves_the_fact_to_another_month(spark, start):
     assert fact(w) == [(102, 1, "2025-09")] and w.read("fact_anotacion").count() == wh.read("fact_anotacion").count()
 
 
+def places(wh, table="anotacion"):
+    kept = [(r.id, str(r.mes)) for r in wh.read(f"meses_{table}").collect()]
+    stored = [(r[0], f"{r.mes_evento}-01") for r in wh.read(f"fact_{table}").select(f"sk_{table}", "mes_evento").collect()]
+    assert sorted(kept) == sorted(stored)
+    return dict(kept)
+
+
+def test_places_follow_corrected_new_and_deleted_facts(spark, start):
+    """A moved record keeps one row, a new record far from the others gets one, and a deleted record keeps its own."""
+    src, wh = start
+    before, far = places(wh), 5 << 20
+    assert places(wh, "falta") == {1: "2025-10-01", 2: "2025-10-01", 3: "2025-09-01"}
+    w = wh.fork(new_location(spark, "places"))
+    old = w.paths("meses_falta")
+    rows = [score(1, 1, match=102), score(2, 2, op=2, record=far), score(3, 3, op=1, record=2)]
+    apply_changes(spark, w, Base(src, AS_OF), spark.createDataFrame(rows, CHANGE_SCHEMA), 0, delete_policy="zero")
+    assert places(w) == before | {1: "2025-09-01", far: "2025-10-01"} and w.paths("meses_falta") == old
+    assert fact(w, 2) == [(100, 0, "2025-10")]
+    found = stored_facts(w, "anotacion", spark.createDataFrame([(1,), (far,), (77,)], "id long"))
+    assert sorted(r.sk_anotacion for r in found.collect()) == [1, far]
+
+
+def test_a_night_can_be_repeated_and_stops_at_a_failure(spark):
+    folder, root = write_sources(spark), new_location(spark, "golden-night")
+    write_feed(spark, [change(1, 1, 4, "Equipos", (10, "Hawks", None, 1, T0, C1), C1), score(2, 3)], folder)
+    log = {r.paso: (r.orden, r.estado, r.filas) for r in run_night(spark, folder, root).collect()}
+    assert set(log) == {"load", "replicate", "reload", "refresh", "reconcile"}
+    assert (log["replicate"], log["reload"], log["refresh"]) == ((2, "OK", 2), (3, "OK", 2), (4, "OK", 3))
+    first = Warehouse(spark, f"{root}/warehouse").fork(new_location(spark, "first-night"))
+    reports = Warehouse(spark, f"{root}/reports").fork(new_location(spark, "first-reports"))
+    assert {r.paso: (r.orden, r.estado, r.filas) for r in run_night(spark, folder, root, first=2).collect()} == {k: v for k, v in log.items() if k != "load"}
+    assert {(r.only_left, r.only_right, r.different) for r in compare_warehouses(first, Warehouse(spark, f"{root}/warehouse")).collect()} == {(0, 0, 0)}
+    for table in reports.tables():
+        again = Warehouse(spark, f"{root}/reports").read(table)
+        assert sorted(map(str, again.collect())) == sorted(map(str, reports.read(table).collect()))
+
+    runs = Warehouse(spark, new_location(spark, "failed-night"))
+    failed = run_steps(runs, {"one": lambda: 1, "two": lambda: 1 // 0, "three": lambda: 3}).orderBy("orden").collect()
+    assert [(r.orden, r.paso, r.estado, r.filas) for r in failed] == [(1, "one", "OK", 1), (2, "two", "ERROR", None)]
+
+
 def test_a_later_session_reads_only_what_is_new(spark, start):
     src, wh = start
     root, base = wh.fork(new_location(spark, "sessions")).root, Base(src, AS_OF)
