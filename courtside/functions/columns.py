@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NAME_MAX = 120
 EMPTY_LSN = bytes()
+BLOCK_BITS = 20  # a block is about a million ids
+BLOCK_FOLDERS = 256
 
 
 def ts_lit(value: dt.datetime | str) -> Column:
@@ -45,6 +47,17 @@ def event_month(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM")
 
 
+def id_block(key: Column) -> Column:
+    """Folder of a block of ids. New rows have neighbouring ids, so a batch of them touches few folders."""
+    block = F.shiftright(F.coalesce(key, F.lit(0)).cast("bigint"), BLOCK_BITS)
+    return F.lpad(F.pmod(block, F.lit(BLOCK_FOLDERS)).cast("string"), 4, "0")
+
+
+def id_blocks(rows: DataFrame, *keys: str) -> list[list[str]]:
+    """The blocks that each key column names: at most BLOCK_FOLDERS, whatever the number of rows."""
+    return list(rows.agg(*[F.collect_set(id_block(F.col(k))).alias(k) for k in keys]).first())
+
+
 def name_or_empty(c: Column) -> Column:
     """Missing or empty names become ''."""
     return F.coalesce(F.nullif(c, F.lit("")), F.lit(""))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.functions.columns import id_block
 from courtside.schemas import FEED_TABLES, OP_AFTER, OP_DELETE, OP_INSERT, SOURCE_SCHEMAS
 
 UPSERT_OPS = (OP_INSERT, OP_AFTER)
@@ -39,6 +40,17 @@ def dedupe(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["lsn", "seq", "operation"])
 
 
+def log_folder(table: Column, key: Column) -> Column:
+    """The folder of the change log that holds the changes of one table to a block of keys."""
+    return F.concat(table, F.lit("-"), id_block(key))
+
+
+def folder_of_change() -> Column:
+    """The log folder of a change, by its own key; periods lie with their match."""
+    keys = [F.when(F.col("table_name") == t, F.col(f"{image}.{TABLE_KEY.get(t, 'id_partido')}")) for t, (image, _) in FEED_TABLES.items()]
+    return log_folder(F.col("table_name"), F.coalesce(*keys))
+
+
 def images(feed: DataFrame, table: str) -> DataFrame:
     """Envelope plus the flattened row image of one table's changes."""
     img = FEED_TABLES[table][0]

@@ -7,26 +7,21 @@ neighbouring ids: a batch of them rewrites few of its folders.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.functions.columns import id_block
 from courtside.operators.facts import FACT_ID, FACT_TABLE
 from courtside.sources.warehouse import Warehouse
 
 PLACES = {"anotacion": "meses_anotacion", "falta": "meses_falta"}
-BLOCK_BITS = 20  # a block is about a million ids
-FOLDERS = 256
-
-
-def folder_of(record: Column) -> Column:
-    return F.lpad(F.pmod(F.shiftright(record, BLOCK_BITS), F.lit(FOLDERS)).cast("string"), 4, "0")
 
 
 def _places_of(wh: Warehouse, fact: str, rows: DataFrame) -> DataFrame:
     record = F.col(FACT_ID[fact])
     return rows.select(
         record.alias("id"), F.to_date(F.concat("mes_evento", F.lit("-01"))).alias("mes"), wh.part_key(FACT_TABLE[fact]).alias("parte"),
-        folder_of(record).alias("cubo"),
+        id_block(record).alias("cubo"),
     )
 
 
@@ -35,7 +30,7 @@ def _stored_places(wh: Warehouse, fact: str, ids: DataFrame) -> DataFrame:
     table = FACT_TABLE[fact]
     if wh.has(table) and not wh.has(PLACES[fact]):  # facts stored before their places were
         wh.write(PLACES[fact], _places_of(wh, fact, wh.read(table)).hint("rebalance", "cubo"))
-    folders = [r[0] for r in ids.select(folder_of(F.col("id"))).distinct().collect()]  # at most FOLDERS
+    folders = [r[0] for r in ids.select(id_block(F.col("id"))).distinct().collect()]  # few, whatever the number of ids
     return wh.read(PLACES[fact], folders).join(ids.select("id"), "id", "left_semi")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.columns import name_or_empty
+from courtside.functions.columns import id_blocks, name_or_empty
 from courtside.operators import cdc as C
 from courtside.sources.warehouse import Warehouse
 
@@ -42,6 +42,7 @@ def reload_renamed(wh: Warehouse, renamed: DataFrame, team_of: DataFrame) -> Dat
     players = renewed_players(wh.read("dim_jugador"), teams, team_of, renamed).checkpoint()
     wh.begin()
     for table, key, rows in (("dim_partido", "nk_partido_id", matches), ("dim_jugador", "nk_jugador_id", players)):
-        wh.write(table, wh.read(table).join(rows.select(key), key, "left_anti").unionByName(rows))
+        (blocks,) = id_blocks(rows, key)
+        wh.write(table, wh.read(table, blocks).join(rows.select(key), key, "left_anti").unionByName(rows), blocks)
     wh.commit()
     return matches.select("nk_partido_id")

@@ -17,6 +17,11 @@ feed, the batch replay.  Per batch:
 A table whose step fails keeps its position, and its changes are tried again
 with the next batch.
 
+The change log is split by table and block of ids, players, matches and periods
+by block of ids.  A batch reads only the log folders of the keys that it names
+and rewrites only the blocks that it changes, so its work does not grow with
+the whole log.
+
 All writes of a batch become visible in one manifest commit, written last:
 a batch that dies half way leaves no trace and is simply run again, and a
 batch that is delivered again after its commit finds all its changes in the
@@ -28,16 +33,19 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import traceback
+from collections import Counter
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions.columns import name_or_empty, newer_than
+from courtside.functions.columns import id_blocks, name_or_empty, newer_than
 from courtside.functions.concurrency import run_all, run_all_or_raise
 from courtside.operators import cdc as C
 from courtside.operators import extract as X
 from courtside.operators import facts as FX
 from courtside.operators import normalize as N
+from courtside.operators.keys import current_max
 from courtside.operators.merge import insert_new_venues, scd1_merge, soft_delete
 from courtside.operators.quality import split_by_rules
 from courtside.operators.time_dim import new_time_rows
@@ -84,9 +92,15 @@ class Base:
 
 # -- dimension steps ---------------------------------------------------------------------
 
-def _history(wh: Warehouse, table: str) -> DataFrame:
+def _log_of(wh: Warehouse, table: str, blocks: Iterable[str] | None = None) -> DataFrame:
+    """The logged changes of one table, this batch's included; `blocks` limits them to some blocks of keys."""
+    folders = {f for f in wh.folders("change_log") if f.startswith(f"{table}-")}
+    return wh.read_folders("change_log", folders if blocks is None else folders & {f"{table}-{b}" for b in blocks})
+
+
+def _history(wh: Warehouse, table: str, blocks: Iterable[str] | None = None) -> DataFrame:
     """Distinct inserts and after-images of one table applied so far (this batch included)."""
-    return C.filter_ops(C.images(wh.read("change_log"), table))
+    return C.filter_ops(C.images(_log_of(wh, table, blocks), table))
 
 
 def apply_venues(wh: Warehouse, base: Base, chg: DataFrame, nb: int) -> None:
@@ -119,7 +133,7 @@ def apply_teams(wh: Warehouse, base: Base, chg: DataFrame, nb: int) -> None:
     """Team upserts, then deletes: a team whose last change is a delete becomes inactive."""
     merged = team_upserts(wh.read("dim_equipo"), chg, nb)
     touched = C.images(chg, "Equipos").select("id_Equipo").distinct()
-    last = C.last_change_any(wh.read("change_log"), "Equipos").join(touched, "id_Equipo", "left_semi")
+    last = C.last_change_any(_log_of(wh, "Equipos"), "Equipos").join(touched, "id_Equipo", "left_semi")
     merged = soft_delete(merged, "nk_equipo_id", last.withColumnRenamed("id_Equipo", "nk_equipo_id"))
     wh.write("dim_equipo", merged)
 
@@ -140,12 +154,13 @@ def apply_players(wh: Warehouse, base: Base, chg: DataFrame, nb: int) -> None:
         F.col("equipo_nombre").alias("equipo_actual"),
         F.col("lsn").alias("_lsn"), F.col("seq").alias("_seq"), F.col("commit_ts").alias("_as_of"),
     )
+    (blocks,) = id_blocks(C.images(chg, "Jugadores"), "id_Jugador")
     merged = scd1_merge(
-        wh.read("dim_jugador"), upd, "nk_jugador_id", "sk_jugador",
+        wh.read("dim_jugador", blocks), upd, "nk_jugador_id", "sk_jugador",
         ["nombre", "apellido", "numero", "edad", "estatura_cm", "nacionalidad", "equipo_actual"], [], F.col("_as_of"),
-        positional=True, buckets=nb,
+        positional=True, buckets=nb, start_after=current_max(wh.read("dim_jugador"), "sk_jugador"),
     )
-    wh.write("dim_jugador", merged)
+    wh.write("dim_jugador", merged, blocks)
 
 
 def enrich_matches(wh: Warehouse, base: Base, match_changes: DataFrame) -> DataFrame:
@@ -169,12 +184,13 @@ def apply_matches(wh: Warehouse, base: Base, chg: DataFrame, nb: int) -> None:
         F.col("id_Local").alias("id_local"), F.col("id_Visitante").alias("id_visitante"),
         F.col("lsn").alias("_lsn"), F.col("seq").alias("_seq"), F.col("commit_ts").alias("_as_of"),
     )
+    (blocks,) = id_blocks(C.images(chg, "Partidos"), "id_Partido")
     merged = scd1_merge(
-        wh.read("dim_partido"), upd, "nk_partido_id", "sk_partido",
+        wh.read("dim_partido", blocks), upd, "nk_partido_id", "sk_partido",
         ["fecha_hora", "equipo_local", "equipo_visita", "localidad", "id_local", "id_visitante"], [], F.col("_as_of"),
-        positional=True, buckets=nb,
+        positional=True, buckets=nb, start_after=current_max(wh.read("dim_partido"), "sk_partido"),
     )
-    wh.write("dim_partido", merged)
+    wh.write("dim_partido", merged, blocks)
     wh.append("dim_tiempo", new_time_rows(net.select(F.col("FechaHora").alias("ts")), wh.read("dim_tiempo")))
 
 
@@ -184,7 +200,8 @@ def apply_periods(wh: Warehouse, base: Base, chg: DataFrame, nb: int) -> None:
     last = C.last_per_key(im.select(*k, "nro_cuarto", "FechaActualiza", "lsn", "seq"), k)
     u = last.select(*[F.col(c).alias(f"_u_{c}") for c in k], F.col("nro_cuarto").alias("_u_nro"),
                     F.col("FechaActualiza").alias("_u_fa"), F.col("lsn").alias("_u_lsn"), F.col("seq").alias("_u_seq"))
-    cur = wh.read("periodos")
+    (blocks,) = id_blocks(im, "id_partido")
+    cur = wh.read("periodos", blocks)
     on = F.lit(True)
     for c in k:
         on = on & cur[c].eqNullSafe(u[f"_u_{c}"])
@@ -201,12 +218,12 @@ def apply_periods(wh: Warehouse, base: Base, chg: DataFrame, nb: int) -> None:
         *[F.col(f"_u_{c}").alias(c) for c in k], F.col("_u_nro").alias("nro_cuarto"), F.col("_u_fa").alias("FechaActualiza"),
         F.col("_u_lsn").alias("_lsn"), F.col("_u_seq").alias("_seq"),
     )
-    wh.write("periodos", existing.unionByName(fresh))
+    wh.write("periodos", existing.unionByName(fresh), blocks)
 
 
 # -- facts ---------------------------------------------------------------------------
 
-def resolve_asof(wh: Warehouse, base: Base, recs: DataFrame) -> DataFrame:
+def resolve_asof(wh: Warehouse, base: Base, recs: DataFrame, matches: list[str], players: list[str]) -> DataFrame:
     """Resolve raw records, each at its position `_r`, against the change history.
 
     At position r: the match is its latest image at or below r, else the
@@ -214,10 +231,11 @@ def resolve_asof(wh: Warehouse, base: Base, recs: DataFrame) -> DataFrame:
     below r; a player counts when loaded or inserted at or below r.  The
     record's team must exist by now: a record that waits for it keeps the match
     and period of its own position.  Adds the resolved columns and
-    outcome/reason as the batch load does.
+    outcome/reason as the batch load does.  `matches` and `players` are the
+    blocks of ids that the records name.
     """
     rk = ["fact", "id", *AT, "_pass"]
-    hist_matches = _history(wh, "Partidos")
+    hist_matches = _history(wh, "Partidos", matches)
     r = C.asof_value(
         recs, rk, "id_partido", "_r", hist_matches, "id_Partido",
         F.struct(F.col("id_Local"), F.col("FechaHora")), "_m", base.matches, "id_Partido", F.col("m"),
@@ -225,7 +243,7 @@ def resolve_asof(wh: Warehouse, base: Base, recs: DataFrame) -> DataFrame:
     # period candidates at or below r: snapshot rows first in log order
     snap = base.cuartos.select("id_partido", "id_cuarto", "id_equipo", "nro_cuarto", "FechaActualiza",
                                F.lit(C.BEFORE_ALL).alias("lsn"), F.lit(-1).cast("bigint").alias("seq"))
-    feed = _history(wh, "Cuartos").select("id_partido", "id_cuarto", "id_equipo", "nro_cuarto", "FechaActualiza", "lsn", "seq")
+    feed = _history(wh, "Cuartos", matches).select("id_partido", "id_cuarto", "id_equipo", "nro_cuarto", "FechaActualiza", "lsn", "seq")
     cand = snap.unionByName(feed).select(
         F.col("id_partido").alias("_cp"), F.col("id_cuarto").alias("_cc"), F.col("id_equipo").alias("_ct"),
         F.col("nro_cuarto").alias("_cn"), F.struct("lsn", "seq", "FechaActualiza", "nro_cuarto").alias("_co"), F.col("lsn").alias("_cl"),
@@ -245,12 +263,12 @@ def resolve_asof(wh: Warehouse, base: Base, recs: DataFrame) -> DataFrame:
         .withColumn("ts_evento", F.col("_m.FechaHora"))
     )
     # a player counts when loaded, or first inserted at or below r
-    late = _history(wh, "Jugadores").join(base.player_ids, F.col("id_Jugador") == F.col("nk_jugador_id"), "left_anti")
+    late = _history(wh, "Jugadores", players).join(base.player_ids, F.col("id_Jugador") == F.col("nk_jugador_id"), "left_anti")
     late = late.groupBy(F.col("id_Jugador").alias("_late")).agg(F.min("lsn").alias("_since"))
     # surrogate keys from the current dimensions
-    mk = wh.read("dim_partido").select(F.col("nk_partido_id").alias("_mk"), "sk_partido")
+    mk = wh.read("dim_partido", matches).select(F.col("nk_partido_id").alias("_mk"), "sk_partido")
     tk = wh.read("dim_equipo").select(F.col("nk_equipo_id").alias("_tk"), "sk_equipo")
-    pk = wh.read("dim_jugador").select(F.col("nk_jugador_id").alias("_pk"), "sk_jugador")
+    pk = wh.read("dim_jugador", players).select(F.col("nk_jugador_id").alias("_pk"), "sk_jugador")
     r = r.join(mk, r["id_partido"] == mk["_mk"], "left").join(tk, r["nk_equipo_id"] == tk["_tk"], "left").join(pk, r["id_jugador"] == pk["_pk"], "left")
     r = r.join(late, r["id_jugador"] == late["_late"], "left")
     known = F.col("_pk").isNotNull() & (F.col("_since").isNull() | (F.col("_since") <= F.col("_r")))
@@ -286,7 +304,9 @@ def images_to_resolve(wh: Warehouse, chg: DataFrame) -> DataFrame:
     pending = wh.read("pending_facts").select(*FX.RAW_COLS)
     touched = new.select("fact", "id").unionByName(pending.select("fact", "id")).distinct()
     # the log takes this batch's fact changes only after they are applied
-    logged = fact_images(wh.read("change_log")).join(touched, ["fact", "id"], "left_semi") if wh.has("change_log") else new.limit(0)
+    table = F.when(F.col("fact") == "anotacion", "Anotacion").otherwise("Falta")
+    folders = [r[0] for r in touched.select(C.log_folder(table, F.col("id"))).distinct().collect()]
+    logged = fact_images(wh.read_folders("change_log", folders)).join(touched, ["fact", "id"], "left_semi")
     snapshot = pending.where("_lsn IS NULL")
     images = new.unionByName(logged).unionByName(snapshot)
     images = images.withColumn(AT[0], F.coalesce("_lsn", F.lit(C.BEFORE_ALL))).withColumn(AT[1], F.coalesce("_seq", F.lit(-1)))
@@ -295,9 +315,10 @@ def images_to_resolve(wh: Warehouse, chg: DataFrame) -> DataFrame:
 
 def apply_facts(wh: Warehouse, base: Base, chg: DataFrame, at: dt.datetime, delete_policy: str = "ignore") -> DataFrame:
     """Load this batch's fact changes and retry parked records; returns each record's newest image, resolved."""
-    recs = images_to_resolve(wh, chg)
+    recs = images_to_resolve(wh, chg).checkpoint()
+    matches, players = id_blocks(recs, "id_partido", "id_jugador")
     # position of resolution: the image's, or its match's first insert when that is later
-    first_match = _history(wh, "Partidos").groupBy(F.col("id_Partido").alias("_fm")).agg(F.min("lsn").alias("_mfirst"))
+    first_match = _history(wh, "Partidos", matches).groupBy(F.col("id_Partido").alias("_fm")).agg(F.min("lsn").alias("_mfirst"))
     in_base = base.matches.select(F.col("id_Partido").alias("_bm"), F.lit(True).alias("_inb"))
     placed = recs.join(first_match, F.col("id_partido") == F.col("_fm"), "left").join(in_base, F.col("id_partido") == F.col("_bm"), "left")
     placed = placed.withColumn(
@@ -306,7 +327,7 @@ def apply_facts(wh: Warehouse, base: Base, chg: DataFrame, at: dt.datetime, dele
     # One plan resolves each image at its position (pass 0) and against the current state (pass 1);
     # an image takes its pass-0 outcome unless that is "parked".
     now = recs.withColumn("_r", F.lit(C.AFTER_ALL)).withColumn("_pass", F.lit(1))
-    both = resolve_asof(wh, base, placed.withColumn("_pass", F.lit(0)).unionByName(now))
+    both = resolve_asof(wh, base, placed.withColumn("_pass", F.lit(0)).unionByName(now), matches, players)
     rank = F.when((F.col("_pass") == 0) & (F.col("outcome") != "parked"), 2).when(F.col("_pass") == 1, 1).otherwise(0)
     row = F.struct(*[c for c in both.columns if c not in ("fact", "id", *AT)])
     images = both.groupBy("fact", "id", *AT).agg(F.max_by(row, rank).alias("_x"))
@@ -357,10 +378,11 @@ def zeroed_facts(facts: DataFrame, fact: str, deletes: DataFrame) -> DataFrame:
 def apply_fact_deletes(wh: Warehouse, chg: DataFrame, resolved: DataFrame) -> None:
     """Zero the facts whose last change is a delete, among the records that this batch deletes or loads."""
     fields = CHANGE_SCHEMA.fieldNames()
-    seen = wh.read("change_log").select(*fields).unionByName(chg.select(*fields))
     for source, fact in FACT_OF_TABLE.items():
         loaded = resolved.where((F.col("fact") == fact) & (F.col("outcome") == "loaded")).select("id")
         touched = C.images(chg, source).where(F.col("operation") == 1).select("id").union(loaded).distinct()
+        (blocks,) = id_blocks(touched, "id")
+        seen = _log_of(wh, source, blocks).select(*fields).unionByName(chg.select(*fields))
         dels = C.last_change_any(seen, source).join(touched, "id", "left_semi").where("is_delete").select(F.lit(fact).alias("fact"), "id")
         upsert_facts(wh, fact, zeroed_facts(stored_facts(wh, fact, dels), fact, dels))
 
@@ -397,9 +419,16 @@ def apply_changes(
     incoming = batch.select(*CHANGE_SCHEMA.fieldNames())
     # changes set aside when their table failed are due again, whether or not they were logged then
     due = wh.read("deferred_changes").select(*CHANGE_SCHEMA.fieldNames()) if wh.has("deferred_changes") else incoming.limit(0)
-    chg = C.dedupe(incoming.unionByName(due)).withColumn("logged", F.lit(False))
+    delivered = incoming.unionByName(due)
+    # a handful of tables and few folders of each, whatever the size of the batch
+    counts = delivered.groupBy("table_name", C.folder_of_change().alias("folder")).count().collect()
+    rows_read: Counter[str] = Counter()
+    for r in counts:
+        rows_read[r["table_name"]] += r["count"]
+    chg = C.dedupe(delivered).withColumn("logged", F.lit(False))
     if wh.has("change_log"):
-        logged = wh.read("change_log").select(*change_key).distinct()
+        # copies of a change have the same key, so they can only lie in its own folder
+        logged = wh.read_folders("change_log", [r["folder"] for r in counts]).select(*change_key).distinct()
         again = C.dedupe(due).join(logged, change_key, "left_semi").withColumn("logged", F.lit(True))
         chg = chg.join(logged, change_key, "left_anti").unionByName(again)
     chg = chg.checkpoint()
@@ -409,10 +438,6 @@ def apply_changes(
         if not known.isEmpty():  # delivered again after its commit
             wh.commit()
             return known
-    read_stats = {
-        r["table_name"]: r
-        for r in incoming.select("table_name").unionAll(due.select("table_name")).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
 
     failed: dict[str, str] = {}
     for t in APPLY_ORDER:
@@ -422,10 +447,9 @@ def apply_changes(
     chg = chg.drop("logged")
     ok_chg = chg.where(~F.col("table_name").isin(*failed)) if failed else chg
     to_log = new_chg.where(~F.col("table_name").isin(*failed)) if failed else new_chg
-    # clustered by table so that Parquet statistics let readers of one table skip the rest
-    to_log = to_log.withColumn("batch_id", F.lit(batch_id).cast("bigint")).sortWithinPartitions("table_name", "lsn")
+    to_log = to_log.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     is_fact = F.col("table_name").isin(*FACT_OF_TABLE)
-    wh.append("change_log", to_log.where(~is_fact))
+    wh.append("change_log", to_log.where(~is_fact), C.folder_of_change())
 
     # the dimension steps read the change log and the snapshot, not each other's output,
     # so they run side by side; facts wait for all of them
@@ -447,7 +471,7 @@ def apply_changes(
             with wh.all_or_nothing():
                 resolved = apply_facts(wh, base, fact_chg, run_at, delete_policy)
                 if any(t in tables_present and t not in failed for t in FACT_OF_TABLE):
-                    wh.append("change_log", to_log.where(is_fact))
+                    wh.append("change_log", to_log.where(is_fact), C.folder_of_change())
         except Exception as e:  # scores and fouls are resolved together, so both wait for the next batch
             resolved = None
             failed |= {t: _error_text(e) for t in FACT_OF_TABLE if t not in failed}
@@ -458,7 +482,7 @@ def apply_changes(
     elif wh.has("deferred_changes"):
         wh.write("deferred_changes", spark.createDataFrame([], CHANGE_SCHEMA))
 
-    metrics = batch_metrics(spark, ok_chg, resolved, read_stats, failed, batch_id, run_at)
+    metrics = batch_metrics(spark, ok_chg, resolved, rows_read, failed, batch_id, run_at)
     wh.append("metrics_replication", metrics)
     done = ok_chg.where(~F.col("table_name").isin(*failed)) if failed else ok_chg
     positions = (
@@ -471,7 +495,7 @@ def apply_changes(
     return wh.read("metrics_replication").where(F.col("batch_id") == batch_id)
 
 
-def batch_metrics(spark, chg, resolved, read_stats, failed, batch_id, run_at) -> DataFrame:
+def batch_metrics(spark, chg, resolved, rows_read, failed, batch_id, run_at) -> DataFrame:
     """One row per table of the batch: positions, rows read, applied, parked, rejected, status."""
     upserts = C.filter_ops(chg)
     per = chg.groupBy("table_name").agg(F.min("lsn").alias("from_lsn"), F.max("lsn").alias("to_lsn"))
@@ -504,7 +528,7 @@ def batch_metrics(spark, chg, resolved, read_stats, failed, batch_id, run_at) ->
         F.lit("OK").alias("status"), F.lit("applied").alias("message"),
     )
     # rows read count every delivered row, repeats included (known per batch, a handful of tables)
-    reads = spark.createDataFrame([(k, int(v["n"])) for k, v in read_stats.items()] or [("", 0)], "table_name string, _read bigint")
+    reads = spark.createDataFrame(list(rows_read.items()) or [("", 0)], "table_name string, _read bigint")
     rows = rows.join(reads, "table_name", "full_outer").where(F.col("table_name") != "")
     rows = rows.select(
         F.coalesce("batch_id", F.lit(batch_id).cast("bigint")).alias("batch_id"),

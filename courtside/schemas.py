@@ -233,3 +233,5 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
 PARTITION_COLUMN = {"fact_anotacion": "mes_evento", "fact_falta": "mes_evento"} | {
     t: "cubo" for t in ("marcador", "meses_anotacion", "meses_falta", *CURRENT_ROWS)
 }
+# Tables that grow with the source are split by blocks of this key, so that a batch rewrites only the blocks it changes.
+BLOCK_KEY = {"dim_jugador": "nk_jugador_id", "dim_partido": "nk_partido_id", "periodos": "id_partido"}

@@ -9,7 +9,9 @@ committed, so a job that dies mid-write leaves the previous snapshot in force.
 
 Partitioned tables (the facts, by event month) can be rewritten one partition
 at a time: only the months a change touches get new directories, and a month
-left empty gets a tombstone row.
+left empty gets a tombstone row.  Players, matches and periods are split the
+same way by blocks of their ids.  A log is appended to, and may be split into
+folders too, so that a reader opens only those that can hold its keys.
 """
 
 from __future__ import annotations
@@ -20,11 +22,12 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.schemas import PARTITION_COLUMN, WAREHOUSE_SCHEMAS
+from courtside.functions.columns import id_block
+from courtside.schemas import BLOCK_KEY, PARTITION_COLUMN, WAREHOUSE_SCHEMAS
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -56,6 +59,8 @@ def fact_buckets(spark: SparkSession) -> int:
 
 def part_key_column(table: str, n: int):
     """Column holding the partition folder key of a row of `table` with n buckets per month."""
+    if table in BLOCK_KEY:
+        return id_block(F.col(BLOCK_KEY[table]))
     pcol = PARTITION_COLUMN[table]
     if n == 1 or pcol == "cubo":
         return F.col(pcol)
@@ -154,7 +159,7 @@ class Warehouse:
     def paths(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
         with self._lock:
             live = dict(self._parts.get(table, {}))
-        keep = None if parts is None else set(parts)
+        keep = None if parts is None or live.get("") else set(parts)  # "": written before the table was split
         return [p for k, p in sorted(live.items()) if p is not None and (keep is None or k in keep)]
 
     def parts(self, table: str) -> list[str]:
@@ -170,6 +175,15 @@ class Warehouse:
         # folder reads on its own, whichever warehouse version wrote it
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
+    def read_folders(self, table: str, folders: Iterable[str]) -> DataFrame:
+        """The rows of a log that were appended to these folders, or before the log had any."""
+        keep = set(folders)
+        return self.read(table, [k for k in self.parts(table) if "/" not in k or k.split("/")[0] in keep])
+
+    def folders(self, table: str) -> set[str]:
+        """The folders of a log."""
+        return {k.split("/")[0] for k in self.parts(table) if "/" in k}
+
     def read_since(self, table: str, first_part: str) -> DataFrame:
         """A partitioned table limited to partitions whose key is >= first_part (folder pruning);
         keys start with the event month, so a month prefix selects that month onwards."""
@@ -193,8 +207,7 @@ class Warehouse:
         schema = WAREHOUSE_SCHEMAS[table]
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         version, path = self._new_dir(table)
-        pcol = PARTITION_COLUMN.get(table)
-        if pcol is None:
+        if table not in PARTITION_COLUMN and table not in BLOCK_KEY:
             df.write.mode("errorifexists").parquet(path)
             new = {"": path}
             full = True
@@ -208,14 +221,10 @@ class Warehouse:
             out = df.withColumn(PART_DIR, self.part_key(table))
             if sort_key:
                 out = out.sortWithinPartitions(PART_DIR, sort_key)
-            out.write.mode("errorifexists").partitionBy(PART_DIR).parquet(path)
-            written = self.spark.read.schema(schema).parquet(path).inputFiles()
-            new = {}
-            for f in written:
-                seg = [s for s in f.split("/") if s.startswith(PART_DIR + "=")]
-                if seg:
-                    new[seg[-1].split("=", 1)[1]] = f"{path}/{seg[-1]}"
-            full = parts is None
+            if table in BLOCK_KEY:
+                out = out.hint("rebalance", PART_DIR)
+            new = self._write_split(table, out, path)
+            full = parts is None or self._parts.get(table, {}).get("") is not None
             targets = set(self._parts.get(table, {})) if full else set(parts)
             for k in targets - set(new):
                 new[k] = None  # tombstone: the partition is now empty
@@ -226,16 +235,31 @@ class Warehouse:
             else:
                 self._parts.setdefault(table, {}).update(new)
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Append rows to an unpartitioned log table (control and metrics tables)."""
+    def _write_split(self, table: str, df: DataFrame, path: str) -> dict[str, str]:
+        """Write rows into a folder per value of PART_DIR; returns the folders by value."""
+        df.write.mode("errorifexists").partitionBy(PART_DIR).parquet(path)
+        new = {}
+        for f in self.spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(path).inputFiles():
+            seg = [s for s in f.split("/") if s.startswith(PART_DIR + "=")]
+            if seg:
+                new[seg[-1].split("=", 1)[1]] = f"{path}/{seg[-1]}"
+        return new
+
+    def append(self, table: str, df: DataFrame, folder: Column | None = None) -> None:
+        """Append rows to a log table; with `folder`, each row goes into the folder of that name."""
         schema = WAREHOUSE_SCHEMAS[table]
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         version, path = self._new_dir(table)
-        df.write.mode("errorifexists").parquet(path)
+        columns = [F.col(f.name).cast(f.dataType) for f in schema.fields]
         key = f"{version:08d}"
+        if folder is None:
+            df.select(*columns).write.mode("errorifexists").parquet(path)
+            new = {key: path}
+        else:
+            split = df.select(*columns, folder.alias(PART_DIR)).hint("rebalance", PART_DIR)
+            new = {f"{name}/{key}": p for name, p in self._write_split(table, split, path).items()}
         with self._lock:
-            self._append_manifest([(table, key, version, False, path)])
-            self._parts.setdefault(table, {})[key] = path
+            self._append_manifest([(table, k, version, False, p) for k, p in sorted(new.items())])
+            self._parts.setdefault(table, {}).update(new)
 
     def fork(self, root: str) -> "Warehouse":
         """A new warehouse that starts from this one's current state.

@@ -213,14 +213,14 @@ def test_a_failing_fact_pass_waits_and_loses_nothing(spark, start, monkeypatch):
         change(1, 1, 4, "Equipos", (10, "Hawks", None, 1, T0, C1), C1),
         change(2, 1, 4, "Anotacion", (1, 100, 1, 1, 3, T0, C1), C1),
     ], CHANGE_SCHEMA)
-    write = replicate._upsert_facts
+    write = replicate.upsert_facts
 
-    def broken(wh, resolved, fact):
-        write(wh, resolved, fact)
+    def broken(wh, fact, rows):
+        write(wh, fact, rows)
         raise OSError("disk is full")
 
     with monkeypatch.context() as m:
-        m.setattr(replicate, "_upsert_facts", broken)
+        m.setattr(replicate, "upsert_facts", broken)
         status = {r.table_name: r.status for r in apply_changes(spark, w, base, feed, 0).collect()}
     assert status == {"Equipos": "OK", "Anotacion": "ERROR"}
     w = Warehouse(spark, w.root)

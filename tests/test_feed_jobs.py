@@ -85,6 +85,40 @@ def test_places_follow_corrected_new_and_deleted_facts(spark, start):
     assert sorted(r.sk_anotacion for r in found.collect()) == [1, far]
 
 
+def test_a_batch_reads_and_rewrites_only_its_own_blocks(spark, start, monkeypatch):
+    """A match, its period, player and score far from the stored ids leave the others' files alone and their log unread."""
+    src, wh = start
+    far, base = 5 << 20, Base(src, AS_OF)
+    near = [
+        change(1, 1, 4, "Jugadores", (1, "Ana", "Gil", 9, 25, 180, "GT", 20, T0, C1), C1),
+        change(2, 1, 4, "Partidos", (100, C1, 10, 20, 1, None, None, T0, C1), C1), score(3, 3),
+    ]
+    distant = [
+        change(4, 1, 2, "Partidos", (far, C2, 20, 10, 1, None, None, C1, C1), C1), change(5, 1, 2, "Cuartos", (far, 1, 10, 2, C1, C1), C1),
+        change(6, 1, 2, "Jugadores", (far, "Eva", "Paz", 4, 22, 175, "GT", 10, C1, C1), C1),
+        change(7, 1, 2, "Anotacion", (far, far, far, 1, 2, C1, C1), C1),
+    ]
+    wh = wh.fork(new_location(spark, "blocks"))
+    wh.write("pending_facts", wh.read("pending_facts").limit(0))  # parked records are tried again with every batch
+    cut, whole = (wh.fork(new_location(spark, name)) for name in ("blocks-cut", "blocks-whole"))
+    apply_changes(spark, cut, base, spark.createDataFrame(near, CHANGE_SCHEMA), 0)
+    split = ("dim_jugador", "dim_partido", "periodos", "meses_anotacion")
+    before, read = {t: set(cut.paths(t)) for t in split}, set()
+    with monkeypatch.context() as m:
+        folders = Warehouse.read_folders
+        m.setattr(Warehouse, "read_folders", lambda self, table, names: (read.update(names), folders(self, table, names))[1])
+        apply_changes(spark, cut, base, spark.createDataFrame(distant, CHANGE_SCHEMA), 1)
+    assert read and all(name.endswith("-0005") for name in read)
+    assert all(before[t] < set(cut.paths(t)) for t in split)
+    # everything in one batch, repeats included, ends in the same tables
+    apply_changes(spark, whole, base, spark.createDataFrame(distant + near + near, CHANGE_SCHEMA), 0)
+    apply_changes(spark, cut, base, spark.createDataFrame(near + distant, CHANGE_SCHEMA), 2)
+    assert cut.read("change_log").count() == len(near + distant)
+    found = compare_warehouses(cut, whole).collect()
+    assert {(r.only_left, r.only_right, r.different) for r in found} == {(0, 0, 0)}
+    assert cut.read("fact_anotacion").where(f"sk_anotacion = {far} AND nk_partido_id = {far} AND puntos = 2").count() == 1
+
+
 def test_a_night_can_be_repeated_and_stops_at_a_failure(spark):
     folder, root = write_sources(spark), new_location(spark, "golden-night")
     write_feed(spark, [change(1, 1, 4, "Equipos", (10, "Hawks", None, 1, T0, C1), C1), score(2, 3)], folder)
