@@ -21,9 +21,9 @@ LEAST_CHARACTERS = 200
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those unlike every language of the corpus."""
-    found = docs.withColumn("_language", language_of(F.col("text"), language_profiles(docs)))
-    likely = (F.col("_language.score") >= LEAST_LIKENESS) | (F.length("text") < LEAST_CHARACTERS)
-    return found.where((F.col("_language.lang") != UNKNOWN) & likely).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("document"), language_of(F.col("text"), language_profiles(docs)).alias("found"))
+    likely = (F.col("found.score") >= LEAST_LIKENESS) | (F.length("document.text") < LEAST_CHARACTERS)
+    return found.where((F.col("found.lang") != UNKNOWN) & likely).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
