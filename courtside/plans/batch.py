@@ -5,6 +5,9 @@ of writes: dimensions, time dimension, facts with their pending and rejected
 records, and the high-water mark last, so a failed run leaves the old mark and
 a rerun repeats the same window.  Every write is a merge by natural key (facts
 by source id), so a rerun changes nothing.
+
+After the first load, players and matches are merged in the blocks of ids that
+the window touches, and records are resolved against the matches that they name.
 """
 
 from __future__ import annotations
@@ -17,11 +20,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions.columns import parse_bound, ts_lit
+from courtside.functions.columns import id_block, id_blocks, parse_bound, ts_lit
 from courtside.functions.concurrency import run_all_or_raise
 from courtside.operators import extract as X
 from courtside.operators import facts as FX
 from courtside.operators import normalize as N
+from courtside.operators.keys import current_max
 from courtside.operators.merge import scd1_merge
 from courtside.operators.quality import next_quarantine, split_by_rules
 from courtside.operators.time_dim import new_time_rows
@@ -87,13 +91,13 @@ def batch_load(
     teams_x = X.extract_teams(filter_audit_window(src.equipos, lo, hi), src.localidades)
     players_x = X.extract_players(filter_audit_window(src.jugadores, lo, hi), src.equipos)
     matches_x = X.extract_matches(filter_matches(src.partidos, lo, hi), src.equipos, src.localidades)
-    # dimension extracts are small; their counts are logged with the run (one job for the three)
-    counted = (
-        teams_x.agg(F.count(F.lit(1)).alias("n")).select(F.lit("teams").alias("k"), "n")
-        .unionByName(players_x.agg(F.count(F.lit(1)).alias("n")).select(F.lit("players").alias("k"), "n"))
-        .unionByName(matches_x.agg(F.count(F.lit(1)).alias("n")).select(F.lit("matches").alias("k"), "n"))
-    )
-    extracted = {r["k"]: int(r["n"]) for r in counted.collect()}
+    # one job counts the rows of the three extracts and finds the blocks of ids that they touch
+    extracts = (("teams", teams_x, "id_equipo"), ("players", players_x, "id_jugador"), ("matches", matches_x, "id_partido"))
+    counted = reduce(DataFrame.unionByName, (
+        rows.agg(F.lit(name).alias("k"), F.count(F.lit(1)).alias("n"), F.collect_set(id_block(F.col(key))).alias("blocks")) for name, rows, key in extracts
+    )).collect()
+    extracted = {r["k"]: int(r["n"]) for r in counted}
+    blocks = {r["k"]: None if old is None else r["blocks"] for r in counted}
 
     # -- dimensions ----------------------------------------------------------
     shaped = {
@@ -110,15 +114,15 @@ def batch_load(
         start_after=None if wh.has("dim_equipo") else 0,
     )
     dim_j = scd1_merge(
-        current(wh, "dim_jugador"), player_u, "nk_jugador_id", "sk_jugador",
+        wh.read("dim_jugador", blocks["players"]), player_u, "nk_jugador_id", "sk_jugador",
         ["nombre", "apellido", "numero", "posicion", "edad", "estatura_cm", "nacionalidad", "equipo_actual"],
         ["nombre", "apellido", "numero", "posicion", "equipo_actual"], as_of, buckets=nb,
-        start_after=None if wh.has("dim_jugador") else 0,
+        start_after=current_max(current(wh, "dim_jugador"), "sk_jugador"),
     )
     dim_p = scd1_merge(
-        current(wh, "dim_partido"), match_u, "nk_partido_id", "sk_partido",
+        wh.read("dim_partido", blocks["matches"]), match_u, "nk_partido_id", "sk_partido",
         ["fecha_hora", "equipo_local", "equipo_visita", "localidad", "torneo", "temporada", "id_local", "id_visitante"],
-        [], as_of, buckets=nb, start_after=None if wh.has("dim_partido") else 0,
+        [], as_of, buckets=nb, start_after=current_max(current(wh, "dim_partido"), "sk_partido"),
     )
     # time dimension: every match start seen, only new seconds
     starts = filter_matches(src.partidos, lo, hi).select(F.col("FechaHora").alias("ts"))
@@ -126,8 +130,8 @@ def batch_load(
     # the dimensions do not read each other: written side by side, all before any fact
     run_all_or_raise({
         "dim_equipo": lambda: wh.write("dim_equipo", dim_e),
-        "dim_jugador": lambda: wh.write("dim_jugador", dim_j),
-        "dim_partido": lambda: wh.write("dim_partido", dim_p),
+        "dim_jugador": lambda: wh.write("dim_jugador", dim_j, blocks["players"]),
+        "dim_partido": lambda: wh.write("dim_partido", dim_p, blocks["matches"]),
         "periodos": lambda: wh.write("periodos", period_rows_from_source(src.cuartos)),
         "dim_tiempo": lambda: wh.append("dim_tiempo", new_seconds),
     })
@@ -140,7 +144,7 @@ def batch_load(
     )
     pending = current(wh, "pending_facts")
     retry = pending.select(*FX.RAW_COLS, F.lit(True).alias("_retry")).join(raw.select("fact", "id"), ["fact", "id"], "left_anti")
-    extracted.update(load_fact_records(spark, wh, raw.unionByName(retry), src, as_of))
+    extracted.update(load_fact_records(wh, raw.unionByName(retry), src, as_of, few=old is not None))
 
     checked = reduce(DataFrame.unionByName, (rows.select(F.lit(target).alias("target"), F.col(key).alias("nk")) for target, (rows, key) in shaped.items()))
     broken = reduce(DataFrame.unionByName, (bad for _, bad in split.values()))
@@ -152,12 +156,20 @@ def batch_load(
     return LoadResult((lo, hi), old, new, extracted)
 
 
-def batch_match_context(wh: Warehouse, src: SourceTables) -> DataFrame:
-    """Source matches with their period map, flagged by presence in the match dimension."""
-    dim = wh.read("dim_partido").select(
+def batch_match_context(wh: Warehouse, src: SourceTables, named: DataFrame | None = None) -> DataFrame:
+    """Source matches with their period map, flagged by presence in the match dimension.
+
+    With `named` (id_partido, each once), only those matches.
+    """
+    partidos, cuartos, blocks = src.partidos, src.cuartos, None
+    if named is not None:
+        (blocks,) = id_blocks(named, "id_partido")
+        partidos = partidos.join(named.withColumnRenamed("id_partido", "id_Partido"), "id_Partido", "left_semi")
+        cuartos = cuartos.join(named, "id_partido", "left_semi")
+    dim = wh.read("dim_partido", blocks).select(
         F.col("nk_partido_id").alias("id_partido"), "sk_partido", F.col("id_local").alias("_dl"), F.col("fecha_hora").alias("_df")
     )
-    m = src.partidos.select(
+    m = partidos.select(
         F.col("id_Partido").alias("id_partido"), F.col("id_Local").alias("id_local"), F.col("FechaHora").alias("fecha_hora")
     ).join(dim, "id_partido", "left")
     m = m.select(
@@ -165,12 +177,16 @@ def batch_match_context(wh: Warehouse, src: SourceTables) -> DataFrame:
         F.when(F.col("sk_partido").isNotNull(), F.col("_dl")).otherwise(F.col("id_local")).alias("id_local"),
         F.when(F.col("sk_partido").isNotNull(), F.col("_df")).otherwise(F.col("fecha_hora")).alias("fecha_hora"),
     )
-    return X.match_context(m, X.period_summary(src.cuartos))
+    return X.match_context(m, X.period_summary(cuartos))
+
 
+def resolve_from_source(wh: Warehouse, raw: DataFrame, src: SourceTables, few: bool) -> DataFrame:
+    """Raw records with the keys, period, event time and outcome that the source tables and dimensions give them.
 
-def resolve_from_source(wh: Warehouse, raw: DataFrame, src: SourceTables) -> DataFrame:
-    """Raw records with the keys, period, event time and outcome that the source tables and dimensions give them."""
-    r = X.resolve_records(raw, batch_match_context(wh, src), "left")
+    If they are `few` among all records, only the matches that they name are prepared; the result is the same.
+    """
+    named = raw.select("id_partido").distinct().checkpoint() if few else None
+    r = X.resolve_records(raw, batch_match_context(wh, src, named), "left")
     r = r.withColumn("_in_source", F.col("match_found"))
     r = r.withColumn("match_found", F.col("sk_partido").isNotNull())
     teams = wh.read("dim_equipo").select(F.col("nk_equipo_id").alias("_tk"), "sk_equipo")
@@ -188,14 +204,14 @@ def correct_facts(wh: Warehouse, images: DataFrame, src: SourceTables, fact: str
     time, so the fact can move to another month. Without such an image the fact stays. No fact is added.
     """
     stored = images.join(stored_facts(wh, fact, images).select(F.col(FX.FACT_ID[fact]).alias("id")), "id", "left_semi")
-    loads = resolve_from_source(wh, stored, src).where("outcome = 'loaded'")
+    loads = resolve_from_source(wh, stored, src, few=True).where("outcome = 'loaded'")
     last = loads.groupBy("fact", "id").agg(F.max_by(F.struct(*[c for c in loads.columns if c not in ("fact", "id")]), F.struct("_lsn", "_seq")).alias("_x"))
     wh.begin()
     upsert_facts(wh, fact, FX.fact_rows(last.select("fact", "id", "_x.*").checkpoint(), fact))
     wh.commit()
 
 
-def load_fact_records(spark: SparkSession, wh: Warehouse, raw: DataFrame, src: SourceTables, as_of: dt.datetime) -> dict[str, int]:
+def load_fact_records(wh: Warehouse, raw: DataFrame, src: SourceTables, as_of: dt.datetime, few: bool) -> dict[str, int]:
     """Resolve records, upsert loaded ones by source id, park or reject the rest.
 
     Returns, per fact, the number of window records that are in the extract
@@ -203,7 +219,7 @@ def load_fact_records(spark: SparkSession, wh: Warehouse, raw: DataFrame, src: S
     checkpointed once, so every output reads them instead of recomputing the
     joins.
     """
-    resolved = resolve_from_source(wh, raw, src).withColumn("_in_source", F.col("_in_source") & ~F.col("_retry")).checkpoint()
+    resolved = resolve_from_source(wh, raw, src, few).withColumn("_in_source", F.col("_in_source") & ~F.col("_retry")).checkpoint()
 
     counts = {row["fact"]: row["n"] for row in resolved.where(F.col("_in_source") & ~F.col("ambiguous")).groupBy("fact").agg(F.count(F.lit(1)).alias("n")).collect()}
     apply_resolved(wh, resolved, as_of)

@@ -98,3 +98,25 @@ def test_a_rerun_keeps_one_quarantine_row_and_a_mended_row_leaves(spark):
     rows["equipos"] = [*ROWS["equipos"], (40, "Lynx", None, None, T0, T1)]
     batch_load(spark, read_sources(spark, write_sources(spark, rows)), wh, AS_OF, desde=T0, hasta=AS_OF)
     assert wh.read("quarantine").isEmpty()
+
+
+def test_a_later_load_rewrites_only_the_blocks_of_its_window(spark):
+    """A match and a player with far-off ids arrive after the first load, with a score; a stored match gets a late score."""
+    far, mark, day = 5 << 20, dt.datetime(2025, 10, 31), dt.datetime(2025, 11, 2)
+    wh = Warehouse(spark, new_location(spark, "golden-window"))
+    batch_load(spark, read_sources(spark, write_sources(spark)), wh, mark)
+    split = ("dim_jugador", "dim_partido")
+    before = {t: set(wh.paths(t)) for t in split}
+    added = {
+        "jugadores": (far, "Eva", "Paz", 4, None, None, None, 10, day, day), "partidos": (far, day, 20, 10, 1, None, None, day, day),
+        "cuartos": (far, 1, 10, 2, day, day), "anotaciones": (far, far, far, 1, 3, day, day), "faltas": (far, 102, 1, 1, 1, day, day),
+    }
+    later = {name: [*rows, added[name]] if name in added else rows for name, rows in ROWS.items()}
+    batch_load(spark, read_sources(spark, write_sources(spark, later)), wh, day + dt.timedelta(days=1))
+    assert all(before[t] < set(wh.paths(t)) for t in split)
+    keys = [r.sk_partido for r in wh.read("dim_partido").collect()]
+    assert len(keys) == len(set(keys)) == 4
+    score = wh.read("fact_anotacion").where(f"sk_anotacion = {far}").first()
+    assert (score.nk_partido_id, score.nk_equipo_id, score.nk_jugador_id, score.cuarto, score.puntos) == (far, 10, far, 2, 3)
+    foul = wh.read("fact_falta").where(f"sk_falta = {far}").first()
+    assert (foul.nk_partido_id, foul.nk_equipo_id, foul.cuarto, foul.mes_evento) == (102, 10, 1, "2025-09")
