@@ -2,16 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from courtside.workspace import settled
 
-from courtside.workspace import new_location
-
-
-def settled(df: DataFrame) -> DataFrame:
-    """The same rows, computed once and written as Parquet under the session's checkpoint folder (spark.checkpoint.dir).
-
-    Any executor can read them again, so losing one costs no more than its running tasks.
-    """
-    folder = new_location(df.sparkSession, "rows")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+__all__ = ["settled"]

@@ -1,8 +1,17 @@
 """Plan checks: filters reach the Parquet scan, no Python UDFs, no cartesian products."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from courtside import jobs
+from courtside.plans.batch import batch_load
+from courtside.plans.replicate import apply_periods
+from courtside.schemas import CHANGE_SCHEMA
+from courtside.session import configure
+from courtside.sources.warehouse import Warehouse
+from courtside.workspace import new_location
 
 
 def plan(df) -> str:
@@ -32,3 +41,25 @@ def test_sorted_reports(spark, sf0001):
     ts = jobs.top_scorers(spark, sf0001).collect()
     keys = [((r.temporada is None, r.temporada or ""), -r.total_puntos) for r in ts]
     assert keys == sorted(keys)
+
+
+def test_full_load_stores_its_records_as_parquet(spark, sf0001, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a checkpoint keeps whole rows, uncompressed")
+
+    src, wh = jobs.sources(spark, sf0001), Warehouse(spark, new_location(spark, "plans"))
+    monkeypatch.setattr(type(src.faltas), "checkpoint", refuse)
+    batch_load(spark, src, wh, jobs.SNAPSHOT_AS_OF)
+    assert wh.read("fact_falta").count() > 0
+
+
+def test_joins_with_a_missing_table_are_planned_away(spark):
+    missing = Warehouse(spark, new_location(spark, "plans")).read("pending_facts")
+    joined = spark.range(10).join(missing, "id", "left_anti")
+    assert "Join" not in plan(joined) and joined.count() == 10
+
+
+def test_stored_tables_are_estimated_by_their_size_in_memory(spark, sf0001):
+    rows = jobs.sources(configure(spark), sf0001).anotaciones
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    assert estimate >= rows.count() * 40
