@@ -63,3 +63,11 @@ def test_stored_tables_are_estimated_by_their_size_in_memory(spark, sf0001):
     rows = jobs.sources(configure(spark), sf0001).anotaciones
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     assert estimate >= rows.count() * 40
+
+
+def test_time_keys_and_months_need_no_text_formatting(spark):
+    from courtside.functions.columns import event_month, time_key
+
+    stamps = spark.createDataFrame([(dt.datetime(2024, 2, 29, 23, 5, 9, 999999),), (None,)], "t timestamp_ntz").select(time_key(F.col("t")), event_month(F.col("t")))
+    assert "date_format" not in plan(stamps).lower() and "dateformat" not in plan(stamps).lower()
+    assert [tuple(r) for r in stamps.collect()] == [(20240229230509, "2024-02"), (None, None)]
