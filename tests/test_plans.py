@@ -59,6 +59,22 @@ def test_joins_with_a_missing_table_are_planned_away(spark):
     assert "Join" not in plan(joined) and joined.count() == 10
 
 
+def test_period_merge_sends_no_table_to_the_driver(spark, monkeypatch):
+    wh, day, written = Warehouse(spark, new_location(spark, "plans")), dt.datetime(2025, 1, 1), {}
+    wh.write("periodos", spark.createDataFrame([(1, 1, 7, 1, day, None, None), (1, 2, None, 2, day, None, None)], wh.read("periodos").schema))
+
+    def change(seq, *period):
+        row = dict.fromkeys(CHANGE_SCHEMA.fieldNames()) | {"lsn": b"\x01", "seq": seq, "operation": 2, "table_name": "Cuartos", "commit_ts": day}
+        return row | {"cuarto": dict(zip(("id_partido", "id_cuarto", "id_equipo", "nro_cuarto", "FechaCrea", "FechaActualiza"), (*period, day, day)))}
+
+    changes = spark.createDataFrame([change(1, 1, 2, None, 4), change(2, 1, 3, 7, 3)], CHANGE_SCHEMA)
+    monkeypatch.setattr(wh, "write", lambda table, rows, parts: written.update({table: rows}))
+    apply_periods(wh, None, changes, 8)
+    assert "Broadcast" not in plan(written["periodos"])
+    rows = written["periodos"].select("id_partido", "id_cuarto", "id_equipo", "nro_cuarto", "_seq").collect()
+    assert sorted(map(tuple, rows), key=repr) == [(1, 1, 7, 1, None), (1, 2, None, 4, 1), (1, 3, 7, 3, 2)]
+
+
 def test_stored_tables_are_estimated_by_their_size_in_memory(spark, sf0001):
     rows = jobs.sources(configure(spark), sf0001).anotaciones
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
