@@ -81,6 +81,10 @@ def test_stored_tables_are_estimated_by_their_size_in_memory(spark, sf0001):
     assert estimate >= rows.count() * 40
 
 
+def test_late_facts_are_looked_up_among_the_parked_records_only(spark, sf0001):
+    assert plan(jobs.retry_late_facts(spark, sf0001)).count("LeftSemi") >= 2
+
+
 def test_time_keys_and_months_need_no_text_formatting(spark):
     from courtside.functions.columns import event_month, time_key
 
