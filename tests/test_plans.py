@@ -45,7 +45,7 @@ def test_sorted_reports(spark, sf0001):
 
 def test_full_load_stores_its_records_as_parquet(spark, sf0001, monkeypatch):
     def refuse(*_):
-        raise AssertionError("a checkpoint keeps whole rows, uncompressed")
+        raise AssertionError("every output would decode whole rows of a checkpoint")
 
     src, wh = jobs.sources(spark, sf0001), Warehouse(spark, new_location(spark, "plans"))
     monkeypatch.setattr(type(src.faltas), "checkpoint", refuse)
