@@ -35,17 +35,29 @@ def differences(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame
 
 
 def _used_seconds(wh: Warehouse) -> DataFrame:
-    used = wh.read("fact_anotacion").select("sk_tiempo").union(wh.read("fact_falta").select("sk_tiempo"))
+    used = wh.read("fact_anotacion").select("sk_tiempo").union(wh.read("fact_falta").select("sk_tiempo")).distinct()
     return wh.read("dim_tiempo").join(used, "sk_tiempo", "left_semi")
 
 
 def compare_warehouses(left: Warehouse, right: Warehouse) -> DataFrame:
-    """`differences` per table, by natural keys; of the time dimension only seconds that a fact uses."""
+    """`differences` per table, by natural keys; of the time dimension only seconds that a fact uses.
+
+    Warehouses that started from the same state still share the folders that neither has rewritten. Their rows are the
+    same files on both sides, so they are counted, and only the other folders' rows are joined.
+    """
     parts = []
     for table, keys in NATURAL_KEYS.items():
-        a, b = (_used_seconds(w) if table == "dim_tiempo" else w.read(table) for w in (left, right))
+        shared = left.shared_parts(right, table)
+        if table == "dim_tiempo":
+            a, b = _used_seconds(left), _used_seconds(right)
+        else:
+            a, b = (w.read(table, set(w.parts(table)) - shared) for w in (left, right))
         columns = [c for c in a.columns if c in keys or c not in RUN_MARKS | SURROGATES]
-        parts.append(differences(a.select(*columns), b.select(*columns), keys).select(F.lit(table).alias("target"), "*"))
+        found = differences(a.select(*columns), b.select(*columns), keys)
+        if shared:
+            same = left.read(table, shared).agg(F.count("*").alias("rows"), *(F.lit(0).alias(c) for c in found.columns[1:]))
+            found = found.unionByName(same).agg(*(F.sum(c).alias(c) for c in found.columns))
+        parts.append(found.select(F.lit(table).alias("target"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
 

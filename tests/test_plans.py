@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtside import jobs
+from courtside.operators import compare
+from courtside.operators.extract import raw_scores
 from courtside.plans.batch import batch_load
-from courtside.plans.replicate import apply_periods
+from courtside.plans.replicate import Base, apply_periods, resolve_asof
 from courtside.schemas import CHANGE_SCHEMA
 from courtside.session import configure
 from courtside.sources.warehouse import Warehouse
@@ -91,3 +93,32 @@ def test_time_keys_and_months_need_no_text_formatting(spark):
     stamps = spark.createDataFrame([(dt.datetime(2024, 2, 29, 23, 5, 9, 999999),), (None,)], "t timestamp_ntz").select(time_key(F.col("t")), event_month(F.col("t")))
     assert "date_format" not in plan(stamps).lower() and "dateformat" not in plan(stamps).lower()
     assert [tuple(r) for r in stamps.collect()] == [(20240229230509, "2024-02"), (None, None)]
+
+
+def test_changed_records_meet_their_match_once(spark, sf0001):
+    src, wh = jobs.sources(spark, sf0001), jobs.full_load_warehouse(spark, sf0001)
+    recs = raw_scores(src.anotaciones).select("*", *[F.lit(v).cast(t).alias(c) for c, v, t in (
+        ("_lsn", None, "binary"), ("_seq", None, "bigint"), ("_at", b"", "binary"), ("_at_seq", -1, "bigint"))])
+    resolved = resolve_asof(wh, Base(src, jobs.SNAPSHOT_AS_OF), recs, wh.parts("dim_partido"), wh.parts("dim_jugador"))
+    joins = [line for line in resolved._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
+    assert len(joins) <= 5  # match, team then and now, player and their first insert
+    assert resolved.where("outcome = 'loaded'").count() == wh.read("fact_anotacion").count()
+
+
+def test_folders_that_two_warehouses_share_are_counted_not_joined(spark, sf0001, monkeypatch):
+    left = jobs.full_load_warehouse(spark, sf0001)
+    right = left.fork(new_location(spark, "plans"))
+    month = right.parts("fact_falta")[0]
+    lost = right.read("fact_falta", [month]).count()
+    right.write("fact_falta", right.read("fact_falta", [month]).limit(0), [month])
+    joined, real = {}, compare.differences
+
+    def differences(a, b, keys):
+        joined[keys[0]] = a.count(), b.count()
+        return real(a, b, keys)
+
+    monkeypatch.setattr(compare, "differences", differences)
+    found = {r.target: tuple(r)[1:] for r in compare.compare_warehouses(left, right).collect()}
+    assert joined["sk_anotacion"] == (0, 0) and joined["sk_falta"] == (lost, 0)
+    assert found["fact_anotacion"] == (left.read("fact_anotacion").count(), 0, 0, 0)
+    assert found["fact_falta"] == (left.read("fact_falta").count(), lost, 0, 0)
