@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtside import jobs
 from courtside.operators import compare
 from courtside.operators.extract import raw_scores
-from courtside.plans.batch import batch_load
+from courtside.plans.batch import batch_load, resolve_from_source
 from courtside.plans.replicate import Base, apply_periods, resolve_asof
 from courtside.schemas import CHANGE_SCHEMA
 from courtside.session import configure
@@ -95,6 +95,16 @@ def test_time_keys_and_months_need_no_text_formatting(spark):
     assert [tuple(r) for r in stamps.collect()] == [(20240229230509, "2024-02"), (None, None)]
 
 
+def test_facts_that_load_drop_their_audit_stamps_before_they_are_stored(spark, sf0001):
+    src, wh = jobs.sources(spark, sf0001), jobs.full_load_warehouse(spark, sf0001)
+    none = [F.lit(None).cast(t).alias(c) for c, t in (("_lsn", "binary"), ("_seq", "bigint"))]
+    raw = raw_scores(src.anotaciones).select("*", *none)
+    raw = raw.unionByName(raw.limit(1).withColumns({"id": F.lit(-1).cast("bigint"), "id_partido": F.lit(-1).cast("bigint")}))
+    stamps = resolve_from_source(wh, raw, src, few=False).groupBy("outcome").agg(F.count("FechaCrea").alias("n")).collect()
+    found = {r.outcome: r.n for r in stamps}
+    assert found["loaded"] == 0 and found["parked"] >= 1
+
+
 def test_changed_records_meet_their_match_once(spark, sf0001):
     src, wh = jobs.sources(spark, sf0001), jobs.full_load_warehouse(spark, sf0001)
     recs = raw_scores(src.anotaciones).select("*", *[F.lit(v).cast(t).alias(c) for c, v, t in (
