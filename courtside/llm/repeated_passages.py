@@ -36,7 +36,8 @@ MARGIN = 2 * RUN + DRIFT + 2
 # Words on each side of a seed that decide whether two documents share a passage there.
 AROUND = 98
 BLOCK = 2048
-# Bits of the filter that keeps most seeds of a single document out of the shuffle: 16 MB, whatever the input's size.
+# Bits of the filters that keep most seeds of a single document, and texts that are not needed, out of the shuffle: 16 MB
+# each, whatever the input's size.
 FILTER_BITS = 1 << 27
 
 _PART = pa.list_(pa.struct([(c, pa.int32()) for c in ("a_low", "a_high", "b_low", "b_high", "least", "most")]))
@@ -67,6 +68,12 @@ def compact_windows(hashes: np.ndarray, doc: np.ndarray, span: int) -> tuple[np.
     return first, least, last + span - 1
 
 
+def _may_hold(wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each value's bit is set in a filter made by `_filter_of`."""
+    bit = values.view(np.uint64) % np.uint64(FILTER_BITS)
+    return (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
 def _seeds(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     """Each text's seeds: doc_id, hash and place. With a filter `wanted`, only those whose hash may be in it; without, each
     hash once a text."""
@@ -85,17 +92,16 @@ def _seeds(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None)
                 order = least[np.lexsort((hashes[least], doc[least]))]
                 least = order[np.append(True, (hashes[order[1:]] != hashes[order[:-1]]) | (doc[order[1:]] != doc[order[:-1]]))[: len(order)]]
             else:
-                bit = hashes[least] % np.uint64(FILTER_BITS)
-                least = least[(wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0]
+                least = least[_may_hold(wanted, hashes[least])]
             place = least - np.repeat(np.cumsum(sizes) - sizes, sizes)[least]
             columns = [batch.column(0)[start:end].take(pa.array(doc[least])), pa.array(hashes[least].view(np.int64)), pa.array(place.astype(np.int32))]
             yield pa.record_batch(columns, names=["doc_id", "hash", "place"])
 
 
-def _filter_of(hashes: DataFrame) -> np.ndarray:
-    """A bitmap of FILTER_BITS bits in which the bit of every hash is set."""
-    bit = F.pmod("hash", F.lit(FILTER_BITS)) + 1
-    parts = hashes.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+def _filter_of(rows: DataFrame, column: str) -> np.ndarray:
+    """A bitmap of FILTER_BITS bits in which the bit of every value of the column is set."""
+    bit = F.pmod(column, F.lit(FILTER_BITS)) + 1
+    parts = rows.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     out = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
     for r in parts.collect():
         own = np.frombuffer(r.bits, dtype=np.uint8)
@@ -111,7 +117,7 @@ def common_seeds(docs: DataFrame) -> DataFrame:
     """
     kinds = "doc_id long, hash long, place int"
     several = settled(docs.mapInArrow(_seeds, kinds).groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1").select("hash"))
-    wanted = docs.sparkSession.sparkContext.broadcast(_filter_of(several))
+    wanted = docs.sparkSession.sparkContext.broadcast(_filter_of(several, "hash"))
     return settled(docs.mapInArrow(lambda batches: _seeds(batches, wanted.value), kinds).join(several, "hash").select("doc_id", "hash", "place"))
 
 
@@ -130,8 +136,16 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([batch.column("doc_id")[start:end].take(pa.array(row)), pc.struct_field(flat, "key"), pa.array(own, type=pa.binary())], names=["doc_id", "key", "words"])
 
 
+def with_stretches(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of `docs` whose doc_id is in `wanted`, and few others. No row is moved for it."""
+    bits = docs.sparkSession.sparkContext.broadcast(_filter_of(wanted, "doc_id"))
+    held = F.arrow_udf(lambda ids: pa.array(_may_hold(bits.value, pc.fill_null(ids, 0).to_numpy())), "boolean")
+    return docs.where(held("doc_id"))
+
+
 def _words_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """doc_id, key and words of each stretch of `wanted` (doc_id, key, low, high)."""
+    """doc_id, key and words of each stretch of `wanted` (doc_id, key, low, high), whose rows are read twice."""
+    docs = with_stretches(wanted, docs)
     lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("key", "low", "high")).alias("wanted"))
     return lists.join(docs.dropDuplicates(["doc_id"]), "doc_id").select("doc_id", "text", "wanted").mapInArrow(_pieces, "doc_id long, key long, words binary")
 

@@ -68,6 +68,15 @@ def test_passages_are_found_where_earlier_documents_hold_their_parts(spark):
     assert {tuple(r) for r in found.collect()} == {(3, 2, 60, 120), (4, 2, 60, 120)}
 
 
+def test_only_documents_with_a_stretch_to_compare_are_moved(spark):
+    from courtside.llm.repeated_passages import with_stretches
+
+    docs = spark.range(-500, 500).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    wanted = spark.createDataFrame([(-7,), (3,), (3,), (499,)], "doc_id long")
+    assert sorted(r.doc_id for r in with_stretches(wanted, docs).collect()) == [-7, 3, 499]
+    assert with_stretches(wanted.limit(0), docs).count() == 0
+
+
 def test_passages_are_joined_across_changed_words(spark):
     from courtside.llm.repeated_passages import repeated_passages
 
