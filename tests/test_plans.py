@@ -1,6 +1,7 @@
 """Plan checks: filters reach the Parquet scan, no Python UDFs, no cartesian products."""
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,3 +133,18 @@ def test_folders_that_two_warehouses_share_are_counted_not_joined(spark, sf0001,
     assert joined["sk_anotacion"] == (0, 0) and joined["sk_falta"] == (lost, 0)
     assert found["fact_anotacion"] == (left.read("fact_anotacion").count(), 0, 0, 0)
     assert found["fact_falta"] == (left.read("fact_falta").count(), lost, 0, 0)
+
+
+def test_both_ways_of_loading_a_window_run_side_by_side(spark, sf0001, monkeypatch):
+    loads, both = [], threading.Barrier(2, timeout=60)
+
+    def load(spark, src, wh, as_of):
+        loads.append((wh.root, as_of))
+        if as_of in (middle, jobs.SNAPSHOT_AS_OF) and sum(root == wh.root for root, _ in loads) == 1:
+            both.wait()  # raises unless the other way has begun too
+
+    middle = dt.datetime(2024, 12, 15)
+    monkeypatch.setattr(jobs, "batch_load", load)
+    jobs.split_window_load(spark, sf0001, middle)
+    ways = [[as_of for root, as_of in loads if root == r] for r in {root for root, _ in loads}]
+    assert sorted(ways) == [[jobs.INCREMENTAL_MARK], [middle, jobs.SNAPSHOT_AS_OF], [jobs.SNAPSHOT_AS_OF]]
