@@ -148,3 +148,20 @@ def test_both_ways_of_loading_a_window_run_side_by_side(spark, sf0001, monkeypat
     jobs.split_window_load(spark, sf0001, middle)
     ways = [[as_of for root, as_of in loads if root == r] for r in {root for root, _ in loads}]
     assert sorted(ways) == [[jobs.INCREMENTAL_MARK], [middle, jobs.SNAPSHOT_AS_OF], [jobs.SNAPSHOT_AS_OF]]
+
+
+def test_a_warehouse_opens_without_a_join(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a join would send a lookup table through the driver each time a warehouse is opened")
+
+    wh, day = Warehouse(spark, new_location(spark, "plans")), dt.datetime(2025, 1, 1)
+    matches = wh.read("periodos").schema
+    far = 5 << 20  # in another block of ids
+    wh.write("periodos", spark.createDataFrame([(1, 1, 7, 1, day, None, None), (far, 1, 7, 1, day, None, None)], matches))
+    wh.append("control_etl", spark.createDataFrame([("a", day, "", day)], wh.read("control_etl").schema))
+    wh.append("control_etl", spark.createDataFrame([("b", day, "", day)], wh.read("control_etl").schema))
+    wh.write("periodos", spark.createDataFrame([(1, 2, 7, 2, day, None, None)], matches))  # replaces both blocks
+    monkeypatch.setattr(type(spark.range(1)), "join", refuse)
+    again = Warehouse(spark, wh.root)
+    assert again.parts("periodos") == ["0000"] and again.paths("periodos") == wh.paths("periodos")
+    assert again.read("control_etl").count() == 2 and again._version == wh._version
