@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from courtside import jobs
 from courtside.operators import compare
 from courtside.operators.extract import raw_scores
+from courtside.operators.metrics import record_outcomes, replication_summary
 from courtside.plans.batch import batch_load, resolve_from_source
-from courtside.plans.replicate import Base, apply_periods, resolve_asof
+from courtside.plans.replicate import Base, apply_periods, batch_metrics, resolve_asof
 from courtside.schemas import CHANGE_SCHEMA
 from courtside.session import configure
 from courtside.sources.warehouse import Warehouse
@@ -165,3 +166,29 @@ def test_a_warehouse_opens_without_a_join(spark, monkeypatch):
     again = Warehouse(spark, wh.root)
     assert again.parts("periodos") == ["0000"] and again.paths("periodos") == wh.paths("periodos")
     assert again.read("control_etl").count() == 2 and again._version == wh._version
+
+
+def test_table_figures_are_put_side_by_side_without_a_lookup(spark):
+    def joins(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+
+    day = dt.datetime(2025, 1, 1)
+    ids = {"id": 5, "id_partido": 1}
+
+    def change(seq, operation, table, image):
+        row = dict.fromkeys(CHANGE_SCHEMA.fieldNames()) | {"lsn": b"\x01", "seq": seq, "operation": operation, "table_name": table, "commit_ts": day}
+        return row | {image: dict.fromkeys(CHANGE_SCHEMA[image].dataType.fieldNames()) | (ids if image == "falta" else {})}
+
+    changes = spark.createDataFrame([change(1, 2, "Falta", "falta"), change(2, 4, "Equipos", "equipo"), change(3, 1, "Equipos", "equipo")], CHANGE_SCHEMA)
+    resolved = spark.createDataFrame([("falta", 5, "parked")], "fact string, id bigint, outcome string")
+    metrics = batch_metrics(spark, changes, resolved, {"Falta": 2, "Equipos": 2, "Cuartos": 1}, {}, 3, day)
+    assert joins(metrics) == 1  # each fact change with its record's outcome
+    columns = ("table_name", "rows_read", "rows_applied", "rows_parked", "rows_rejected")
+    assert sorted(tuple(r) for r in metrics.select(*columns).collect()) == [("Cuartos", 1, 0, 0, 0), ("Equipos", 2, 1, 0, 0), ("Falta", 2, 0, 1, 0)]
+    assert joins(batch_metrics(spark, changes, None, {"Falta": 2}, {}, 3, day)) == 0
+    held = Warehouse(spark, new_location(spark, "plans"))
+    outcomes = record_outcomes(*(held.read(t) for t in ("fact_anotacion", "fact_falta", "pending_facts", "rejected_facts")))
+    log = changes.withColumn("batch_id", F.lit(3))
+    summary = replication_summary(metrics, log, outcomes.unionByName(resolved))
+    assert joins(summary) == 1
+    assert sorted(tuple(r) for r in summary.collect()) == [("Cuartos", 1, 0, 0, 0), ("Equipos", 2, 1, 0, 0), ("Falta", 2, 0, 1, 0)]
